@@ -116,6 +116,10 @@ class Detection:
         cs = self.classes[anomaly_class]
         tables = cs.products[product]
         use_store = baseline == "store" or (baseline == "auto" and cs.store is not None)
+        if use_store and baseline == "auto" and not self.lake.exists(cs.store.table, cs.store.database):
+            log.warning("baseline store %s of %s unreadable; using %s's own events",
+                        cs.store.table, anomaly_class, product)
+            use_store = False
         if use_store:
             if cs.store is None:
                 raise ValueError(f"class {anomaly_class!r} has no stored baseline")

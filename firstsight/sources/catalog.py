@@ -156,3 +156,25 @@ def check_rule_columns(lake: Lake, rules: list[Rule], cs: ClassSources) -> None:
             missing = sorted(needed - have)
             if missing:
                 raise ValueError(f"table {t.table} of class {cs.anomaly_class} lacks columns {missing}")
+
+
+def baseline_source_failover(spark: SparkSession, data: str) -> DataFrame:
+    """Where each (class, product)'s baseline is read from right now: the
+    class's store when it is configured and readable, else the product's own
+    events, so detection goes on while the store's database is down.
+    ``store_available`` records the probe (schema only, no rows read)."""
+    lake = Lake(spark, data)
+    rules, classes = load_plan(lake)
+    rows = []
+    for cls in sorted({r.anomaly_class for r in rules}):
+        cs = classes.get(cls)
+        if cs is None:
+            continue
+        up = cs.store is not None and lake.exists(cs.store.table, cs.store.database)
+        for product, tables in sorted(cs.products.items()):
+            if up:
+                rows.append((cls, product, cs.store.table, True, True))
+            else:
+                rows.extend((cls, product, t.table, False, cs.store is None and None) for t in tables)
+    schema = "anomaly_class string, product string, baseline_table string, from_store boolean, store_available boolean"
+    return spark.createDataFrame(rows, schema)
