@@ -21,7 +21,7 @@ from firstsight.operators.windows import time_window
 from firstsight.plans.mail import MAIL_ALERT_COLUMNS, MAIL_CONTEXT, PAIR, mail_rows
 from firstsight.plans.schedule import RUN_ZONE
 from firstsight.sources.store import state_root
-from firstsight.sources.tables import EVENT_TIME, Lake
+from firstsight.sources.tables import EVENT_TIME, as_lake
 
 
 def day_calendar(spark: SparkSession, first: dt.date, last: dt.date, zone: str) -> DataFrame:
@@ -65,7 +65,7 @@ def mail_daily_firsts(spark: SparkSession, data: str, first: str = "2026-03-01",
     calendar = day_calendar(spark, d0, d1, zone)
     lo = RunClock.at(dt.datetime.combine(d0, dt.time()), zone).months_back(1)
     hi = RunClock.at(dt.datetime.combine(d1 + dt.timedelta(days=1), dt.time()), zone).as_of
-    rows = time_window(mail_rows(Lake(spark, data)), lo, hi).where(F.col(EVENT_TIME) < F.lit(hi))
+    rows = time_window(mail_rows(as_lake(spark, data)), lo, hi).where(F.col(EVENT_TIME) < F.lit(hi))
     out = daily_firsts(rows, calendar, d0, d1, zone, PAIR, "sender_address", MAIL_CONTEXT, "Unusual recipient")
     return out.select("day", *MAIL_ALERT_COLUMNS)
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.keys import stable_id
 from firstsight.functions.time import RunClock
-from firstsight.operators.joins import anti_join_null_safe
 from firstsight.operators.rollup import occurrence_rollup
 from firstsight.operators.windows import baseline_window
 from firstsight.plans.mail import MAIL_CLASS, PAIR, mail_rows
@@ -24,7 +23,7 @@ from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import load_plan
 from firstsight.sources.rules import class_columns
 from firstsight.sources.store import VersionedTable, state_root
-from firstsight.sources.tables import EVENT_TIME, Lake
+from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 SNAPSHOT_PARTITIONS = ("anomaly_class", "product", "snapshot_date")
 MAIL_COMBINATION = ["sender_address", "recipient_address", "server_hostname", "message_id",
@@ -92,7 +91,7 @@ def mail_baseline_snapshot(spark: SparkSession, data: str, as_of: str = RUN_AS_O
     class's store (a rerun the same day replaces it)."""
     clock = scheduled_clock(as_of, zone)
     store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
-    store.write_snapshot(class_snapshot(Lake(spark, data), clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
+    store.write_snapshot(class_snapshot(as_lake(spark, data), clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
     day = clock.local_date()
     return _mail_snapshot_columns(store.read().where(F.col("snapshot_date") == F.lit(day)))
 
@@ -101,7 +100,7 @@ def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
                        days: tuple[str, ...] = ("2026-03-30 23:30:00", "2026-03-31 23:30:00"),
                        state_dir: str | None = None) -> DataFrame:
     """Two daily snapshot runs, then one-day retention: only the newest day stays."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
     for as_of in days:
         clock = scheduled_clock(as_of, zone)
@@ -113,7 +112,7 @@ def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
 def stored_baseline_rekey(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """The stored mail baseline as EM1's known pairs: re-windowed, and rolled up
     from stored combinations to sender-recipient pairs."""
-    stored = Lake(spark, data).table("mail_baseline")
+    stored = as_lake(spark, data).table("mail_baseline")
     return occurrence_rollup(baseline_window(stored, scheduled_clock(as_of, zone)), PAIR)
 
 
@@ -128,14 +127,14 @@ def baseline_store_compact(spark: SparkSession, data: str, state_dir: str | None
     """Compact the append-only mail store and commit the result as the store's
     new content in one commit."""
     compacted = VersionedTable(spark, f"{state_root(spark, state_dir)}/mail_baseline")
-    compacted.commit(compact_mail_baseline(Lake(spark, data).table("mail_baseline")))
+    compacted.commit(compact_mail_baseline(as_lake(spark, data).table("mail_baseline")))
     return compacted.read()
 
 
 def baseline_store_drift(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Pairs known to only one of the raw and stored month baselines.
     A union and one aggregation: no join, and a hot pair is pre-aggregated."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     raw = baseline_window(mail_rows(lake), clock).select(*PAIR, F.lit(1).alias("_side"))
     stored = baseline_window(lake.table("mail_baseline"), clock).select(*PAIR, F.lit(2).alias("_side"))
@@ -143,5 +142,3 @@ def baseline_store_drift(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
     return sides.where(F.col("_sides") != 3).select(
         *PAIR, F.when(F.col("_sides") == 1, F.lit("raw_only")).otherwise(F.lit("store_only")).alias("side"))
 
-
-__all__ = ["BaselineStore", "class_snapshot", "anti_join_null_safe"]

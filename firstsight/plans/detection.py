@@ -55,6 +55,13 @@ def read_cursors(cursor_table: DataFrame | None) -> dict[tuple[str, str, str], d
     return {(r.anomaly_class, r.product, r.table_name): epoch + dt.timedelta(microseconds=r.us) for r in rows}
 
 
+def saved_cursors(lake: Lake) -> dict[tuple[str, str, str], dt.datetime]:
+    """The lake's saved poll positions (``poll_cursors``), read once per lake."""
+    if "cursors" not in lake.memo:
+        lake.memo["cursors"] = read_cursors(lake.table("poll_cursors"))
+    return lake.memo["cursors"]
+
+
 @dataclass
 class Detection:
     lake: Lake
@@ -72,9 +79,8 @@ class Detection:
         ``None`` plans a first run; a DataFrame supplies cursor rows."""
         lake = data if isinstance(data, Lake) else Lake(spark, data)
         rules, classes = load_plan(lake)
-        if isinstance(cursors, str):
-            cursors = lake.table("poll_cursors")
-        return cls(lake, clock, rules, classes, read_cursors(cursors), **kw)
+        saved = dict(saved_cursors(lake)) if isinstance(cursors, str) else read_cursors(cursors)
+        return cls(lake, clock, rules, classes, saved, **kw)
 
     # ---------------------------------------------------------------- sources
     def rule(self, rule_code: str) -> Rule:

@@ -21,13 +21,13 @@ from firstsight.operators.report import order_by_target
 from firstsight.operators.rollup import latest_occurrence as newest_time
 from firstsight.operators.rollup import newest_first, occurrence_rollup, union_rollups
 from firstsight.operators.windows import baseline_window, freshness_guard, recent_window, resume_window, time_window
-from firstsight.plans.detection import Detection, read_cursors
+from firstsight.plans.detection import Detection, saved_cursors
 from firstsight.plans.polls import PollState, poll_once, run_rule_poll
 from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import load_plan
 from firstsight.sources.events import checked_scan
 from firstsight.sources.store import state_root
-from firstsight.sources.tables import EVENT_TIME, Lake
+from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 MAIL_CLASS = "Email Traffic"
 MAIL_PRODUCT = "MailRelay"
@@ -52,7 +52,7 @@ def mail_rows(lake: Lake) -> DataFrame:
 
 
 def saved_cursor(lake: Lake, key=(MAIL_CLASS, MAIL_PRODUCT, MAIL_TABLE)) -> dt.datetime | None:
-    return read_cursors(lake.table("poll_cursors")).get(key)
+    return saved_cursors(lake).get(key)
 
 
 def mail_recent(lake: Lake, clock: RunClock) -> DataFrame:
@@ -63,30 +63,30 @@ def mail_recent(lake: Lake, clock: RunClock) -> DataFrame:
 # --------------------------------------------------------------- windows
 def baseline_window_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Mail records of the baseline month; all columns, repeats kept."""
-    return baseline_window(Lake(spark, data).table(MAIL_TABLE), scheduled_clock(as_of, zone))
+    return baseline_window(as_lake(spark, data).table(MAIL_TABLE), scheduled_clock(as_of, zone))
 
 
 def recent_window_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Mail records of a first poll: the five minutes up to as_of."""
-    return recent_window(Lake(spark, data).table(MAIL_TABLE), scheduled_clock(as_of, zone))
+    return recent_window(as_lake(spark, data).table(MAIL_TABLE), scheduled_clock(as_of, zone))
 
 
 def resume_window_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Mail records of a resumed poll: from the saved cursor to as_of."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     return resume_window(lake.table(MAIL_TABLE), saved_cursor(lake), scheduled_clock(as_of, zone))
 
 
 def freshness_guard_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """The resumed poll's records whose end time is within a day of as_of."""
     clock = scheduled_clock(as_of, zone)
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     return freshness_guard(resume_window(lake.table(MAIL_TABLE), saved_cursor(lake), clock), clock)
 
 
 def filter_equals_unix(spark: SparkSession, data: str) -> DataFrame:
     """Unix logon records passing the Unix source's equality condition."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     _, classes = load_plan(lake)
     st = classes["Logon Activity"].products["Unix"][0]
     return lake.table(st.table, st.database).where(st.condition())
@@ -94,7 +94,7 @@ def filter_equals_unix(spark: SparkSession, data: str) -> DataFrame:
 
 def filter_in_vpn(spark: SparkSession, data: str) -> DataFrame:
     """VPN records passing the VPN source's membership condition."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     _, classes = load_plan(lake)
     st = classes["VPN Activity"].products["GateKeeper"][0]
     return lake.table(st.table, st.database).where(st.condition())
@@ -103,18 +103,18 @@ def filter_in_vpn(spark: SparkSession, data: str) -> DataFrame:
 # --------------------------------------------------------------- rollups
 def mail_occurrence_rollup(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Per sender-recipient pair of the baseline month: first and last occurrence."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     return occurrence_rollup(baseline_window(mail_rows(lake), scheduled_clock(as_of, zone)), PAIR)
 
 
 def rollup_newest_first(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """The pair rollup, newest first occurrence first."""
-    return newest_first(mail_occurrence_rollup(spark, data, as_of, zone))
+    return newest_first(mail_occurrence_rollup(spark, as_lake(spark, data), as_of, zone))
 
 
 def account_rollup_union(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Per-table (administrator, account) rollups of the directory product, stacked."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     _, classes = load_plan(lake)
     clock = scheduled_clock(as_of, zone)
     rollups = [
@@ -129,10 +129,10 @@ def account_rollup_union(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
 def mail_novel_pairs(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Pairs of the resumed poll that the raw baseline month lacks (null equals
     null; null senders kept)."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     recent = mail_recent(lake, clock).select(*PAIR).distinct()
-    known = baseline_window(mail_rows(lake), clock).where(F.col(EVENT_TIME) < F.lit(saved_cursor(lake)))
+    known = baseline_window(mail_rows(lake), clock).where(F.col(EVENT_TIME) < ts_lit(saved_cursor(lake)))
     return novel_keys(recent, known, PAIR)
 
 
@@ -176,13 +176,13 @@ def mail_burst_detect(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zo
     return det.rule_alerts("EM2").select("sender_address", "recent_count", "baseline_count", EVENT_TIME, "anomaly")
 
 
-def resume_alerts(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
+def resume_alerts(spark: SparkSession, data: str | Lake, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """EM1 alerts of the resumed poll as a plan (no state written)."""
-    det = Detection.load(spark, data, scheduled_clock(as_of, zone))
+    det = Detection.load(spark, as_lake(spark, data), scheduled_clock(as_of, zone))
     return det.rule_alerts("EM1").select(*MAIL_ALERT_COLUMNS)
 
 
-def alerts_by_target(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
+def alerts_by_target(spark: SparkSession, data: str | Lake, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """EM1 alerts ordered by their subject, the sender."""
     return order_by_target(resume_alerts(spark, data, as_of, zone), "sender_address")
 
@@ -194,7 +194,7 @@ def anomaly_report(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone:
 
 def latest_occurrence(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """The newest recent mail time a cursor would advance to; no row if none."""
-    return newest_time(mail_recent(Lake(spark, data), scheduled_clock(as_of, zone)))
+    return newest_time(mail_recent(as_lake(spark, data), scheduled_clock(as_of, zone)))
 
 
 def empty_baseline_guard(spark: SparkSession, data: str, as_of: str = "2026-02-01 15:00:00", zone: str = RUN_ZONE,
@@ -212,8 +212,8 @@ def empty_baseline_guard(spark: SparkSession, data: str, as_of: str = "2026-02-0
 def flagged_sender_activity(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """All recent mail of each flagged pair's sender, one row per (pair, record).
     The join is on the sender alone and salted, so a bulk sender is split."""
-    lake = Lake(spark, data)
-    flagged = resume_alerts(spark, data, as_of, zone).select(
+    lake = as_lake(spark, data)
+    flagged = resume_alerts(spark, lake, as_of, zone).select(
         "sender_address", F.col("recipient_address").alias("flagged_recipient"))
     recent = mail_recent(lake, scheduled_clock(as_of, zone)).select(
         "sender_address", "record_id", "recipient_address", *MAIL_CONTEXT, EVENT_TIME)
@@ -223,8 +223,8 @@ def flagged_sender_activity(spark: SparkSession, data: str, as_of: str = RUN_AS_
 
 def sender_novel_fanout(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Per flagged sender: alerts raised, and distinct recent recipients (null counts once)."""
-    lake = Lake(spark, data)
-    alerts = resume_alerts(spark, data, as_of, zone).groupBy("sender_address").agg(
+    lake = as_lake(spark, data)
+    alerts = resume_alerts(spark, lake, as_of, zone).groupBy("sender_address").agg(
         F.count(F.lit(1)).alias("novel_recipients"))
     recent = mail_recent(lake, scheduled_clock(as_of, zone))
     recipients = (
@@ -238,7 +238,7 @@ def sender_novel_fanout(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
 def mail_pair_history(spark: SparkSession, data: str) -> DataFrame:
     """First-contact index over the whole mail history, per pair: first and last
     time, rows (repeats included) and distinct records."""
-    rows = mail_rows(Lake(spark, data)).where(F.col(EVENT_TIME).isNotNull())
+    rows = mail_rows(as_lake(spark, data)).where(F.col(EVENT_TIME).isNotNull())
     # Exact distinct records per pair: de-duplicate (pair, record) first, so the
     # count is a plain sum and a hot pair is pre-aggregated on the map side.
     per_record = rows.groupBy(*PAIR, "record_id").agg(
@@ -250,7 +250,7 @@ def mail_pair_history(spark: SparkSession, data: str) -> DataFrame:
 
 def dormant_pair_return(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Raw-baseline EM1 alerts whose pair was last seen before the baseline month."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     det = Detection.load(spark, lake, clock)
     alerts = det.rule_alerts("EM1", baseline="raw").select(*PAIR, EVENT_TIME)
@@ -296,7 +296,7 @@ def mail_event_quarantine(spark: SparkSession, data: str, as_of: str = RUN_AS_OF
     """Why each mail record does or does not reach EM1's resumed poll. Rejected
     records are written apart from accepted ones (one write, split by status)."""
     root = state_root(spark, state_dir)
-    checked = quarantine_reasons(Lake(spark, data), scheduled_clock(as_of, zone))
+    checked = quarantine_reasons(as_lake(spark, data), scheduled_clock(as_of, zone))
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     checked.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(f"{root}/checked")
     return spark.read.parquet(f"{root}/checked").select("record_id", "ingested_at", "reason")
@@ -305,7 +305,7 @@ def mail_event_quarantine(spark: SparkSession, data: str, as_of: str = RUN_AS_OF
 def event_scan_mail(spark: SparkSession, data: str) -> DataFrame:
     """The mail table as the jobs' typed input, after checking that the columns
     of the declared schema and of the class's valid rules exist with their types."""
-    return checked_scan(Lake(spark, data), MAIL_TABLE, MAIL_CLASS)
+    return checked_scan(as_lake(spark, data), MAIL_TABLE, MAIL_CLASS)
 
 
 # ------------------------------------------------------------- alert store

@@ -18,7 +18,7 @@ from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import resolve_sources
 from firstsight.sources.rules import normalize_rules
 from firstsight.sources.store import state_root
-from firstsight.sources.tables import EVENT_TIME, Lake
+from firstsight.sources.tables import EVENT_TIME, as_lake
 
 _KEY = ["rule_code", "key"]
 
@@ -89,7 +89,7 @@ def cursor_advance(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone:
 def cursor_read(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Each polled source's recent-window start: its saved cursor, or a
     five-minute first run where none is usable."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     catalog = resolve_sources(lake.table("event_sources"), normalize_rules(lake.table("anomaly_rules")))
     polled = catalog.where(~F.col("is_store") & F.col("has_rules")).select(*CURSOR_KEY)

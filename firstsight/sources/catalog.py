@@ -15,47 +15,45 @@ from pyspark.sql import functions as F
 
 from firstsight.functions.text import clean_cell
 from firstsight.sources.rules import Rule, class_columns, normalize_rules, valid_rules
-from firstsight.sources.tables import END_TIME, EVENT_TIME, Lake
+from firstsight.sources.tables import END_TIME, EVENT_TIME, Lake, as_lake
 
 STORE_PRODUCT = "Universal"
 SOURCE_KEY = ("anomaly_class", "product", "table_name")
 
 
-def resolve_sources(sources: DataFrame, rule_table: DataFrame) -> DataFrame:
+def resolve_sources(sources: DataFrame, rule_table: DataFrame | None = None,
+                    rule_classes: list[str] | None = None) -> DataFrame:
     """One row per (class, product, table) with its conditions as a map of
-    column -> allowed values (lists of one column intersect; distinct, ascending)."""
-    src = sources.dropDuplicates()
-    tables = src.groupBy(*SOURCE_KEY).agg(F.min("database_name").alias("database_name"))
-    filt = src.where(F.col("filter_column").isNotNull())
-    per_col = filt.groupBy(*SOURCE_KEY, "filter_column").agg(F.count(F.lit(1)).alias("n_lists"))
-    values = (
-        filt.select(*SOURCE_KEY, "filter_column",
-                    F.explode(F.array_distinct(F.coalesce("filter_values", F.array().cast("array<string>")))).alias("v"))
-        .groupBy(*SOURCE_KEY, "filter_column", "v").agg(F.count(F.lit(1)).alias("n_in"))
-    )
-    kept = (
-        per_col.join(values, [*SOURCE_KEY, "filter_column"], "left")
-        .groupBy(*SOURCE_KEY, "filter_column")
-        .agg(F.array_sort(F.collect_list(F.when(F.col("n_in") == F.col("n_lists"), F.col("v")))).alias("vals"))
-    )
-    conds = kept.groupBy(*SOURCE_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("filter_column", "vals"))).alias("conditions"))
-    classes_with_rules = (
-        rule_table.where("valid").select(F.col("anomaly_class").alias("_rule_class")).distinct()
-    )
-    out = (
-        tables.join(conds, list(SOURCE_KEY), "left")
-        .withColumn("conditions", F.coalesce("conditions", F.create_map().cast("map<string,array<string>>")))
-        .withColumn("is_store", F.col("product") == STORE_PRODUCT)
-        .join(classes_with_rules, clean_cell(F.col("anomaly_class")) == F.col("_rule_class"), "left")
-        .withColumn("has_rules", F.col("_rule_class").isNotNull())
-    )
-    return out.select(*SOURCE_KEY, "database_name", "conditions", "is_store", "has_rules")
+    column -> allowed values (lists of one column intersect; distinct, ascending).
+    ``has_rules`` comes from the valid rules of ``rule_table``, or from the
+    already known ``rule_classes``."""
+    empty = F.array().cast("array<string>")
+    per_col = sources.groupBy(*SOURCE_KEY, "filter_column").agg(
+        F.min("database_name").alias("database_name"),
+        F.collect_list(F.coalesce("filter_values", empty)).alias("lists"))
+    per_col = per_col.withColumn("vals", F.array_sort(F.array_distinct(
+        F.aggregate("lists", F.element_at("lists", 1), lambda acc, x: F.array_intersect(acc, x)))))
+    entry = F.when(F.col("filter_column").isNotNull(), F.struct("filter_column", "vals"))
+    out = per_col.groupBy(*SOURCE_KEY).agg(
+        F.min("database_name").alias("database_name"),
+        F.map_from_entries(F.coalesce(F.collect_list(entry), F.array())).alias("conditions"))
+    out = out.withColumn("conditions", F.coalesce("conditions", F.create_map().cast("map<string,array<string>>")))
+    cleaned = clean_cell(F.col("anomaly_class"))
+    if rule_classes is not None:
+        has_rules = cleaned.isin(*rule_classes) if rule_classes else F.lit(False)
+        out = out.withColumn("has_rules", has_rules)
+    else:
+        # One row per class of the rule sheet: configuration of fixed size.
+        classes = rule_table.where("valid").select(F.col("anomaly_class").alias("_rule_class")).distinct()
+        out = (out.join(F.broadcast(classes), cleaned == F.col("_rule_class"), "left")
+               .withColumn("has_rules", F.col("_rule_class").isNotNull()))
+    return out.select(*SOURCE_KEY, "database_name", "conditions",
+                      (F.col("product") == STORE_PRODUCT).alias("is_store"), "has_rules")
 
 
 def source_catalog(spark: SparkSession, data: str) -> DataFrame:
     """The resolved source map, one row per (class, product, table)."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     return resolve_sources(lake.table("event_sources"), normalize_rules(lake.table("anomaly_rules")))
 
 
@@ -103,15 +101,18 @@ def plan_sources(catalog: DataFrame) -> dict[str, ClassSources]:
 
 
 def load_plan(lake: Lake) -> tuple[list[Rule], dict[str, ClassSources]]:
-    rule_table = normalize_rules(lake.table("anomaly_rules"))
-    rules = valid_rules(rule_table)
-    return rules, plan_sources(resolve_sources(lake.table("event_sources"), rule_table))
+    """The valid rules and the resolved source map, read once per lake."""
+    if "plan" not in lake.memo:
+        rules = valid_rules(normalize_rules(lake.table("anomaly_rules")))
+        catalog = resolve_sources(lake.table("event_sources"), rule_classes=sorted({r.anomaly_class for r in rules}))
+        lake.memo["plan"] = (rules, plan_sources(catalog))
+    return lake.memo["plan"]
 
 
 def baseline_source_select(spark: SparkSession, data: str) -> DataFrame:
     """Where each (class, product)'s detection baseline comes from: the class's
     stored baseline when one is configured, else the product's own tables."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     rules, classes = load_plan(lake)
     rows = []
     for cls in sorted({r.anomaly_class for r in rules}):
@@ -131,7 +132,7 @@ def rule_field_check(spark: SparkSession, data: str) -> DataFrame:
     """Per valid rule and event table of its class: the rule columns (and
     ``timestamp``/``end_time``) the table lacks. Only tables of classes with
     valid rules are inspected, and only their schemas are read."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     rules, classes = load_plan(lake)
     rows = []
     for rule in rules:
@@ -163,7 +164,7 @@ def baseline_source_failover(spark: SparkSession, data: str) -> DataFrame:
     class's store when it is configured and readable, else the product's own
     events, so detection goes on while the store's database is down.
     ``store_available`` records the probe (schema only, no rows read)."""
-    lake = Lake(spark, data)
+    lake = as_lake(spark, data)
     rules, classes = load_plan(lake)
     rows = []
     for cls in sorted({r.anomaly_class for r in rules}):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.text import DETECTOR_TYPES, canonical_field, clean_cell, detector_type, field_list
-from firstsight.sources.tables import Lake
+from firstsight.sources.tables import as_lake
 
 RULE_SHEET_COLUMNS = (
     "anomaly_class", "rule_code", "name", "desc", "type", "fields",
@@ -69,13 +69,13 @@ def normalize_rules(raw: DataFrame) -> DataFrame:
 
 def rule_table_load(spark: SparkSession, data: str) -> DataFrame:
     """The loaded and validated rule table, invalid rules set aside with a reason."""
-    return normalize_rules(Lake(spark, data).table("anomaly_rules"))
+    return normalize_rules(as_lake(spark, data).table("anomaly_rules"))
 
 
 def class_read_columns(spark: SparkSession, data: str) -> DataFrame:
     """Per class with valid rules: the columns one shared read must supply.
     Recent reads need every rule's ``req_fields``; baseline reads only ``fields``."""
-    valid = normalize_rules(Lake(spark, data).table("anomaly_rules")).where("valid")
+    valid = normalize_rules(as_lake(spark, data).table("anomaly_rules")).where("valid")
     return valid.groupBy("anomaly_class").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("req_fields")))).alias("recent_columns"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("fields")))).alias("baseline_columns"),

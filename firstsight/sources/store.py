@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -46,23 +45,21 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.log_path)
+    def commits(self) -> list[tuple[int, str, str | None]]:
+        """The commit log: one (version, folder, tag) row per commit, small by construction."""
+        log = _read_or_none(self.spark, self.log_path)
+        if log is None:
+            return []
+        return sorted((r.version, r.path, r.tag) for r in log.collect())
 
     def current(self) -> tuple[int, str] | None:
         """(version, folder) of the newest commit, or None before the first."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.agg(F.max_by(F.struct("version", "path"), "version").alias("c")).first().c
-        return None if row is None else (row.version, row.path)
+        entries = self.commits()
+        return (entries[-1][0], entries[-1][1]) if entries else None
 
     def committed_tags(self) -> set[str]:
         """Tags recorded with commits (for example streaming batch ids)."""
-        log = self._log()
-        if log is None:
-            return set()
-        return {r.tag for r in log.select("tag").where("tag IS NOT NULL").distinct().collect()}
+        return {tag for _, _, tag in self.commits() if tag is not None}
 
     def read(self, schema: StructType | str | None = None) -> DataFrame | None:
         cur = self.current()

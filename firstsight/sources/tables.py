@@ -26,6 +26,7 @@ class Lake:
         self.root = root.rstrip("/") if root else None
         self.catalog = catalog
         self._cache: dict[str, DataFrame] = {}
+        self.memo: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
