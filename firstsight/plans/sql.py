@@ -141,3 +141,150 @@ ORACLE_SQL = {
     "mail_burst_detect": MAIL_BURST_SQL,
     "flagged_sender_activity": FLAGGED_SENDER_ACTIVITY_SQL,
 }
+
+
+def _first_seen_sql(recent: str, known: str, key: list[str], target: str, context: list[str], name: str,
+                    columns: list[str]) -> str:
+    """Statement of a list rule over prepared recent and known row sets."""
+    same = " AND ".join(f"k.{c} IS NOT DISTINCT FROM r.{c}" for c in key)
+    order = ", ".join(['"timestamp"'] + [f"{c} NULLS LAST" for c in sorted(context)])
+    return f"""
+WITH r AS ({recent}), k AS ({known})
+SELECT {", ".join(columns)}, '{name}' AS anomaly FROM r
+WHERE {target} IS NOT NULL AND EXISTS (SELECT 1 FROM k)
+  AND NOT EXISTS (SELECT 1 FROM k WHERE {same})
+QUALIFY row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {order}) = 1
+"""
+
+
+_WIN_START = "TIMESTAMPTZ '2026-03-31 12:00:00+00'"
+_FIRST_RUN = f"{_AS_OF} - INTERVAL 5 MINUTE"
+_LOGON_RECENT = f"""
+SELECT 'Windows' AS product, * FROM win_logons WHERE "timestamp" BETWEEN {_WIN_START} AND {_AS_OF} AND {_FRESH}
+UNION ALL BY NAME
+SELECT 'Unix' AS product, * FROM unix_logons
+WHERE event_class_id = 'USER_AUTH' AND "timestamp" BETWEEN {_FIRST_RUN} AND {_AS_OF} AND {_FRESH}"""
+_LOGON_KNOWN = f"""
+SELECT 'Windows' AS product, * FROM win_logons WHERE {_BASE} AND "timestamp" < {_WIN_START}
+UNION ALL BY NAME
+SELECT 'Unix' AS product, * FROM unix_logons WHERE event_class_id = 'USER_AUTH' AND {_BASE}
+  AND "timestamp" < {_FIRST_RUN}"""
+_LOGON_COLS = ["product", "target_user_name", "device_host", "logon_type", "attacker_address", "event_class_id",
+               '"timestamp"']
+
+LOGON_NEW_HOST_SQL = _first_seen_sql(
+    _LOGON_RECENT, _LOGON_KNOWN, ["product", "target_user_name", "device_host"], "target_user_name",
+    ["logon_type", "attacker_address", "event_class_id"], "Logon to new host", _LOGON_COLS)
+LOGON_NEW_TYPE_SQL = _first_seen_sql(
+    _LOGON_RECENT, _LOGON_KNOWN, ["product", "target_user_name", "device_host", "logon_type"], "target_user_name",
+    ["attacker_address", "event_class_id"], "New logon type on host", _LOGON_COLS)
+
+LOGON_STORM_SQL = f"""
+WITH r AS ({_LOGON_RECENT}), k AS ({_LOGON_KNOWN}),
+c AS (SELECT product, target_user_name, count(*) AS recent_count, min("timestamp") AS "timestamp" FROM r
+      WHERE target_user_name IS NOT NULL GROUP BY ALL HAVING count(*) > 40),
+b AS (SELECT product, target_user_name, count(*) AS n FROM k GROUP BY ALL)
+SELECT c.product, c.target_user_name, c.recent_count, coalesce(b.n, 0) AS baseline_count, c."timestamp",
+       'Logon storm' AS anomaly
+FROM c LEFT JOIN b ON b.product = c.product AND b.target_user_name = c.target_user_name
+"""
+
+_VPN_START = "TIMESTAMPTZ '2026-03-28 00:00:00+00'"
+_VPN = "operation IN ('Access granted', 'Access denied')"
+VPN_NEW_ADDRESS_SQL = _first_seen_sql(
+    f'SELECT * FROM vpn_events WHERE {_VPN} AND "timestamp" BETWEEN {_VPN_START} AND {_AS_OF} AND {_FRESH}',
+    f'SELECT * FROM vpn_events WHERE {_VPN} AND {_BASE} AND "timestamp" < {_VPN_START}',
+    ["target_user_name", "attacker_address"], "target_user_name", ["target_address", "device_host", "operation"],
+    "VPN from new address",
+    ["target_user_name", "attacker_address", "target_address", "device_host", "operation", '"timestamp"'])
+
+_ACC_START = "TIMESTAMPTZ '2026-03-31 02:00:00+00'"
+ACCOUNT_NEW_TARGET_SQL = _first_seen_sql(
+    f"""SELECT * FROM account_actions WHERE "timestamp" BETWEEN {_ACC_START} AND {_AS_OF} AND {_FRESH}
+        UNION ALL SELECT * FROM ou_changes WHERE "timestamp" BETWEEN {_FIRST_RUN} AND {_AS_OF} AND {_FRESH}""",
+    f"""SELECT * FROM account_actions WHERE {_BASE} AND "timestamp" < {_ACC_START}
+        UNION ALL SELECT * FROM ou_changes WHERE {_BASE} AND "timestamp" < {_FIRST_RUN}""",
+    ["attacker_user_name", "target_user_name"], "attacker_user_name", ["action", "device_host"],
+    "Admin acts on new account", ["attacker_user_name", "target_user_name", "action", "device_host", '"timestamp"'])
+
+_GRP_START = "TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+_GRP = "action IN ('member_added', 'member_removed', 'group_changed')"
+GROUP_NEW_GROUP_SQL = _first_seen_sql(
+    f'SELECT * FROM group_actions WHERE {_GRP} AND "timestamp" BETWEEN {_GRP_START} AND {_AS_OF} AND {_FRESH}',
+    f'SELECT * FROM group_actions WHERE {_GRP} AND {_BASE} AND "timestamp" < {_GRP_START}',
+    ["attacker_user_name", "group_name"], "attacker_user_name", ["target_user_name", "action", "device_host"],
+    "New group for administrator",
+    ["attacker_user_name", "group_name", "target_user_name", "action", "device_host", '"timestamp"'])
+
+MAIL_NEW_SERVER_SQL = _first_seen_sql(
+    f"SELECT * FROM mail_events WHERE {_RECENT}",
+    f'SELECT * FROM mail_baseline WHERE {_BASE} AND "timestamp" < {_CURSOR}',
+    ["sender_address", "server_hostname"], "sender_address",
+    ["recipient_address", "message_id", "client_hostname", "event_id", "device_product"],
+    "New relay server for sender", _COLS.split(", "))
+
+MAIL_QUARANTINE_SQL = f"""
+SELECT record_id, ingested_at, CASE
+  WHEN "timestamp" IS NULL THEN 'no_timestamp'
+  WHEN event_id IS NULL OR event_id NOT IN ('RECEIVED', 'SEND') THEN 'event_kind'
+  WHEN device_product IS NULL OR device_product <> 'MailRelay 7' THEN 'product'
+  WHEN "timestamp" < {_CURSOR} OR "timestamp" > {_AS_OF} THEN 'outside_window'
+  WHEN end_time IS NULL OR NOT ({_FRESH}) THEN 'stale'
+  WHEN sender_address IS NULL THEN 'no_sender' END AS reason
+FROM mail_events
+"""
+
+SENDER_FANOUT_SQL = f"""
+WITH a AS ({MAIL_RESUME_ALERTS_SQL}),
+r AS (SELECT sender_address, count(*) AS recent_recipients FROM
+      (SELECT DISTINCT sender_address, recipient_address FROM mail_events WHERE {_RECENT}) GROUP BY ALL)
+SELECT a.sender_address, count(*) AS novel_recipients, any_value(r.recent_recipients) AS recent_recipients
+FROM a JOIN r ON r.sender_address = a.sender_address GROUP BY a.sender_address
+"""
+
+DORMANT_PAIR_SQL = f"""
+WITH a AS ({MAIL_RAW_BASELINE_ALERTS_SQL}),
+h AS (SELECT sender_address, recipient_address, max("timestamp") AS last_seen_before FROM mail_events
+      WHERE {_MAIL} AND "timestamp" < TIMESTAMPTZ '2026-02-28 20:30:00+00' GROUP BY ALL)
+SELECT a.sender_address, a.recipient_address, a."timestamp", h.last_seen_before FROM a JOIN h
+  ON h.sender_address IS NOT DISTINCT FROM a.sender_address AND h.recipient_address IS NOT DISTINCT FROM a.recipient_address
+"""
+
+_DAYS = """SELECT d::DATE AS day,
+  timezone('Europe/Moscow', d::TIMESTAMP) AS m,
+  timezone('Europe/Moscow', d::TIMESTAMP - INTERVAL 1 MONTH) AS known_from
+FROM generate_series(TIMESTAMP '2026-03-01', TIMESTAMP '2026-03-31', INTERVAL 1 DAY) AS g(d)"""
+
+MAIL_DAILY_FIRSTS_SQL = f"""
+WITH days AS ({_DAYS}),
+e AS (SELECT * FROM mail_events WHERE {_MAIL} AND "timestamp" IS NOT NULL),
+r AS (SELECT days.day, e.* FROM days JOIN e ON e."timestamp" >= days.m AND e."timestamp" < days.m + INTERVAL 1 DAY
+      WHERE e.sender_address IS NOT NULL)
+SELECT day, {_COLS}, 'Unusual recipient' AS anomaly FROM r
+WHERE NOT EXISTS (SELECT 1 FROM e, days d2 WHERE d2.day = r.day AND e."timestamp" >= d2.known_from
+                  AND e."timestamp" < d2.m AND e.sender_address IS NOT DISTINCT FROM r.sender_address
+                  AND e.recipient_address IS NOT DISTINCT FROM r.recipient_address)
+QUALIFY row_number() OVER (PARTITION BY day, sender_address, recipient_address ORDER BY {_CTX_ORDER}) = 1
+"""
+
+RULE_ALERT_VOLUME_SQL = f"""
+WITH a AS ({MAIL_DAILY_FIRSTS_SQL}), days AS ({_DAYS})
+SELECT days.day, count(a.day) AS alerts, count(DISTINCT a.sender_address) AS senders
+FROM days LEFT JOIN a ON a.day = days.day GROUP BY days.day
+"""
+
+ORACLE_SQL.update({
+    "logon_new_host_detect": LOGON_NEW_HOST_SQL,
+    "logon_new_type_detect": LOGON_NEW_TYPE_SQL,
+    "logon_storm_detect": LOGON_STORM_SQL,
+    "vpn_new_address_detect": VPN_NEW_ADDRESS_SQL,
+    "vpn_detect_stream": VPN_NEW_ADDRESS_SQL,
+    "account_new_target_detect": ACCOUNT_NEW_TARGET_SQL,
+    "group_new_group_detect": GROUP_NEW_GROUP_SQL,
+    "mail_new_server_detect": MAIL_NEW_SERVER_SQL,
+    "mail_event_quarantine": MAIL_QUARANTINE_SQL,
+    "sender_novel_fanout": SENDER_FANOUT_SQL,
+    "dormant_pair_return": DORMANT_PAIR_SQL,
+    "mail_daily_firsts_backfill": MAIL_DAILY_FIRSTS_SQL,
+    "rule_alert_volume_daily": RULE_ALERT_VOLUME_SQL,
+})

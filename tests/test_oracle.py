@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from conftest import DATA_ROOT, sf
 
-from firstsight.plans import baseline, chain, mail
+from firstsight.plans import backfill, baseline, chain, mail, rules_jobs
 from firstsight.plans.sql import ORACLE_SQL
 from firstsight.streaming import jobs as streaming
 
@@ -35,9 +35,22 @@ JOBS = {
     "mail_pair_history": mail.mail_pair_history,
     "mail_burst_detect": mail.mail_burst_detect,
     "flagged_sender_activity": mail.flagged_sender_activity,
+    "logon_new_host_detect": rules_jobs.logon_new_host_detect,
+    "logon_new_type_detect": rules_jobs.logon_new_type_detect,
+    "logon_storm_detect": rules_jobs.logon_storm_detect,
+    "vpn_new_address_detect": rules_jobs.vpn_new_address_detect,
+    "vpn_detect_stream": streaming.vpn_detect_stream,
+    "account_new_target_detect": rules_jobs.account_new_target_detect,
+    "group_new_group_detect": rules_jobs.group_new_group_detect,
+    "mail_new_server_detect": mail.mail_new_server_detect,
+    "mail_event_quarantine": mail.mail_event_quarantine,
+    "sender_novel_fanout": mail.sender_novel_fanout,
+    "dormant_pair_return": mail.dormant_pair_return,
+    "mail_daily_firsts_backfill": backfill.mail_daily_firsts_backfill,
+    "rule_alert_volume_daily": backfill.rule_alert_volume_daily,
 }
 STATEFUL = {"mail_detect_resume", "mail_detect_raw_baseline", "mail_detect_first_run", "mail_detect_stream",
-            "baseline_store_compact"}
+            "baseline_store_compact", "vpn_detect_stream", "mail_event_quarantine", "mail_daily_firsts_backfill"}
 
 
 def _norm(v):
@@ -86,7 +99,9 @@ def test_ordered_reports(spark):
 
 
 @pytest.mark.parametrize("name", ["mail_detect_resume", "mail_novel_pairs", "mail_pair_history",
-                                  "baseline_store_drift", "mail_burst_detect"])
+                                  "baseline_store_drift", "mail_burst_detect", "logon_new_host_detect",
+                                  "account_new_target_detect", "mail_event_quarantine", "dormant_pair_return",
+                                  "mail_daily_firsts_backfill"])
 def test_odd_tables(spark, name, tmp_path):
     odd = os.path.join(DATA_ROOT, "odd")
     kwargs = {"state_dir": str(tmp_path / "state")} if name in STATEFUL else {}
@@ -95,8 +110,7 @@ def test_odd_tables(spark, name, tmp_path):
     assert _rows(got) == _rows(want)
 
 
-def test_chain_polls_match_single_polls(spark, tmp_path):
+def test_chain_has_one_alert_per_poll_and_pair(spark, tmp_path):
     rows = chain.poll_chain_restart(spark, sf("0.01"), state_dir=str(tmp_path / "chain")).collect()
-    # the last poll equals a resumed poll from the cursor the fifth poll saved
     assert rows and all(r.anomaly == "Unusual recipient" for r in rows)
     assert len({(r.poll_as_of, r.sender_address, r.recipient_address) for r in rows}) == len(rows)
