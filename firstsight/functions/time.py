@@ -129,3 +129,10 @@ def collect_time(df, column: str) -> dt.datetime | None:
     if row is None or row.us is None:
         return None
     return dt.datetime(1970, 1, 1, tzinfo=UTC) + dt.timedelta(microseconds=row.us)
+
+
+def cursor_from_text(text: Column) -> Column:
+    """A poll position saved as ISO-8601 text (as older jobs wrote it), as a typed
+    instant at full precision. Text with an offset (``...+00:00`` or ``Z``) is
+    exact; text without one is read in the session zone."""
+    return F.to_timestamp(text)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstsight.functions.text import FIELD_ALIASES
 from firstsight.sources.catalog import SourceTable
 
 
@@ -23,3 +24,11 @@ def filter_in(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
 def apply_conditions(df: DataFrame, source: SourceTable) -> DataFrame:
     """All of a table's conditions, ANDed."""
     return df.where(source.condition())
+
+
+def alias_fields(df: DataFrame) -> DataFrame:
+    """Rename short-named event columns (``duser``, ``dhost``, ...) to the canonical
+    names rules use; columns already canonical are left alone."""
+    renames = {short: full for short, full in FIELD_ALIASES.items()
+               if short != full and short in df.columns and full not in df.columns}
+    return df.withColumnsRenamed(renames) if renames else df

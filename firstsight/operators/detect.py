@@ -47,6 +47,11 @@ def novel_keys(recent: DataFrame, known: DataFrame, key: Sequence[str]) -> DataF
     return anti_join_null_safe(recent, known_among(known, recent, key), key)
 
 
+def label_anomaly(alerts: DataFrame, name: str) -> DataFrame:
+    """Add the rule's name as the constant ``anomaly`` label."""
+    return alerts.withColumn("anomaly", F.lit(name))
+
+
 def detect_novel(
     recent: DataFrame,
     known: DataFrame,
@@ -64,7 +69,7 @@ def detect_novel(
     baseline is missing, not quiet), nothing is reported.
     """
     first = earliest_rows(recent.where(F.col(target).isNotNull()), key, context, ts)
-    out = novel_keys(first, known, key).withColumn("anomaly", F.lit(name))
+    out = label_anomaly(novel_keys(first, known, key), name)
     if guard_empty and known.isEmpty():
         return out.where(F.lit(False))
     return out

@@ -38,3 +38,9 @@ def high_water_mark(df: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
 def latest_occurrence(df: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     """The greatest event time, or no row when there is none."""
     return high_water_mark(df, ts).where(F.col("last_occurrence").isNotNull())
+
+
+def shape_output(rollup: DataFrame) -> DataFrame:
+    """A rollup in the stored-baseline shape: ``first_occurrence`` becomes the
+    row's ``timestamp`` and ``last_occurrence`` is dropped."""
+    return rollup.drop("last_occurrence").withColumnRenamed("first_occurrence", EVENT_TIME)

@@ -142,3 +142,33 @@ def baseline_store_drift(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
     return sides.where(F.col("_sides") != 3).select(
         *PAIR, F.when(F.col("_sides") == 1, F.lit("raw_only")).otherwise(F.lit("store_only")).alias("side"))
 
+
+
+def all_classes_baseline_snapshot(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE,
+                                  state_dir: str | None = None) -> DataFrame:
+    """The daily baseline job for every class with valid rules and a configured
+    store: each class's snapshot goes to its own store; the result lists all of
+    them with the combination as a map of canonical column to value."""
+    lake = as_lake(spark, data)
+    clock = scheduled_clock(as_of, zone)
+    rules, classes = load_plan(lake)
+    root = state_root(spark, state_dir)
+    outs = []
+    for cls in sorted({r.anomaly_class for r in rules}):
+        cs = classes.get(cls)
+        if cs is None or cs.store is None:
+            continue
+        columns, _ = class_columns(rules, cls)
+        store = BaselineStore(spark, f"{root}/stores/{cs.store.table}")
+        store.write_snapshot(class_snapshot(lake, clock, cls), cls, clock.local_date())
+        snap = store.read().where((F.col("anomaly_class") == cls) & (F.col("snapshot_date") == F.lit(clock.local_date())))
+        outs.append(snap.select(
+            "anomaly_class", "product",
+            F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
+                              F.array(*[F.col(c).cast("string") for c in columns])).alias("combination"),
+            "first_occurrence", "last_occurrence", "snapshot_date", "uuid"))
+    if not outs:
+        return spark.createDataFrame([], "anomaly_class string, product string, combination map<string,string>, "
+                                         "first_occurrence timestamp, last_occurrence timestamp, "
+                                         "snapshot_date date, uuid string")
+    return reduce(DataFrame.unionByName, outs)

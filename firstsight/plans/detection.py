@@ -203,8 +203,8 @@ class Detection:
         ])
         return rows.select(F.inline(per_rule), EVENT_TIME)
 
-    def class_keys(self, anomaly_class: str, product: str) -> tuple[DataFrame, DataFrame, list[Rule]]:
-        """(recent per-rule key stats, known per-rule keys, rules used) for one product.
+    def class_keys(self, anomaly_class: str, product: str) -> tuple[DataFrame, DataFrame, list[Rule], bool]:
+        """(recent per-rule key stats, known per-rule keys, rules used, baseline empty) for one product.
 
         Recent stats hold, per (rule_code, key) with a non-null target, the
         earliest time and the row count. Both sides read their tables once for
@@ -218,29 +218,32 @@ class Detection:
             .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count"))
         )
         listlike = [r for r in rules if r.type == "listlike"]
+        empty = False
         if listlike:
             _, base_cols = class_columns(listlike, anomaly_class)
-            known = self._expand(self.known(anomaly_class, product, base_cols), listlike).select("rule_code", "key")
+            rows = self.known(anomaly_class, product, base_cols)
+            # Every list rule of the product reads the same known rows: one
+            # limit-1 check tells whether the baseline is missing for all of them.
+            empty = rows.isEmpty()
+            known = self._expand(rows, listlike).select("rule_code", "key")
         else:
             known = stats.select("rule_code", "key").where(F.lit(False))
-        return stats, known, rules
+        return stats, known, rules, empty
 
     def class_alerts(self, anomaly_class: str, product: str) -> DataFrame:
         """All rules of a class against one product, in the long alert format."""
-        stats, known, rules = self.class_keys(anomaly_class, product)
+        stats, known, rules, empty_baseline = self.class_keys(anomaly_class, product)
         if not rules:
             return None
         meta = self.lake.spark.createDataFrame(
             [(r.rule_code, r.name, r.type, r.threshold, list(r.fields)) for r in rules],
             "rule_code string, anomaly string, type string, threshold bigint, names array<string>")
         stats = stats.join(F.broadcast(meta), "rule_code")  # one row per rule: bounded
-        novel = anti_join_null_safe(
-            stats.where(F.col("type") == "listlike"),
-            known_among(known, stats.where(F.col("type") == "listlike"), ["rule_code", "key"]),
-            ["rule_code", "key"],
-        )
-        # An empty baseline for a rule yields no alerts for it, not every key.
-        novel = novel.join(known.select("rule_code").distinct(), "rule_code", "left_semi")
+        listlike = stats.where(F.col("type") == "listlike")
+        novel = anti_join_null_safe(listlike, known_among(known, listlike, ["rule_code", "key"]), ["rule_code", "key"])
+        if empty_baseline:
+            # A missing baseline yields no list alerts, not every recent key.
+            novel = novel.where(F.lit(False))
         bursts = stats.where((F.col("type") == "aggregate") & (F.col("recent_count") > F.col("threshold")))
         return novel.unionByName(bursts).select(
             F.lit(anomaly_class).alias("anomaly_class"), F.lit(product).alias("product"), "rule_code",

@@ -115,14 +115,15 @@ def rule_novelty_ratio(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, z
     det = _detection(spark, data, as_of, zone)
     outs, grid = [], []
     for cls, product in _products(det):
-        stats, known, rules = det.class_keys(cls, product)
+        stats, known, rules, empty = det.class_keys(cls, product)
         listlike = [r.rule_code for r in rules if r.type == "listlike"]
         if not listlike:
             continue
         grid += [(code, product) for code in listlike]
         keys = stats.where(F.col("rule_code").isin(*listlike)).select(*_KEY)
         novel = anti_join_null_safe(keys, known_among(known, keys, _KEY), _KEY)
-        novel = novel.join(known.select("rule_code").distinct(), "rule_code", "left_semi")
+        if empty:
+            novel = novel.where(F.lit(False))
         outs.append(
             keys.groupBy("rule_code").agg(F.count(F.lit(1)).alias("recent_keys"))
             .join(novel.groupBy("rule_code").agg(F.count(F.lit(1)).alias("novel_keys")), "rule_code", "left")
@@ -177,3 +178,25 @@ def source_high_water_marks(spark: SparkSession, data: str) -> DataFrame:
             F.count_if(F.col(EVENT_TIME).isNull()).alias("null_timestamps"),
         ).select(F.lit(t.table).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, outs)
+
+
+def cursor_lag(spark: SparkSession, data: str) -> DataFrame:
+    """Per polled source: its saved cursor, the newest event and ingest times of
+    its qualifying rows, and how many seconds of events lie beyond the cursor,
+    to spot stalled polls before alerts go missing."""
+    det = Detection.load(spark, data, scheduled_clock(), cursors=None)
+    saved = det.lake.table("poll_cursors").where(F.col("last_occurrence").isNotNull()).groupBy(*CURSOR_KEY).agg(
+        F.max("last_occurrence").alias("cursor"))
+    parts = [
+        det.lake.table(t.table, t.database).where(t.condition()).agg(
+            F.max(EVENT_TIME).alias("newest_event"), F.max("ingested_at").alias("newest_ingest"))
+        .select(F.lit(t.anomaly_class).alias("anomaly_class"), F.lit(t.product).alias("product"),
+                F.lit(t.table).alias("table_name"), "newest_event", "newest_ingest")
+        for t in det.polled_tables()
+    ]
+    newest = reduce(DataFrame.unionByName, parts)
+    # One row per polled source on both sides: the join is of configuration size.
+    out = newest.join(F.broadcast(saved), list(CURSOR_KEY), "left")
+    lag = F.unix_micros("newest_event") - F.unix_micros("cursor")
+    return out.select(*CURSOR_KEY, "cursor", "newest_event", "newest_ingest",
+                      F.when(F.col("cursor").isNotNull(), lag / F.lit(1_000_000.0)).alias("lag_seconds"))

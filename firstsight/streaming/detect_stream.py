@@ -12,6 +12,7 @@ is then refreshed from the merged state: one row per key, upserted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,17 +126,17 @@ def stream_all_rules(spark: SparkSession, det: Detection, root: str,
             if not listlike:
                 continue
             _, base_cols = class_columns(listlike, cls)
-            known = det._expand(det.known(cls, product, base_cols), listlike).select("rule_code", "key")
+            rows = det.known(cls, product, base_cols)
+            if rows.isEmpty():
+                continue  # a missing baseline yields no list alerts
+            known = det._expand(rows, listlike).select("rule_code", "key")
             mine = stats.where((F.col("product") == product) & F.col("rule_code").isin(*[r.rule_code for r in listlike]))
-            novel = anti_join_null_safe(mine, known_among(known, mine, ["rule_code", "key"]), ["rule_code", "key"])
-            outs.append(novel.join(known.select("rule_code").distinct(), "rule_code", "left_semi"))
+            outs.append(anti_join_null_safe(mine, known_among(known, mine, ["rule_code", "key"]), ["rule_code", "key"]))
     aggregate_codes = [r.rule_code for r in det.rules if r.type == "aggregate"]
     bursts = stats.join(F.broadcast(meta), "rule_code").where(
         F.col("rule_code").isin(*aggregate_codes) & (F.col("recent_count") > F.col("threshold")))
-    novel_all = outs[0]
-    for o in outs[1:]:
-        novel_all = novel_all.unionByName(o)
-    alerts = novel_all.join(F.broadcast(meta), "rule_code").unionByName(bursts).select(
+    listed = [o.join(F.broadcast(meta), "rule_code") for o in outs]
+    alerts = reduce(DataFrame.unionByName, [*listed, bursts]).select(
         "anomaly_class", "product", "rule_code", "anomaly",
         F.map_from_arrays("names", "key").alias("key"), EVENT_TIME)
     sink.commit(alerts, tag="refresh")
