@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from firstsight.functions.keys import key_array
 from firstsight.functions.time import RunClock
@@ -89,6 +90,22 @@ class Detection:
                 return r
         raise ValueError(f"no valid rule {rule_code!r}")
 
+    def has_rule(self, rule_code: str) -> bool:
+        return any(r.rule_code == rule_code for r in self.rules)
+
+    def empty_alerts(self, columns: list[str]) -> DataFrame:
+        """No alerts, typed like the event columns they would carry; the result of
+        a job whose rule failed validation and is kept out of detection."""
+        types = {"recent_count": LongType(), "baseline_count": LongType()}
+        for cs in self.classes.values():
+            for tables in cs.products.values():
+                for t in tables:
+                    if self.lake.exists(t.table, t.database):
+                        for f in self.lake.schema(t.table, t.database).fields:
+                            types.setdefault(f.name, f.dataType)
+        schema = StructType([StructField(c, types.get(c, StringType()), True) for c in columns])
+        return self.lake.spark.createDataFrame([], schema)
+
     def class_rules(self, anomaly_class: str) -> list[Rule]:
         return [r for r in self.rules if r.anomaly_class == anomaly_class]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from firstsight.sources.store import state_root
 from firstsight.sources.tables import EVENT_TIME, as_lake
 
 _KEY = ["rule_code", "key"]
+log = logging.getLogger(__name__)
 
 
 def _detection(spark, data, as_of, zone) -> Detection:
@@ -29,7 +31,11 @@ def _detection(spark, data, as_of, zone) -> Detection:
 
 # ------------------------------------------------------------ single rules
 def _rule(spark, data, code, columns, as_of, zone) -> DataFrame:
-    return _detection(spark, data, as_of, zone).rule_alerts(code).select(*columns)
+    det = _detection(spark, data, as_of, zone)
+    if not det.has_rule(code):
+        log.warning("rule %s is not valid in the rule table; it raises no alerts", code)
+        return det.empty_alerts(columns)
+    return det.rule_alerts(code).select(*columns)
 
 
 def logon_new_host_detect(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:

@@ -1,12 +1,15 @@
 """Continuous detection with Structured Streaming.
 
-Each event table is read as a file stream with its own checkpoint. Every
-micro-batch is reduced to per-key statistics (earliest qualifying row, row
-count) and merged into a versioned state table; the merge commits together
-with the batch id, so a batch replayed after a failure is recognised and not
-applied twice. Merging keeps the earliest row per key, so the result does not
-depend on how rows fall into batches or how late they arrive. The alert sink
-is then refreshed from the merged state: one row per key, upserted.
+Each event table is read as a file stream with its own checkpoint. The
+per-key statistics (earliest qualifying row, row count) are a streaming
+aggregation, so Spark keeps them in its state store and, in update mode, hands
+each micro-batch only the keys that changed. ``foreachBatch`` writes those
+changes into the batch's own partition of a change table with a dynamic
+partition overwrite: a batch replayed after a failure overwrites its own
+partition, so nothing is applied twice, and the write is proportional to the
+changes, not to the state. The sink is the change table reduced per key
+(earliest row, largest count). The earliest row wins however rows fall into
+batches or how late they arrive.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from firstsight.operators.detect import earliest_rows, known_among, novel_keys
 from firstsight.operators.joins import anti_join_null_safe
@@ -27,6 +31,8 @@ from firstsight.sources.rules import class_columns
 from firstsight.sources.store import VersionedTable
 from firstsight.sources.tables import EVENT_TIME, Lake
 
+BATCH = "batch_id"
+
 
 def event_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch: int = 1) -> DataFrame:
     """A file stream over one table's Parquet files, in arrival order."""
@@ -36,11 +42,25 @@ def event_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch: i
             .parquet(lake.root))
 
 
-def _qualify(det: Detection, st: SourceTable, batch: DataFrame) -> DataFrame:
-    rows = time_window(batch.where(st.condition()), det.window_start(st), det.clock.as_of)
+def _qualify(det: Detection, st: SourceTable, rows: DataFrame) -> DataFrame:
+    rows = time_window(rows.where(st.condition()), det.window_start(st), det.clock.as_of)
     return freshness_guard(rows, det.clock) if det.freshness else rows
 
 
+def write_changes(changes: DataFrame, path: str, epoch: int, partitions: Sequence[str] = ()) -> None:
+    """Write one micro-batch's changed keys into its own partition; a replay of
+    the batch replaces exactly that partition."""
+    (changes.withColumn(BATCH, F.lit(epoch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, BATCH).parquet(path))
+
+
+def _read_changes(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -50,78 +70,80 @@ def _run(query_builder, checkpoint: str) -> None:
 
 def stream_rule(spark: SparkSession, det: Detection, rule_code: str, root: str,
                 stream: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Run a listlike rule continuously over its (single-table) product until the
-    available input is consumed; return the alert sink."""
+    """Run a list rule continuously over its (single-table) product until the
+    available input is consumed; return the sink, one row per novel key."""
     rule = det.rule(rule_code)
+    key = list(rule.fields)
     recent_cols, _ = class_columns(det.rules, rule.anomaly_class)
-    context = [c for c in recent_cols if c not in rule.fields]
+    context = [c for c in recent_cols if c not in key]
     (product, tables), = det.classes[rule.anomaly_class].products.items()
     st = tables[0]
-    known = det.known(rule.anomaly_class, product, list(rule.fields))
+    known = det.known(rule.anomaly_class, product, key)
     baseline_empty = known.isEmpty()
-    sink = VersionedTable(spark, f"{root}/sink")
+    changes_path = f"{root}/changes"
     src = stream if stream is not None else event_stream(spark, det.lake, st.table)
+    per_key = earliest_rows(_qualify(det, st, src).where(F.col(rule.target_field).isNotNull()), key, context)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        tag = f"{st.table}:{epoch}"
-        if tag in sink.committed_tags():
-            return
-        rows = _qualify(det, st, batch).where(F.col(rule.target_field).isNotNull())
-        fresh = novel_keys(earliest_rows(rows, list(rule.fields), context), known, list(rule.fields))
+        fresh = novel_keys(batch, known, key)
         if baseline_empty:
             fresh = fresh.where(F.lit(False))
-        current = sink.read()
-        both = fresh if current is None else current.select(*fresh.columns).unionByName(fresh)
-        sink.commit(earliest_rows(both, list(rule.fields), context), tag=tag)
-
-    _run(src.writeStream.foreachBatch(merge), f"{root}/checkpoint-{st.table}")
-    out = sink.read()
-    if out is None:
-        out = spark.createDataFrame([], earliest_rows(
-            _qualify(det, st, det.lake.table(st.table)).select(*recent_cols, EVENT_TIME),
-            list(rule.fields), context).schema)
-    out = out.withColumn("anomaly", F.lit(rule.name))
+        write_changes(fresh, changes_path, epoch)
+
+    _run(per_key.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
+    changes = _read_changes(spark, changes_path)
+    if changes is None:
+        changes = spark.createDataFrame([], earliest_rows(
+            _qualify(det, st, det.lake.table(st.table)), key, context).schema)
+    out = earliest_rows(changes, key, context).withColumn("anomaly", F.lit(rule.name))
     return out.select(*columns) if columns else out
 
 
 def stream_all_rules(spark: SparkSession, det: Detection, root: str,
                      streams: dict[str, DataFrame] | None = None) -> DataFrame:
     """Every valid rule over every polled table, each table a stream with its
-    own checkpoint; returns the alert sink keyed by (rule_code, product, key)."""
-    state = VersionedTable(spark, f"{root}/key_stats")
+    own checkpoint and state; the alert sink, keyed by (rule_code, product, key),
+    is refreshed from the per-table key statistics."""
+    changes_path = f"{root}/key_stats"
+    for st in det.polled_tables():
+        rules = [r for r in det.class_rules(st.anomaly_class) if det.runnable(r, st.product)]
+        if not rules:
+            continue
+        cols, _ = class_columns(rules, st.anomaly_class)
+        src = (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table)
+        expanded = det._expand(_qualify(det, st, src).select(*cols, EVENT_TIME), rules)
+        stats = (expanded.where(F.col("target").isNotNull()).groupBy("rule_code", "key")
+                 .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count")))
+
+        def merge(batch: DataFrame, epoch: int, st=st) -> None:
+            tagged = batch.withColumn("product", F.lit(st.product)).withColumn("table_name", F.lit(st.table))
+            write_changes(tagged, changes_path, epoch, ["table_name"])
+
+        _run(stats.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
+
     sink = VersionedTable(spark, f"{root}/sink")
-    plans = []
-    for t in det.polled_tables():
-        rules = [r for r in det.class_rules(t.anomaly_class) if det.runnable(r, t.product)]
-        if rules:
-            plans.append((t, rules))
-
-    for st, rules in plans:
-        def merge(batch: DataFrame, epoch: int, st=st, rules=rules) -> None:
-            tag = f"{st.table}:{epoch}"
-            if tag in state.committed_tags():
-                return
-            cols, _ = class_columns(rules, st.anomaly_class)
-            expanded = det._expand(_qualify(det, st, batch).select(*cols, EVENT_TIME), rules)
-            stats = (expanded.where(F.col("target").isNotNull()).groupBy("rule_code", "key")
-                     .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count"))
-                     .withColumn("product", F.lit(st.product)))
-            current = state.read()
-            both = stats if current is None else current.unionByName(stats)
-            merged = both.groupBy("product", "rule_code", "key").agg(
-                F.min(EVENT_TIME).alias(EVENT_TIME), F.sum("recent_count").alias("recent_count"))
-            state.commit(merged, tag=tag)
+    sink.commit(alerts_from_stats(spark, det, _read_changes(spark, changes_path)))
+    return sink.read()
 
-        src = (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table)
-        _run(src.writeStream.foreachBatch(merge), f"{root}/checkpoint-{st.table}")
 
-    stats = state.read()
+def alerts_from_stats(spark: SparkSession, det: Detection, changes: DataFrame | None) -> DataFrame:
+    """Alerts from accumulated per-table key statistics: counts only grow and
+    earliest times only fall, so each table's latest state is its largest count
+    and least time; tables of one product are then pooled."""
+    empty = spark.createDataFrame([], "anomaly_class string, product string, rule_code string, anomaly string, "
+                                      "key map<string,string>, timestamp timestamp")
+    if changes is None:
+        return empty
+    per_table = changes.groupBy("product", "table_name", "rule_code", "key").agg(
+        F.min(EVENT_TIME).alias(EVENT_TIME), F.max("recent_count").alias("recent_count"))
+    stats = per_table.groupBy("product", "rule_code", "key").agg(
+        F.min(EVENT_TIME).alias(EVENT_TIME), F.sum("recent_count").alias("recent_count"))
     meta = spark.createDataFrame(
         [(r.rule_code, r.anomaly_class, r.name, r.type, r.threshold, list(r.fields)) for r in det.rules],
         "rule_code string, anomaly_class string, anomaly string, type string, threshold bigint, names array<string>")
     outs = []
     for cls in sorted({r.anomaly_class for r in det.rules}):
-        for product in sorted(det.classes.get(cls).products if cls in det.classes else []):
+        for product in sorted(det.classes[cls].products if cls in det.classes else []):
             listlike = [r for r in det.class_rules(cls) if r.type == "listlike" and det.runnable(r, product)]
             if not listlike:
                 continue
@@ -130,14 +152,14 @@ def stream_all_rules(spark: SparkSession, det: Detection, root: str,
             if rows.isEmpty():
                 continue  # a missing baseline yields no list alerts
             known = det._expand(rows, listlike).select("rule_code", "key")
-            mine = stats.where((F.col("product") == product) & F.col("rule_code").isin(*[r.rule_code for r in listlike]))
+            mine = stats.where((F.col("product") == product)
+                               & F.col("rule_code").isin(*[r.rule_code for r in listlike]))
             outs.append(anti_join_null_safe(mine, known_among(known, mine, ["rule_code", "key"]), ["rule_code", "key"]))
     aggregate_codes = [r.rule_code for r in det.rules if r.type == "aggregate"]
+    # One row per rule: the rule metadata is broadcast.
     bursts = stats.join(F.broadcast(meta), "rule_code").where(
         F.col("rule_code").isin(*aggregate_codes) & (F.col("recent_count") > F.col("threshold")))
     listed = [o.join(F.broadcast(meta), "rule_code") for o in outs]
-    alerts = reduce(DataFrame.unionByName, [*listed, bursts]).select(
-        "anomaly_class", "product", "rule_code", "anomaly",
-        F.map_from_arrays("names", "key").alias("key"), EVENT_TIME)
-    sink.commit(alerts, tag="refresh")
-    return sink.read()
+    alerts = reduce(DataFrame.unionByName, [*listed, bursts])
+    return alerts.select("anomaly_class", "product", "rule_code", "anomaly",
+                         F.map_from_arrays("names", "key").alias("key"), EVENT_TIME).unionByName(empty)

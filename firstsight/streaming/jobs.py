@@ -21,6 +21,8 @@ def mail_detect_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, z
     """EM1 over mail_events read as a stream from the saved cursor; the sink
     keeps one row per novel pair with its earliest qualifying context."""
     det = Detection.load(spark, data, scheduled_clock(as_of, zone))
+    if not det.has_rule("EM1"):
+        return det.empty_alerts(MAIL_ALERT_COLUMNS)
     return stream_rule(spark, det, "EM1", state_root(spark, state_dir), columns=MAIL_ALERT_COLUMNS)
 
 
@@ -28,6 +30,8 @@ def vpn_detect_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zo
                       state_dir: str | None = None) -> DataFrame:
     """VP1 over vpn_events read as a stream; one alert per user and new address."""
     det = Detection.load(spark, data, scheduled_clock(as_of, zone))
+    if not det.has_rule("VP1"):
+        return det.empty_alerts(VPN_ALERT_COLUMNS)
     return stream_rule(spark, det, "VP1", state_root(spark, state_dir), columns=VPN_ALERT_COLUMNS)
 
 

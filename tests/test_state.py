@@ -12,7 +12,7 @@ from firstsight.functions.time import RunClock
 from firstsight.plans import backfill, baseline, chain, mail
 from firstsight.plans.detection import Detection
 from firstsight.plans.polls import PollState, run_rule_poll
-from firstsight.streaming.detect_stream import stream_rule
+from firstsight.streaming.detect_stream import BATCH, stream_rule, write_changes
 
 AS_OF = RunClock.at("2024-03-31 10:00:00", "UTC")
 KEY = ("Email Traffic", "MailRelay", "mail_events")
@@ -126,3 +126,38 @@ def test_mail_schema_check_fails_before_reading(spark, tmp_path):
         assert "end_time" in str(e)
     else:
         raise AssertionError("missing end_time was not reported")
+
+
+def test_stream_restart_with_late_files(spark, tmp_path):
+    data = sf("0.01")
+    batch = mail.resume_alerts(spark, data).collect()
+    events = spark.read.parquet(os.path.join(data, "mail_events.parquet"))
+    src = str(tmp_path / "arrivals")
+    parts = events.withColumn("_part", F.ntile(3).over(Window.orderBy(F.col("ingested_at").desc())))
+    det = Detection.load(spark, data, RunClock.at("2026-03-31 23:30:00", "Europe/Moscow"))
+    root = str(tmp_path / "stream")
+
+    def run():
+        stream = (spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(src))
+        return stream_rule(spark, det, "EM1", root, stream=stream, columns=mail.MAIL_ALERT_COLUMNS).collect()
+
+    parts.where("_part = 1").drop("_part").coalesce(1).write.parquet(f"{src}/p1")
+    first = run()
+    assert len(first) <= len(batch)
+    # the rest arrives after a stop, including rows older than those already seen
+    for i in (2, 3):
+        parts.where(f"_part = {i}").drop("_part").coalesce(1).write.parquet(f"{src}/p{i}")
+    again = run()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, batch), key=repr)
+
+
+def test_replayed_batch_replaces_its_partition(spark, tmp_path):
+    path = str(tmp_path / "changes")
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_changes(rows, path, 0)
+    write_changes(rows.where("k = 'a'"), path, 1)
+    write_changes(rows.where("k = 'a'"), path, 1)  # a replay of batch 1
+    out = spark.read.parquet(path)
+    assert out.count() == 3
+    assert out.where(f"{BATCH} = 1").count() == 1
