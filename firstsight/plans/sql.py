@@ -288,3 +288,11 @@ ORACLE_SQL.update({
     "mail_daily_firsts_backfill": MAIL_DAILY_FIRSTS_SQL,
     "rule_alert_volume_daily": RULE_ALERT_VOLUME_SQL,
 })
+
+# The daily snapshot without its id column (ids are hashes; the tests check they are unique).
+MAIL_SNAPSHOT_SQL = f"""
+SELECT sender_address, recipient_address, server_hostname, message_id, client_hostname, event_id, device_product,
+       min("timestamp") AS first_occurrence, max("timestamp") AS last_occurrence, 'Email Traffic' AS anomaly_class,
+       'MailRelay' AS product, DATE '2026-03-31' AS snapshot_date
+FROM mail_events WHERE {_MAIL} AND {_BASE} GROUP BY ALL
+"""

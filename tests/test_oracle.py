@@ -8,7 +8,7 @@ import pytest
 from conftest import DATA_ROOT, sf
 
 from firstsight.plans import backfill, baseline, chain, mail, rules_jobs
-from firstsight.plans.sql import ORACLE_SQL
+from firstsight.plans.sql import MAIL_SNAPSHOT_SQL, ORACLE_SQL
 from firstsight.streaming import jobs as streaming
 
 JOBS = {
@@ -114,3 +114,9 @@ def test_chain_has_one_alert_per_poll_and_pair(spark, tmp_path):
     rows = chain.poll_chain_restart(spark, sf("0.01"), state_dir=str(tmp_path / "chain")).collect()
     assert rows and all(r.anomaly == "Unusual recipient" for r in rows)
     assert len({(r.poll_as_of, r.sender_address, r.recipient_address) for r in rows}) == len(rows)
+
+
+def test_snapshot_matches_sql(spark, duck01, tmp_path):
+    snap = baseline.mail_baseline_snapshot(spark, sf("0.01"), state_dir=str(tmp_path / "s"))
+    assert snap.select("uuid").distinct().count() == snap.count()
+    assert _rows(snap.drop("uuid").collect()) == _rows(duck01.sql(MAIL_SNAPSHOT_SQL).fetchall())
