@@ -49,7 +49,7 @@ def read_cursors(cursor_table: DataFrame | None) -> dict[tuple[str, str, str], d
     if cursor_table is None:
         return {}
     rows = (
-        cursor_table.where(F.col("last_occurrence").isNotNull())
+        cursor_table.coalesce(1).where(F.col("last_occurrence").isNotNull())
         .groupBy(*CURSOR_KEY).agg(F.unix_micros(F.max("last_occurrence")).alias("us")).collect()
     )
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -293,8 +293,9 @@ class Detection:
         if old is not None:
             fresh = fresh.unionByName(old.select(*CURSOR_KEY, "last_occurrence"))
         # New positions are never older than the cursor they start from, so the
-        # greatest non-null value per source is the advanced cursor.
-        return fresh.groupBy(*CURSOR_KEY).agg(F.max("last_occurrence").alias("last_occurrence"))
+        # greatest non-null value per source is the advanced cursor. One row per
+        # source: a single partition, no shuffle.
+        return fresh.coalesce(1).groupBy(*CURSOR_KEY).agg(F.max("last_occurrence").alias("last_occurrence"))
 
 
 def key_map_expr():

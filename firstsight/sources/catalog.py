@@ -28,7 +28,9 @@ def resolve_sources(sources: DataFrame, rule_table: DataFrame | None = None,
     ``has_rules`` comes from the valid rules of ``rule_table``, or from the
     already known ``rule_classes``."""
     empty = F.array().cast("array<string>")
-    per_col = sources.groupBy(*SOURCE_KEY, "filter_column").agg(
+    # The source map is configuration of fixed size: in one partition the two
+    # groupings below need no shuffle.
+    per_col = sources.coalesce(1).groupBy(*SOURCE_KEY, "filter_column").agg(
         F.min("database_name").alias("database_name"),
         F.collect_list(F.coalesce("filter_values", empty)).alias("lists"))
     per_col = per_col.withColumn("vals", F.array_sort(F.array_distinct(

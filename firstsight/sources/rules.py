@@ -43,7 +43,9 @@ def normalize_rules(raw: DataFrame) -> DataFrame:
     """One row per sheet row, cells cleaned, lists split and aliased, detector
     names resolved, and each rule validated against its class."""
     threshold = clean_cell(F.col("threshold"))
-    rules = raw.select(
+    # The rule sheet is configuration of fixed size: one partition satisfies the
+    # per-class window below without a shuffle.
+    rules = raw.coalesce(1).select(
         clean_cell(F.col("rule_code")).alias("rule_code"),
         clean_cell(F.col("anomaly_class")).alias("anomaly_class"),
         clean_cell(F.col("name")).alias("name"),
@@ -53,7 +55,6 @@ def normalize_rules(raw: DataFrame) -> DataFrame:
         field_list(F.col("req_fields")).alias("req_fields"),
         F.when(threshold.rlike(r"^[+-]?[0-9]+$"), threshold.try_cast("bigint")).alias("threshold"),
     )
-    # The rule sheet is configuration of fixed size: a window per class is cheap.
     class_req = F.array_distinct(F.flatten(F.collect_list("req_fields").over(Window.partitionBy("anomaly_class"))))
     reason = (
         F.when(F.coalesce(F.col("anomaly_class"), F.lit("")) == "", F.lit("blank_class"))

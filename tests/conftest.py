@@ -1,15 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def sf(scale: str) -> str:
-    return os.path.join(DATA_ROOT, f"sf{scale}")
-
 
 @pytest.fixture(scope="session")
 def spark():

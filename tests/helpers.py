@@ -9,6 +9,13 @@ import datetime as dt
 import os
 
 UTC = dt.timezone.utc
+DATA_ROOT = os.environ["TEST_DATA_DIR"]
+
+
+def sf(scale: str) -> str:
+    """The folder of one scale of the test tables."""
+    return os.path.join(DATA_ROOT, f"sf{scale}")
+
 
 MAIL_SCHEMA = (
     "record_id bigint, timestamp timestamp, end_time timestamp, ingested_at timestamp, event_id string, "

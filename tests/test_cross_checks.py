@@ -4,7 +4,7 @@ import datetime as dt
 import os
 
 import duckdb
-from conftest import sf
+from helpers import sf
 from pyspark.sql import functions as F
 
 from firstsight.plans import chain, rules_jobs

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import DATA_ROOT, sf
+from helpers import DATA_ROOT, sf
 
 from firstsight.plans import backfill, baseline, chain, mail, rules_jobs
 from firstsight.plans.sql import MAIL_SNAPSHOT_SQL, ORACLE_SQL

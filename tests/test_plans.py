@@ -1,6 +1,6 @@
 """Physical-plan checks: pushdown, pruning, no Python in the hot path, no cross joins."""
 
-from conftest import sf
+from helpers import sf
 
 from firstsight.plans import backfill, baseline, mail, rules_jobs
 

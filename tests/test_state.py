@@ -3,8 +3,7 @@
 import datetime as dt
 import os
 
-from conftest import sf
-from helpers import EDGE_ROWS, MAIL_SCHEMA, build_mail_lake, mail_row, t
+from helpers import EDGE_ROWS, MAIL_SCHEMA, build_mail_lake, mail_row, sf, t
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
