@@ -1,7 +1,7 @@
 """Run clock and time expressions.
 
 Every job runs for one explicit instant, ``as_of``, in one explicit zone. All
-window bounds are derived from it once, on the driver, and enter the plan as
+window bounds are derived from it once, on the Spark driver, and enter the plan as
 literals, so Catalyst folds them and pushes the comparisons into the Parquet
 scan. Nothing depends on the session time zone.
 """

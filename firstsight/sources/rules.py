@@ -85,7 +85,7 @@ def class_read_columns(spark: SparkSession, data: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rule:
-    """A valid rule, as the driver plans with it."""
+    """A valid rule, as the Spark driver plans with it."""
 
     rule_code: str
     anomaly_class: str

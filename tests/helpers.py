@@ -90,12 +90,14 @@ def sources_rows(with_store: bool = False):
     return rows
 
 
-def build_mail_lake(spark, root: str, mail_rows, cursors=(), with_store: bool = False, store_rows=()):
+def build_mail_lake(spark, root: str, mail_rows, cursors=(), with_store: bool = False, store_rows=None):
+    """A small lake for the mail rule; with ``with_store`` the source map names a
+    stored baseline, written only when ``store_rows`` is given."""
     write_table(spark, root, "mail_events", mail_rows, MAIL_SCHEMA)
     write_table(spark, root, "anomaly_rules", rules_rows(), RULES_SCHEMA)
     write_table(spark, root, "event_sources", sources_rows(with_store), SOURCES_SCHEMA)
     write_table(spark, root, "poll_cursors", list(cursors), CURSORS_SCHEMA)
-    if with_store:
+    if with_store and store_rows is not None:
         write_table(spark, root, "mail_baseline", list(store_rows),
                     "sender_address string, server_hostname string, recipient_address string, message_id string, "
                     "client_hostname string, event_id string, device_product string, timestamp timestamp, uuid string")

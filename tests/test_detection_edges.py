@@ -6,6 +6,7 @@ from helpers import EDGE_ALERT_MESSAGES, EDGE_ROWS, build_mail_lake, mail_row, t
 
 from firstsight.functions.time import RunClock
 from firstsight.plans.detection import Detection
+from firstsight.sources.catalog import baseline_source_failover
 
 AS_OF = RunClock.at("2024-03-31 10:00:00", "UTC")
 
@@ -80,3 +81,22 @@ def test_count_detector_counts_every_row(spark, tmp_path):
     assert out["alice"].baseline_count == 4
     assert out["bob"].recent_count == 2
     assert None not in out
+
+
+def test_store_down_falls_back_to_raw_events(spark, tmp_path):
+    # the class names a stored baseline whose table cannot be read
+    lake = build_mail_lake(spark, str(tmp_path / "lake"), EDGE_ROWS, with_store=True)
+    rows = _first_run(spark, lake).collect()
+    assert {r.message_id for r in rows} == EDGE_ALERT_MESSAGES
+    (choice,) = baseline_source_failover(spark, lake).collect()
+    assert (choice.baseline_table, choice.from_store, choice.store_available) == ("mail_events", False, False)
+
+
+def test_stored_baseline_is_used_when_configured(spark, tmp_path):
+    # the store knows (alice, carol); the raw events alone would flag it
+    store = [("alice", "relay-1", "carol", "m0", "client-1", "SEND", "MailRelay 7", t("2024-03-20 08:00:00"), "u1")]
+    lake = build_mail_lake(spark, str(tmp_path / "lake"), EDGE_ROWS, with_store=True, store_rows=store)
+    rows = {(r.sender_address, r.recipient_address) for r in _first_run(spark, lake).collect()}
+    assert ("alice", "carol") not in rows
+    # the store replaces the raw baseline: pairs known only to raw events are new again
+    assert ("alice", "dave") in rows
