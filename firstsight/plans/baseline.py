@@ -9,6 +9,7 @@ keeps only the newest day. Replacements commit as new store versions.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from firstsight.plans.mail import MAIL_CLASS, PAIR, mail_rows
 from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import load_plan
 from firstsight.sources.rules import class_columns
-from firstsight.sources.store import VersionedTable, state_root
+from firstsight.sources.store import PartitionedTable, VersionedTable, state_root
 from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 SNAPSHOT_PARTITIONS = ("anomaly_class", "product", "snapshot_date")
@@ -30,55 +31,64 @@ MAIL_COMBINATION = ["sender_address", "recipient_address", "server_hostname", "m
                     "client_hostname", "event_id", "device_product"]
 
 
-def class_snapshot(lake: Lake, clock: RunClock, anomaly_class: str) -> DataFrame:
-    """A class's baseline snapshot: per product, the month's rollup over the
-    union of its valid rules' ``req_fields``; products' tables are pooled."""
+def class_snapshots(lake: Lake, clock: RunClock, anomaly_class: str) -> dict[str, DataFrame]:
+    """A class's baseline snapshot per product: the month's rollup over the
+    union of its valid rules' ``req_fields``; a product's tables are pooled."""
     rules, classes = load_plan(lake)
     columns, _ = class_columns(rules, anomaly_class)
     if not columns:
         raise ValueError(f"class {anomaly_class!r} has no valid rules")
     day = clock.local_date()
-    parts = []
+    out = {}
     for product, tables in sorted(classes[anomaly_class].products.items()):
         rows = reduce(DataFrame.unionByName, [
             baseline_window(lake.table(t.table, t.database).where(t.condition()), clock).select(*columns, EVENT_TIME)
             for t in tables])
-        parts.append(occurrence_rollup(rows, columns).select(
+        snap = occurrence_rollup(rows, columns).select(
             *columns, "first_occurrence", "last_occurrence",
             F.lit(anomaly_class).alias("anomaly_class"), F.lit(product).alias("product"),
-            F.lit(day).alias("snapshot_date")))
-    snap = reduce(DataFrame.unionByName, parts)
-    return snap.withColumn("uuid", stable_id(*[F.col(c) for c in (*SNAPSHOT_PARTITIONS, *columns)]))
+            F.lit(day).alias("snapshot_date"))
+        out[product] = snap.withColumn("uuid", stable_id(*[F.col(c) for c in (*SNAPSHOT_PARTITIONS, *columns)]))
+    return out
+
+
+def class_snapshot(lake: Lake, clock: RunClock, anomaly_class: str) -> DataFrame:
+    """All products' snapshots of a class as one DataFrame."""
+    return reduce(DataFrame.unionByName, class_snapshots(lake, clock, anomaly_class).values())
 
 
 class BaselineStore:
-    """A class's stored baselines, one snapshot per (class, product, day)."""
+    """A class's stored baselines, one immutable partition per (class, product,
+    day). Rerunning a day replaces that day's partitions; retention drops old
+    days from the manifest. Neither rewrites the other days' data."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = VersionedTable(spark, root)
+        self.table = PartitionedTable(spark, root)
 
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+    def read(self, anomaly_class: str | None = None, day=None) -> DataFrame | None:
+        def keep(part):
+            return ((anomaly_class is None or part[0] == anomaly_class)
+                    and (day is None or part[2] == day.isoformat()))
+        return self.table.read(keep)
 
-    def write_snapshot(self, snapshot: DataFrame, anomaly_class: str, day) -> None:
-        """Replace the class's snapshot of ``day`` (all products) with ``snapshot``."""
-        current = self.read()
-        content = snapshot
-        if current is not None:
-            same_day = (F.col("anomaly_class") == F.lit(anomaly_class)) & (F.col("snapshot_date") == F.lit(day))
-            content = current.where(~same_day).unionByName(snapshot)
-        self.table.commit(content, SNAPSHOT_PARTITIONS)
+    def write_snapshot(self, snapshots: dict[str, DataFrame], anomaly_class: str, day) -> None:
+        """Store a class's snapshot of ``day`` (one DataFrame per product),
+        replacing any earlier snapshot of that class and day."""
+        add = {(anomaly_class, product, day.isoformat()): df for product, df in snapshots.items()}
+        stale = {k for k in self.table.live() if k[0] == anomaly_class and k[2] == day.isoformat()}
+        self.table.commit(add, stale)
 
     def expire(self, keep_days: int = 1) -> None:
-        """Keep, per class and product, only snapshots of the newest ``keep_days`` days."""
-        current = self.read()
-        if current is None:
-            return
-        newest = current.groupBy("anomaly_class", "product").agg(F.max("snapshot_date").alias("_newest"))
-        # One row per (class, product): bounded by the source map, so broadcast.
-        kept = (current.join(F.broadcast(newest), ["anomaly_class", "product"])
-                .where(F.col("snapshot_date") > F.date_sub("_newest", keep_days)).drop("_newest"))
-        self.table.commit(kept, SNAPSHOT_PARTITIONS)
+        """Keep, per class and product, only the newest ``keep_days`` days; decided
+        from the manifest alone, without reading any data."""
+        live = list(self.table.live())
+        newest: dict[tuple[str, str], dt.date] = {}
+        for cls, product, day in live:
+            d = dt.date.fromisoformat(day)
+            newest[(cls, product)] = max(newest.get((cls, product), d), d)
+        old = {k for k in live
+               if dt.date.fromisoformat(k[2]) <= newest[(k[0], k[1])] - dt.timedelta(days=keep_days)}
+        self.table.commit(remove=old)
 
 
 def _mail_snapshot_columns(df: DataFrame) -> DataFrame:
@@ -91,9 +101,8 @@ def mail_baseline_snapshot(spark: SparkSession, data: str, as_of: str = RUN_AS_O
     class's store (a rerun the same day replaces it)."""
     clock = scheduled_clock(as_of, zone)
     store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
-    store.write_snapshot(class_snapshot(as_lake(spark, data), clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
-    day = clock.local_date()
-    return _mail_snapshot_columns(store.read().where(F.col("snapshot_date") == F.lit(day)))
+    store.write_snapshot(class_snapshots(as_lake(spark, data), clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
+    return _mail_snapshot_columns(store.read(MAIL_CLASS, clock.local_date()))
 
 
 def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
@@ -104,7 +113,7 @@ def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
     store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
     for as_of in days:
         clock = scheduled_clock(as_of, zone)
-        store.write_snapshot(class_snapshot(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
+        store.write_snapshot(class_snapshots(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
     store.expire(keep_days=1)
     return _mail_snapshot_columns(store.read())
 
@@ -160,8 +169,8 @@ def all_classes_baseline_snapshot(spark: SparkSession, data: str, as_of: str = R
             continue
         columns, _ = class_columns(rules, cls)
         store = BaselineStore(spark, f"{root}/stores/{cs.store.table}")
-        store.write_snapshot(class_snapshot(lake, clock, cls), cls, clock.local_date())
-        snap = store.read().where((F.col("anomaly_class") == cls) & (F.col("snapshot_date") == F.lit(clock.local_date())))
+        store.write_snapshot(class_snapshots(lake, clock, cls), cls, clock.local_date())
+        snap = store.read(cls, clock.local_date())
         outs.append(snap.select(
             "anomaly_class", "product",
             F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),

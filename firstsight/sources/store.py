@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from firstsight.functions.time import local_date
+
 
 def state_root(spark: SparkSession, state_dir: str | None = None) -> str:
     """The folder for a job's state: ``state_dir`` if given, else a fresh run
@@ -82,23 +84,79 @@ class VersionedTable:
         return version
 
 
+class PartitionedTable:
+    """A table of immutable partition folders listed by a committed manifest.
+
+    Each partition (a tuple of values, for example class, product and day) is
+    written once to a folder of its own. A commit appends the full list of live
+    partitions as a new manifest version; replacing a partition writes a new
+    folder and lists it instead of the old one, and expiring partitions lists
+    fewer. Old partitions are never rewritten, so a daily write costs one day's
+    data however long the table is; readers prune partitions from the manifest
+    before touching any file.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_manifest"
+
+    def live(self) -> dict[tuple[str, ...], str]:
+        """Partition values -> folder, as of the newest manifest."""
+        log = _read_or_none(self.spark, self.log_path)
+        if log is None:
+            return {}
+        newest = log.agg({"version": "max"}).first()[0]
+        rows = log.where(log.version == newest).where("path IS NOT NULL").collect()
+        return {tuple(r.part): r.path for r in rows}
+
+    def commit(self, add: dict[tuple[str, ...], DataFrame] | None = None,
+               remove: set[tuple[str, ...]] | frozenset = frozenset()) -> None:
+        """Write the ``add`` partitions to new folders, then commit a manifest
+        without the ``remove`` partitions (and without the replaced ones)."""
+        log = _read_or_none(self.spark, self.log_path)
+        version = 1 if log is None else log.agg({"version": "max"}).first()[0] + 1
+        entries = {k: v for k, v in self.live().items() if k not in remove}
+        for part, df in (add or {}).items():
+            path = f"{self.root}/part-{version:08d}-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(path)
+            entries[part] = path
+        rows = [(version, list(k), p) for k, p in sorted(entries.items())] or [(version, [], None)]
+        manifest = self.spark.createDataFrame(rows, "version bigint, part array<string>, path string")
+        manifest.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def read(self, keep=None, schema: StructType | str | None = None) -> DataFrame | None:
+        """The live partitions (those for which ``keep(part)`` holds), unioned."""
+        paths = [p for k, p in sorted(self.live().items()) if keep is None or keep(k)]
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+
 class AlertTable:
     """Append-only alert table with idempotent appends: an alert whose ``uuid``
-    is already stored is skipped, so replaying a poll adds nothing."""
+    is already stored is skipped, so replaying a poll adds nothing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Alerts are stored by UTC day of their time. The duplicate check joins on
+    (day, uuid), so dynamic partition pruning reads only the stored days that
+    the new alerts fall on, not the whole history."""
+
+    DAY = "alert_day"
+
+    def __init__(self, spark: SparkSession, root: str, time_col: str = "timestamp"):
         self.spark = spark
         self.path = root.rstrip("/")
+        self.time_col = time_col
 
     def read(self, schema: StructType | str | None = None) -> DataFrame | None:
         df = _read_or_none(self.spark, self.path)
-        if df is None and schema is not None:
-            return self.spark.createDataFrame([], schema)
-        return df
+        if df is None:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        return df.drop(self.DAY)
 
     def append(self, alerts: DataFrame, id_col: str = "uuid") -> None:
-        stored = self.read()
-        new = alerts.dropDuplicates([id_col])
+        new = alerts.withColumn(self.DAY, local_date(alerts[self.time_col], "UTC")).dropDuplicates([self.DAY, id_col])
+        stored = _read_or_none(self.spark, self.path)
         if stored is not None:
-            new = new.join(stored.select(id_col), id_col, "left_anti")
-        new.write.mode("append").parquet(self.path)
+            new = new.join(stored.select(self.DAY, id_col), [self.DAY, id_col], "left_anti")
+        new.write.mode("append").partitionBy(self.DAY).parquet(self.path)
