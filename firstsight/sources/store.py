@@ -12,9 +12,11 @@ State lives under the folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -137,9 +139,9 @@ class AlertTable:
     """Append-only alert table with idempotent appends: an alert whose ``uuid``
     is already stored is skipped, so replaying a poll adds nothing.
 
-    Alerts are stored by UTC day of their time. The duplicate check joins on
-    (day, uuid), so dynamic partition pruning reads only the stored days that
-    the new alerts fall on, not the whole history."""
+    Alerts are stored by UTC day of their time. Given the time range the new
+    alerts fall in (a poll's window), the duplicate check reads only those
+    days' partitions, not the whole history."""
 
     DAY = "alert_day"
 
@@ -150,13 +152,23 @@ class AlertTable:
 
     def read(self, schema: StructType | str | None = None) -> DataFrame | None:
         df = _read_or_none(self.spark, self.path)
+        if df is None:
+            # No alert stored yet: the (hidden) schema folder gives the columns.
+            df = _read_or_none(self.spark, f"{self.path}/_schema")
         if df is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return df.drop(self.DAY)
 
-    def append(self, alerts: DataFrame, id_col: str = "uuid") -> None:
+    def append(self, alerts: DataFrame, id_col: str = "uuid", since=None, until=None) -> None:
+        """Store the alerts not stored yet. ``since``/``until`` (instants) bound
+        the alerts' times and limit the duplicate check to those days."""
         new = alerts.withColumn(self.DAY, local_date(alerts[self.time_col], "UTC")).dropDuplicates([self.DAY, id_col])
         stored = _read_or_none(self.spark, self.path)
         if stored is not None:
+            if since is not None and until is not None:
+                first, last = (t.astimezone(dt.timezone.utc).date() for t in (since, until))
+                stored = stored.where(stored[self.DAY].between(F.lit(first), F.lit(last)))
             new = new.join(stored.select(self.DAY, id_col), [self.DAY, id_col], "left_anti")
+        if _read_or_none(self.spark, f"{self.path}/_schema") is None:
+            new.limit(0).write.mode("errorifexists").parquet(f"{self.path}/_schema")
         new.write.mode("append").partitionBy(self.DAY).parquet(self.path)
