@@ -2,14 +2,16 @@
 
 Jobs never name a path themselves; they ask a ``Lake`` for a table by name.
 A Parquet lake maps ``name`` to ``<root>/<name>.parquet`` (a file or a folder of
-files); a catalog lake maps ``(database, name)`` to ``spark.table``.
+files); a catalog lake maps ``(database, name)`` to ``spark.table``; any other
+source (for example ``spark.read.jdbc``) plugs in as a ``reader`` function.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 # Columns every event table carries.
 EVENT_TIME = "timestamp"
@@ -21,10 +23,12 @@ RECORD_ID = "record_id"
 class Lake:
     """Reads tables by name; each table is read through one DataFrame per lake."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, *, catalog: bool = False):
+    def __init__(self, spark: SparkSession, root: str | None = None, *, catalog: bool = False,
+                 reader: Callable[[SparkSession, str | None, str], DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.catalog = catalog
+        self.reader = reader
         self._cache: dict[str, DataFrame] = {}
         self.memo: dict[str, object] = {}
 
@@ -32,9 +36,11 @@ class Lake:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str, database: str | None = None) -> DataFrame:
-        key = f"{database}.{name}" if self.catalog and database else name
+        key = f"{database}.{name}" if (self.catalog or self.reader) and database else name
         if key not in self._cache:
-            if self.catalog:
+            if self.reader is not None:
+                self._cache[key] = self.reader(self.spark, database, name)
+            elif self.catalog:
                 self._cache[key] = self.spark.table(key)
             else:
                 self._cache[key] = self.spark.read.parquet(self.path(name))
@@ -45,10 +51,12 @@ class Lake:
         return self.table(name, database).schema
 
     def exists(self, name: str, database: str | None = None) -> bool:
+        """Whether the table can be read now (a missing table, or a source that
+        is down, reads as absent)."""
         try:
             self.schema(name, database)
             return True
-        except AnalysisException:
+        except Exception:
             return False
 
 

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
-from helpers import RULES_SCHEMA, SOURCES_SCHEMA
+from helpers import RULES_SCHEMA, SOURCES_SCHEMA, sf
 
 from firstsight.functions.time import RunClock, local_date, minus_months
 from firstsight.operators.conditions import filter_equals, filter_in
+from firstsight.plans import mail
 from firstsight.sources.catalog import resolve_sources
 from firstsight.sources.rules import normalize_rules, read_rule_sheet
+from firstsight.sources.tables import Lake
 
 # Made-up rules covering each validation outcome.
 SHEET = [
@@ -89,3 +91,18 @@ def test_local_date_ignores_session_zone(spark):
             assert df.select(local_date(df.ts, "Europe/Moscow").alias("d")).first().d == dt.date(2026, 3, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_lake_with_a_custom_reader(spark):
+    # tables addressed by (database, name) through a reader function, as a JDBC source would be
+    seen = []
+
+    def reader(session, database, name):
+        seen.append((database, name))
+        return session.read.parquet(f"{sf('0.01')}/{name}.parquet")
+
+    lake = Lake(spark, sf("0.01"), reader=reader)
+    via_reader = sorted(map(tuple, mail.resume_alerts(spark, lake).collect()), key=repr)
+    plain = sorted(map(tuple, mail.resume_alerts(spark, sf("0.01")).collect()), key=repr)
+    assert via_reader == plain
+    assert ("events_db", "mail_events") in seen and ("baseline_db", "mail_baseline") in seen
