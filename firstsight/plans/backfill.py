@@ -12,14 +12,17 @@ days, so even a pair holding a third of all rows is a few dozen rows there.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstsight.functions.time import RunClock, local_date
 from firstsight.operators.windows import time_window
+from firstsight.plans.detection import Detection
 from firstsight.plans.mail import MAIL_ALERT_COLUMNS, MAIL_CONTEXT, PAIR, mail_rows
 from firstsight.plans.schedule import RUN_ZONE
+from firstsight.sources.rules import class_columns
 from firstsight.sources.store import state_root
 from firstsight.sources.tables import EVENT_TIME, as_lake
 
@@ -90,3 +93,40 @@ def rule_alert_volume_daily(spark: SparkSession, data: str, first: str = "2026-0
     return days.join(counts, "day", "left").select(
         "day", F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
         F.coalesce("senders", F.lit(0)).cast("bigint").alias("senders"))
+
+
+def rule_alert_volume_by_rule(spark: SparkSession, data: str, first: str = "2026-03-01", last: str = "2026-03-31",
+                              zone: str = RUN_ZONE) -> DataFrame:
+    """Rule tuning for every list rule: per day of the range, rule and product,
+    how many keys were new that day (against the preceding calendar month of the
+    product's own events) and for how many distinct subjects; zeros included.
+    Each product's tables are read once for all its rules."""
+    lake = as_lake(spark, data)
+    det = Detection.load(spark, lake, RunClock.at(last, zone), cursors=None)
+    d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    calendar = day_calendar(spark, d0, d1, zone)
+    lo = RunClock.at(dt.datetime.combine(d0, dt.time()), zone).months_back(1)
+    hi = RunClock.at(dt.datetime.combine(d1 + dt.timedelta(days=1), dt.time()), zone).as_of
+    outs, grid = [], []
+    for cls in sorted({r.anomaly_class for r in det.rules}):
+        for product, tables in sorted(det.classes.get(cls).products.items() if cls in det.classes else []):
+            rules = [r for r in det.class_rules(cls) if r.type == "listlike" and det.runnable(r, product)]
+            if not rules:
+                continue
+            grid += [(r.rule_code, product) for r in rules]
+            cols, _ = class_columns(rules, cls)
+            rows = reduce(DataFrame.unionByName, [
+                time_window(lake.table(t.table, t.database).where(t.condition()), lo, hi)
+                .where(F.col(EVENT_TIME) < F.lit(hi)).select(*cols, EVENT_TIME) for t in tables])
+            fresh = daily_firsts(det._expand(rows, rules), calendar, d0, d1, zone,
+                                 ["rule_code", "key"], "target", ["target"], "new")
+            outs.append(fresh.withColumn("product", F.lit(product)))
+    per_day = reduce(DataFrame.unionByName, outs).groupBy("day", "rule_code", "product").agg(
+        F.count(F.lit(1)).alias("alerts"), F.countDistinct("target").alias("subjects"))
+    # Every (day, rule, product) cell, zeros included: bounded by the range and the rule sheet.
+    days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)]
+    cells = spark.createDataFrame([(d, code, product) for d in days for code, product in grid],
+                                  "day date, rule_code string, product string")
+    return cells.join(per_day, ["day", "rule_code", "product"], "left").select(
+        "day", "rule_code", "product", F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts"),
+        F.coalesce("subjects", F.lit(0)).cast("bigint").alias("subjects"))

@@ -353,3 +353,17 @@ def mail_novelty_approx(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
         out = out.where(F.lit(False))
     return out.select(*MAIL_ALERT_COLUMNS)
 
+
+
+def alert_evidence(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
+    """The raw records behind each EM1 alert of the resumed poll: every recent
+    record with the alert's sender-recipient pair (null matching null), for an
+    analyst confirming or dismissing it. Salted on the pair against hot pairs."""
+    lake = as_lake(spark, data)
+    alerts = resume_alerts(spark, lake, as_of, zone).select(*PAIR, F.col(EVENT_TIME).alias("alert_time"))
+    recent = mail_recent(lake, scheduled_clock(as_of, zone)).select(
+        "record_id", "ingested_at", *PAIR, *MAIL_CONTEXT, EVENT_TIME)
+    # Null-safe pair match as an equi-join: encode the pair once on both sides.
+    pair = F.to_json(F.array(*[F.col(c) for c in PAIR]))
+    joined = salted_join(recent.withColumn("_pair", pair), alerts.withColumn("_pair", pair).drop(*PAIR), ["_pair"])
+    return joined.select(*PAIR, "alert_time", "record_id", "ingested_at", *MAIL_CONTEXT, EVENT_TIME)

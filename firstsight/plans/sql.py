@@ -296,3 +296,13 @@ SELECT sender_address, recipient_address, server_hostname, message_id, client_ho
        'MailRelay' AS product, DATE '2026-03-31' AS snapshot_date
 FROM mail_events WHERE {_MAIL} AND {_BASE} GROUP BY ALL
 """
+
+ALERT_EVIDENCE_SQL = f"""
+WITH a AS ({MAIL_RESUME_ALERTS_SQL}),
+r AS (SELECT * FROM mail_events WHERE {_RECENT})
+SELECT r.sender_address, r.recipient_address, a."timestamp" AS alert_time, r.record_id, r.ingested_at,
+       r.server_hostname, r.message_id, r.client_hostname, r.event_id, r.device_product, r."timestamp"
+FROM a JOIN r ON r.sender_address IS NOT DISTINCT FROM a.sender_address
+             AND r.recipient_address IS NOT DISTINCT FROM a.recipient_address
+"""
+ORACLE_SQL["alert_evidence"] = ALERT_EVIDENCE_SQL

@@ -7,7 +7,7 @@ import duckdb
 from helpers import sf
 from pyspark.sql import functions as F
 
-from firstsight.plans import chain, rules_jobs
+from firstsight.plans import backfill, chain, rules_jobs
 from firstsight.plans.detection import Detection
 from firstsight.plans.schedule import POLL_TIMES_UTC, scheduled_clock
 from firstsight.streaming import jobs as streaming
@@ -108,3 +108,11 @@ def test_poll_chain_and_late_rows_match_a_replay(spark, state_dir):
                        & (F.col("end_time") > dt.datetime(2026, 3, 30, 20, 30, tzinfo=UTC)))
     rows = {(r.record_id, _norm(r.ingested_at)) for r in day.select("record_id", "ingested_at").collect()}
     assert late == rows - tested
+
+
+def test_volume_by_rule_agrees_with_the_mail_rule(spark):
+    data = sf("0.01")
+    mail_only = {r.day: (r.alerts, r.senders) for r in backfill.rule_alert_volume_daily(spark, data).collect()}
+    by_rule = {r.day: (r.alerts, r.subjects) for r in backfill.rule_alert_volume_by_rule(spark, data).collect()
+               if r.rule_code == "EM1"}
+    assert by_rule == mail_only

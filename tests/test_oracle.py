@@ -48,6 +48,7 @@ JOBS = {
     "dormant_pair_return": mail.dormant_pair_return,
     "mail_daily_firsts_backfill": backfill.mail_daily_firsts_backfill,
     "rule_alert_volume_daily": backfill.rule_alert_volume_daily,
+    "alert_evidence": mail.alert_evidence,
 }
 STATEFUL = {"mail_detect_resume", "mail_detect_raw_baseline", "mail_detect_first_run", "mail_detect_stream",
             "baseline_store_compact", "vpn_detect_stream", "mail_event_quarantine", "mail_daily_firsts_backfill"}
