@@ -2,6 +2,8 @@
 
 Each window compares the bare event-time column with folded literals, so the
 predicate reaches the Parquet scan (row-group pruning by min/max statistics).
+A table laid out by day, with a ``event_date`` partition column holding the
+UTC date of the event time, is also pruned to the window's days.
 """
 
 from __future__ import annotations
@@ -15,9 +17,22 @@ from firstsight.functions.time import RunClock, between, ts_lit
 from firstsight.sources.tables import END_TIME, EVENT_TIME
 
 
+DAY_PARTITION = "event_date"
+
+
+def _utc_day(t: dt.datetime) -> dt.date:
+    return t.astimezone(dt.timezone.utc).date() if t.tzinfo else t.date()
+
+
 def time_window(df: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None, ts: str = EVENT_TIME) -> DataFrame:
     """Rows with ``ts`` in [lo, hi], both inclusive; null times never qualify."""
-    return df.where(between(F.col(ts), lo, hi))
+    out = df.where(between(F.col(ts), lo, hi))
+    if ts == EVENT_TIME and DAY_PARTITION in df.columns:
+        if lo is not None:
+            out = out.where(F.col(DAY_PARTITION) >= F.lit(_utc_day(lo)))
+        if hi is not None:
+            out = out.where(F.col(DAY_PARTITION) <= F.lit(_utc_day(hi)))
+    return out
 
 
 def baseline_window(df: DataFrame, clock: RunClock, ts: str = EVENT_TIME) -> DataFrame:

@@ -1,7 +1,11 @@
 """Physical-plan checks: pushdown, pruning, no Python in the hot path, no cross joins."""
 
+import os
+
 from helpers import sf
+from pyspark.sql import functions as F
 
+from firstsight.functions.time import local_date
 from firstsight.plans import backfill, baseline, mail, rules_jobs
 
 
@@ -34,3 +38,17 @@ def test_jobs_have_no_python_udf_or_cross_join(spark):
 def test_baseline_is_semi_joined_before_the_difference(spark):
     plan = _plan(mail.resume_alerts(spark, sf("0.01")))
     assert "LeftSemi" in plan and "LeftAnti" in plan
+
+
+def test_day_partitions_are_pruned(spark, tmp_path):
+    data = sf("0.01")
+    lake = str(tmp_path / "lake")
+    for name in ("anomaly_rules", "event_sources", "poll_cursors", "mail_baseline"):
+        spark.read.parquet(os.path.join(data, f"{name}.parquet")).write.parquet(os.path.join(lake, f"{name}.parquet"))
+    events = spark.read.parquet(os.path.join(data, "mail_events.parquet"))
+    events.withColumn("event_date", local_date(F.col("timestamp"), "UTC")).write.partitionBy("event_date") \
+        .parquet(os.path.join(lake, "mail_events.parquet"))
+    by_day = mail.resume_alerts(spark, lake)
+    plain = mail.resume_alerts(spark, data)
+    assert sorted(map(tuple, by_day.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    assert "PartitionFilters: [isnotnull(event_date" in _plan(by_day)
