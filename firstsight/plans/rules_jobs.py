@@ -170,19 +170,20 @@ def baseline_key_count_approx(spark: SparkSession, data: str, as_of: str = RUN_A
 
 
 def source_high_water_marks(spark: SparkSession, data: str) -> DataFrame:
-    """Per polled event table: row count, newest event and ingest times, and
-    rows without an event time, over the whole table."""
+    """Per event table of the source map (stores aside; tables that cannot be
+    read are skipped): row count, newest event and ingest times, and rows
+    without an event time, over the whole table."""
     det = Detection.load(spark, data, scheduled_clock(), cursors=None)
-    seen, outs = set(), []
-    for t in det.polled_tables():
-        if t.table in seen:
-            continue
-        seen.add(t.table)
-        outs.append(det.lake.table(t.table, t.database).agg(
+    tables = sorted({(t.table, t.database) for cs in det.classes.values()
+                     for ts in cs.products.values() for t in ts})
+    outs = [
+        det.lake.table(name, database).agg(
             F.count(F.lit(1)).alias("row_count"), F.max(EVENT_TIME).alias("max_timestamp"),
             F.max("ingested_at").alias("max_ingested_at"),
             F.count_if(F.col(EVENT_TIME).isNull()).alias("null_timestamps"),
-        ).select(F.lit(t.table).alias("table_name"), "*"))
+        ).select(F.lit(name).alias("table_name"), "*")
+        for name, database in tables if det.lake.exists(name, database)
+    ]
     return reduce(DataFrame.unionByName, outs)
 
 

@@ -116,3 +116,23 @@ def test_volume_by_rule_agrees_with_the_mail_rule(spark):
     by_rule = {r.day: (r.alerts, r.subjects) for r in backfill.rule_alert_volume_by_rule(spark, data).collect()
                if r.rule_code == "EM1"}
     assert by_rule == mail_only
+
+
+def test_key_count_sizing_is_exact_at_this_scale(spark):
+    data = sf("0.01")
+    got = {(r.rule_code, r.product): r.approx_keys for r in rules_jobs.baseline_key_count_approx(spark, data).collect()}
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    mail = os.path.join(data, "mail_events.parquet")
+    window = "\"timestamp\" BETWEEN TIMESTAMPTZ '2026-02-28 20:30:00+00' AND TIMESTAMPTZ '2026-03-30 21:00:00+00'"
+    (em1,) = con.sql(f"""SELECT count(*) FROM (SELECT DISTINCT sender_address, recipient_address FROM '{mail}'
+        WHERE event_id IN ('RECEIVED','SEND') AND device_product = 'MailRelay 7' AND {window})""").fetchall()[0]
+    # below 16,384 keys the sketch holds every key, so the estimate is exact
+    assert got[("EM1", "MailRelay")] == em1
+
+
+def test_high_water_marks_cover_every_event_table(spark):
+    names = {r.table_name for r in rules_jobs.source_high_water_marks(spark, os.path.join(
+        os.environ["TEST_DATA_DIR"], "odd")).collect()}
+    assert names == {"mail_events", "win_logons", "unix_logons", "vpn_events", "account_actions",
+                     "ou_changes", "group_actions"}
