@@ -69,33 +69,45 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def stream_rule(spark: SparkSession, det: Detection, rule_code: str, root: str,
-                stream: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-    """Run a list rule continuously over its (single-table) product until the
-    available input is consumed; return the sink, one row per novel key."""
+                stream: DataFrame | None = None, columns: Sequence[str] | None = None,
+                streams: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Run a list rule continuously over every table of every product of its
+    class (one stream and checkpoint per table) until the available input is
+    consumed; return the sink, one row per (product, novel key).
+
+    ``stream`` replaces the source of a single-table rule, ``streams`` maps
+    table names to sources; by default each table is read as a file stream."""
     rule = det.rule(rule_code)
     key = list(rule.fields)
     recent_cols, _ = class_columns(det.rules, rule.anomaly_class)
     context = [c for c in recent_cols if c not in key]
-    (product, tables), = det.classes[rule.anomaly_class].products.items()
-    st = tables[0]
-    known = det.known(rule.anomaly_class, product, key)
-    baseline_empty = known.isEmpty()
     changes_path = f"{root}/changes"
-    src = stream if stream is not None else event_stream(spark, det.lake, st.table)
-    per_key = earliest_rows(_qualify(det, st, src).where(F.col(rule.target_field).isNotNull()), key, context)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        fresh = novel_keys(batch, known, key)
-        if baseline_empty:
-            fresh = fresh.where(F.lit(False))
-        write_changes(fresh, changes_path, epoch)
-
-    _run(per_key.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
+    sources = [(product, st) for product, tables in sorted(det.classes[rule.anomaly_class].products.items())
+               for st in tables if det.runnable(rule, product)]
+    for product, st in sources:
+        known = det.known(rule.anomaly_class, product, key)
+        baseline_empty = known.isEmpty()
+        src = (stream if stream is not None and len(sources) == 1
+               else (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table))
+        rows = _qualify(det, st, src).where(F.col(rule.target_field).isNotNull()).select(*recent_cols, EVENT_TIME)
+        per_key = earliest_rows(rows, key, context)
+
+        def merge(batch: DataFrame, epoch: int, known=known, empty=baseline_empty, product=product, st=st) -> None:
+            fresh = novel_keys(batch, known, key)
+            if empty:
+                fresh = fresh.where(F.lit(False))
+            tagged = fresh.withColumn("product", F.lit(product)).withColumn("table_name", F.lit(st.table))
+            write_changes(tagged, changes_path, epoch, ["product", "table_name"])
+
+        _run(per_key.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
     changes = _read_changes(spark, changes_path)
     if changes is None:
-        changes = spark.createDataFrame([], earliest_rows(
-            _qualify(det, st, det.lake.table(st.table)), key, context).schema)
-    out = earliest_rows(changes, key, context).withColumn("anomaly", F.lit(rule.name))
+        product, st = sources[0]
+        empty = earliest_rows(_qualify(det, st, det.lake.table(st.table, st.database)).select(*recent_cols, EVENT_TIME),
+                              key, context)
+        changes = spark.createDataFrame([], empty.schema).withColumn("product", F.lit(None).cast("string"))
+    out = earliest_rows(changes, ["product", *key], context).withColumn("anomaly", F.lit(rule.name))
+    out = out.select("product", *key, *context, EVENT_TIME, "anomaly")
     return out.select(*columns) if columns else out
 
 

@@ -11,6 +11,7 @@ from firstsight.plans import backfill, chain, rules_jobs
 from firstsight.plans.detection import Detection
 from firstsight.plans.schedule import POLL_TIMES_UTC, scheduled_clock
 from firstsight.streaming import jobs as streaming
+from firstsight.streaming.detect_stream import stream_rule
 
 UTC = dt.timezone.utc
 
@@ -136,3 +137,12 @@ def test_high_water_marks_cover_every_event_table(spark):
         os.environ["TEST_DATA_DIR"], "odd")).collect()}
     assert names == {"mail_events", "win_logons", "unix_logons", "vpn_events", "account_actions",
                      "ou_changes", "group_actions"}
+
+
+def test_any_list_rule_streams_like_its_batch(spark, tmp_path):
+    data = sf("0.01")
+    det = Detection.load(spark, data, scheduled_clock())
+    for code in ("UA1", "LG1"):  # two tables pooled in one product; two products
+        batch = det.rule_alerts(code).collect()
+        stream = stream_rule(spark, det, code, str(tmp_path / code)).collect()
+        assert sorted(map(tuple, stream), key=repr) == sorted(map(tuple, batch), key=repr)
