@@ -306,3 +306,38 @@ FROM a JOIN r ON r.sender_address IS NOT DISTINCT FROM a.sender_address
              AND r.recipient_address IS NOT DISTINCT FROM a.recipient_address
 """
 ORACLE_SQL["alert_evidence"] = ALERT_EVIDENCE_SQL
+
+ANOMALY_REPORT_SQL = f"""
+SELECT * FROM ({MAIL_RESUME_ALERTS_SQL})
+ORDER BY "timestamp" DESC, sender_address, recipient_address NULLS LAST LIMIT 20
+"""
+
+EVENT_SCAN_MAIL_SQL = "SELECT * FROM mail_events"
+
+HIGH_WATER_MARKS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count, max("timestamp") AS max_timestamp,
+        max(ingested_at) AS max_ingested_at, count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamps
+        FROM {t}"""
+    for t in ("mail_events", "win_logons", "unix_logons", "vpn_events", "account_actions", "ou_changes",
+              "group_actions"))
+
+# EM1 at 2026-02-01 15:00 Moscow (12:00 UTC) with the raw baseline: its month holds no events.
+EMPTY_BASELINE_GUARD_SQL = f"""
+WITH r AS (SELECT * FROM mail_events WHERE {_MAIL} AND "timestamp" BETWEEN TIMESTAMPTZ '2026-02-01 00:00:00+00'
+           AND TIMESTAMPTZ '2026-02-01 12:00:00+00' AND end_time > TIMESTAMPTZ '2026-01-31 12:00:00+00'
+           AND sender_address IS NOT NULL),
+k AS (SELECT DISTINCT sender_address, recipient_address FROM mail_events WHERE {_MAIL}
+      AND "timestamp" BETWEEN TIMESTAMPTZ '2026-01-01 12:00:00+00' AND TIMESTAMPTZ '2026-01-31 21:00:00+00'
+      AND "timestamp" < TIMESTAMPTZ '2026-02-01 00:00:00+00')
+SELECT {_COLS}, 'Unusual recipient' AS anomaly FROM r
+WHERE EXISTS (SELECT 1 FROM k) AND NOT EXISTS (SELECT 1 FROM k WHERE k.sender_address IS NOT DISTINCT FROM r.sender_address
+                  AND k.recipient_address IS NOT DISTINCT FROM r.recipient_address)
+QUALIFY row_number() OVER (PARTITION BY sender_address, recipient_address ORDER BY {_CTX_ORDER}) = 1
+"""
+
+ORACLE_SQL.update({
+    "anomaly_report": ANOMALY_REPORT_SQL,
+    "event_scan_mail": EVENT_SCAN_MAIL_SQL,
+    "source_high_water_marks": HIGH_WATER_MARKS_SQL,
+    "empty_baseline_guard": EMPTY_BASELINE_GUARD_SQL,
+})
