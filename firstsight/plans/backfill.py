@@ -118,7 +118,7 @@ def rule_alert_volume_by_rule(spark: SparkSession, data: str, first: str = "2026
             rows = reduce(DataFrame.unionByName, [
                 time_window(lake.table(t.table, t.database).where(t.condition()), lo, hi)
                 .where(F.col(EVENT_TIME) < F.lit(hi)).select(*cols, EVENT_TIME) for t in tables])
-            fresh = daily_firsts(det._expand(rows, rules), calendar, d0, d1, zone,
+            fresh = daily_firsts(det.expand_by_rule(rows, rules), calendar, d0, d1, zone,
                                  ["rule_code", "key"], "target", ["target"], "new")
             outs.append(fresh.withColumn("product", F.lit(product)))
     per_day = reduce(DataFrame.unionByName, outs).groupBy("day", "rule_code", "product").agg(

@@ -116,7 +116,9 @@ class Detection:
     def product_start(self, tables: list[SourceTable]) -> dt.datetime:
         return min(self.window_start(t) for t in tables)
 
-    def _events(self, st: SourceTable) -> DataFrame:
+    def events(self, st: SourceTable) -> DataFrame:
+        """A table's rows that count for its product (its conditions), as seen by
+        the poll (only rows ingested by then, when the poll replays a schedule)."""
         df = self.lake.table(st.table, st.database).where(st.condition())
         if self.ingested_by is not None:
             df = time_window(df, None, self.ingested_by, "ingested_at")
@@ -124,7 +126,7 @@ class Detection:
 
     def table_recent(self, st: SourceTable, columns: list[str]) -> DataFrame:
         """A table's recent rows: its conditions, its window and the freshness guard."""
-        df = time_window(self._events(st), self.window_start(st), self.clock.as_of)
+        df = time_window(self.events(st), self.window_start(st), self.clock.as_of)
         if self.freshness:
             df = freshness_guard(df, self.clock)
         return df.select(*columns, EVENT_TIME)
@@ -152,7 +154,7 @@ class Detection:
             return rows.select(*columns, F.col(ts).alias(EVENT_TIME))
         parts = []
         for t in tables:
-            rows = before(baseline_window(self._events(t), self.clock), self.window_start(t))
+            rows = before(baseline_window(self.events(t), self.clock), self.window_start(t))
             parts.append(rows.select(*columns, EVENT_TIME))
         return reduce(DataFrame.unionByName, parts)
 
@@ -211,7 +213,7 @@ class Detection:
         return reduce(DataFrame.unionByName, outs)
 
     # --------------------------------------------------- long-format plans
-    def _expand(self, rows: DataFrame, rules: list[Rule]) -> DataFrame:
+    def expand_by_rule(self, rows: DataFrame, rules: list[Rule]) -> DataFrame:
         """One row per (input row, rule): rule_code, key array, target value."""
         per_rule = F.array(*[
             F.struct(F.lit(r.rule_code).alias("rule_code"), key_array(r.fields).alias("key"),
@@ -228,7 +230,7 @@ class Detection:
         all rules of the class."""
         rules = [r for r in self.class_rules(anomaly_class) if self.runnable(r, product)]
         recent_cols, _ = class_columns(rules, anomaly_class)
-        recent = self._expand(self.recent(anomaly_class, product, recent_cols), rules)
+        recent = self.expand_by_rule(self.recent(anomaly_class, product, recent_cols), rules)
         stats = (
             recent.where(F.col("target").isNotNull())
             .groupBy("rule_code", "key")
@@ -242,7 +244,7 @@ class Detection:
             # Every list rule of the product reads the same known rows: one
             # limit-1 check tells whether the baseline is missing for all of them.
             empty = rows.isEmpty()
-            known = self._expand(rows, listlike).select("rule_code", "key")
+            known = self.expand_by_rule(rows, listlike).select("rule_code", "key")
         else:
             known = stats.select("rule_code", "key").where(F.lit(False))
         return stats, known, rules, empty

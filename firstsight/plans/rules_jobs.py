@@ -157,7 +157,7 @@ def baseline_key_count_approx(spark: SparkSession, data: str, as_of: str = RUN_A
             continue
         cols = sorted({f for r in rules for f in r.fields})
         rows = reduce(DataFrame.unionByName, [
-            baseline_window(det._events(t), det.clock).select(*cols)
+            baseline_window(det.events(t), det.clock).select(*cols)
             for t in det.classes[cls].products[product]])
         per_rule = F.array(*[F.struct(F.lit(r.rule_code).alias("rule_code"),
                                       F.to_json(key_array(r.fields)).alias("k")) for r in rules])

@@ -123,7 +123,7 @@ def stream_all_rules(spark: SparkSession, det: Detection, root: str,
             continue
         cols, _ = class_columns(rules, st.anomaly_class)
         src = (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table)
-        expanded = det._expand(_qualify(det, st, src).select(*cols, EVENT_TIME), rules)
+        expanded = det.expand_by_rule(_qualify(det, st, src).select(*cols, EVENT_TIME), rules)
         stats = (expanded.where(F.col("target").isNotNull()).groupBy("rule_code", "key")
                  .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count")))
 
@@ -163,7 +163,7 @@ def alerts_from_stats(spark: SparkSession, det: Detection, changes: DataFrame |
             rows = det.known(cls, product, base_cols)
             if rows.isEmpty():
                 continue  # a missing baseline yields no list alerts
-            known = det._expand(rows, listlike).select("rule_code", "key")
+            known = det.expand_by_rule(rows, listlike).select("rule_code", "key")
             mine = stats.where((F.col("product") == product)
                                & F.col("rule_code").isin(*[r.rule_code for r in listlike]))
             outs.append(anti_join_null_safe(mine, known_among(known, mine, ["rule_code", "key"]), ["rule_code", "key"]))
