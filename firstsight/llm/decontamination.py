@@ -13,7 +13,6 @@ of the last.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -199,7 +198,7 @@ def without(column: pa.Array, spans: list[list]) -> pa.Array:
             for cut in cuts:
                 rest.append(data[at:cut["start"]])
                 at = cut["end"]
-            out[i] = re.sub(r"[ \t]{2,}", " ", b"".join([*rest, data[at:]]).decode())
+            out[i] = b"".join([*rest, data[at:]]).decode()
     return pa.array(out, pa.string())
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -20,3 +22,15 @@ def saved(df: DataFrame) -> DataFrame:
             folder = tempfile.mkdtemp(prefix="checkpoints-")
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def if_small(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` (saved or cheap to count), to be broadcast in a join if there are at
+    most ``most`` of them; beyond that Spark joins by shuffling."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new folder name next to the checkpoints, for tables that a job writes."""
+    saved(spark.range(0))
+    return f"{spark.sparkContext.getCheckpointDir()}/{uuid.uuid4()}"

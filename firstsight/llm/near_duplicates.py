@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.llm.components import components
-from firstsight.llm.lineage import saved
+from firstsight.llm.lineage import if_small, saved
 from firstsight.llm.words import LOWER, Texts, mix, shingles, slices, span_hashes
 
 
@@ -280,9 +280,7 @@ def _confirmed(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataF
                 [batch.column("bucket"), batch.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["bucket", "node", "members"])
 
     wanted = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket"))
-    if groups.count() <= how.broadcast_ids:
-        wanted = F.broadcast(wanted)
-    texts = docs.join(wanted, "doc_id").select("bucket", F.col("doc_id").alias("node"), "text")
+    texts = docs.join(if_small(wanted, how.broadcast_ids), "doc_id").select("bucket", F.col("doc_id").alias("node"), "text")
     sets = texts.mapInArrow(members, "bucket long, node long, members binary")
     sizes = groups.groupBy(F.col("component").alias("bucket")).agg(F.count("*").alias("size"))
     n = F.ceil(F.col("size") / how.block).cast("long")

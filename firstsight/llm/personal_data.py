@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstsight.llm.lineage import saved
+from firstsight.llm.lineage import if_small, saved
 from firstsight.llm.spans import count, listed, matches, replaced
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -86,9 +86,7 @@ def _disclosing(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame
     places = mentions.select("entity", "word", "place").distinct().groupBy("entity", "word").agg(F.count("*").alias("places")).where(F.col("places") >= how.mentions)
     met = mentions.join(places, ["entity", "word"]).select("entity", "word", "row").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
     met = saved(met)
-    words = met.select("word").distinct()
-    if met.count() <= how.broadcast_words:
-        words = F.broadcast(words)
+    words = if_small(met.select("word").distinct(), how.broadcast_words)
     every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     with_word = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
     with_entity = found.select("row", F.explode(F.array_distinct(F.transform("around", lambda a: a["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))

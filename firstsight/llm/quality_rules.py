@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from firstsight.llm.lineage import saved
+from firstsight.llm.lineage import if_small, saved
 from firstsight.llm.words import SPACED, Texts, _bytes_in, mix, shingle_starts, shingles, slices, span_hashes
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -181,12 +181,10 @@ def judged(counted: DataFrame, labels: DataFrame, stratum: str = "lang", how: Ri
         cutoffs(counted if fitted_on is None else fitted_on, labels, stratum, how)
         .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
     )
-    if limits.count() <= how.broadcast_strata:
-        limits = F.broadcast(limits)
     broken = F.array_compact(F.array(*(F.when(F.floor(v) >= F.col("limits")[k], F.lit(k)) for k, v in rules().items())))
     clean = counted.drop("base_failed", "broken_rules", "kept", "limits", "stratum") if stratum != "stratum" else counted
     return (
-        clean.join(limits.withColumnRenamed("stratum", "limits_of"), F.col(stratum).eqNullSafe(F.col("limits_of")), "left")
+        clean.join(if_small(limits.withColumnRenamed("stratum", "limits_of"), how.broadcast_strata), F.col(stratum).eqNullSafe(F.col("limits_of")), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("broken_rules", F.coalesce(broken, F.array().cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
