@@ -37,7 +37,7 @@ LENGTH, PIECE = 200, 32
 _REACH = LENGTH - PIECE
 _VALUES = mix(np.arange(5000, 5256, dtype=np.uint64))
 #: Stretches sorted together; and per anchor, before their strings are counted instead.
-TOGETHER, MOST = 20_000, 100_000
+TOGETHER, MOST = 8_000, 20_000
 _SPAN = "array<struct<start:long,end:long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -77,7 +77,7 @@ def stretches(texts: Texts) -> dict[str, np.ndarray]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 1 << 21):
+    for batch in slices(batches, "text", 1 << 20):
         s = stretches(Texts(batch.column("text")))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(s["text"])), pa.array(s["anchor"]), pa.array(s["whole"]), pa.array(s["low"] << 16 | s["more"] << 8 | s["at"])], ["doc_id", "anchor", "whole", "place"])
 
@@ -87,10 +87,12 @@ def repeated_starts(group: np.ndarray, at: np.ndarray, more: np.ndarray, data: n
     stretch of the same ``group`` (ascending numbers). Row: stretch; column: start of
     the string, counted so that all anchors stand in column ``_REACH``."""
     n, width = len(group), _REACH + LENGTH
-    row = np.repeat(np.arange(n), np.diff(bounds))
-    column = np.arange(len(data)) - np.repeat(bounds[:-1] + at - _REACH, np.diff(bounds))
-    symbols = np.zeros((width, n), np.int64)
-    symbols[column, row] = data.astype(np.int64) + 1
+    symbols = np.zeros((width, n), np.int16)
+    for low in range(0, n, 1024):
+        part, high = bounds[low:low + 1025], min(low + 1024, n)
+        row = np.repeat(np.arange(low, high), np.diff(part))
+        column = np.arange(part[0], part[-1]) - np.repeat(part[:-1] + at[low:high] - _REACH, np.diff(part))
+        symbols[column, row] = data[part[0]:part[-1]].astype(np.int16) + 1
     first = _REACH - at
     order, shared, out = np.arange(n), np.zeros(n + 1, np.int64), np.zeros((n, _REACH + 1), bool)
     base = group.astype(np.int64) * 257
@@ -205,7 +207,7 @@ def repeated_ranges(docs: DataFrame, most: int = MOST) -> DataFrame:
     ranges = again.select("doc_id", low.alias("start"), (low + F.shiftright("place", 8).bitwiseAND(F.lit(255)) + LENGTH).alias("end"))
     # One text of each different stretch is compared.
     wanted = kinds.groupBy("one.doc_id").agg(F.collect_list(F.struct("anchor", "one.place")).alias("wanted"))
-    pieces = docs.join(if_small(wanted, 200_000), "doc_id").mapInArrow(_pieces, "doc_id long, anchor long, place long, piece binary")
+    pieces = docs.join(if_small(wanted, 100_000), "doc_id").mapInArrow(_pieces, "doc_id long, anchor long, place long, piece binary")
     crowded = saved(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most).select("anchor"))
     if not crowded.isEmpty():
         strings = pieces.join(crowded, "anchor").mapInArrow(_strings, "doc_id long, start long, string long")
@@ -236,7 +238,7 @@ def deduplicated(docs: DataFrame, digest: bool = False) -> DataFrame:
                 kept.append(hashlib.sha256(rest).digest() if digest else rest)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, _SPANS), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(if_small(ranges, 200_000), "doc_id", "left").mapInArrow(run, f"doc_id long, n_bytes long, removed {_SPAN}, kept binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(if_small(ranges, 100_000), "doc_id", "left").mapInArrow(run, f"doc_id long, n_bytes long, removed {_SPAN}, kept binary")
 
 
 def documents_substring_dedup(spark: SparkSession, data: str) -> DataFrame:
