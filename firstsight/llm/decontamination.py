@@ -155,7 +155,7 @@ def _searched(docs: DataFrame, what: list[Phrases], keep: list[str], more: bool,
     added = StructType.fromDDL("n_words long, n_hit long, spans array<struct<start:long,end:long>>, item_ids array<string>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 1 << 22):
             texts = Texts(batch.column("text"))
             starts, ends, bounds = texts.words(ALNUM)
             hashes = span_hashes(texts.data, starts, ends, LOWER)

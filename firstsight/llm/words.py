@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once; bounds the 8-byte-per-byte work arrays.
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -148,7 +148,7 @@ def shingle_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     return good
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``size`` bytes of text, or one row."""
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
