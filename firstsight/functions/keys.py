@@ -23,9 +23,11 @@ def key_map(names: Sequence[str], values: Column) -> Column:
 
 
 def stable_id(*cols: Column) -> Column:
-    """Deterministic text id: SHA-256 over a JSON array of the values, so a null and
-    an empty or quoted string never encode alike."""
-    return F.sha2(F.to_json(F.array(*[as_text(c) for c in cols])), 256)
+    """Deterministic text id: SHA-256 over the values as JSON, so a null and an
+    empty or quoted string never encode alike. Instants are written in UTC, whatever
+    the session's time zone, so they stay distinct where clocks are set back."""
+    options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[c.alias(f"v{i}") for i, c in enumerate(cols)]), options), 256)
 
 
 def null_safe_on(left, right, cols: Sequence[str]) -> Column:

@@ -7,9 +7,8 @@ recent event. It is built from three distributed steps:
 1. ``earliest_rows`` reduces the recent rows to one row per key with a ``min``
    over a struct, a declarative aggregate with map-side partial aggregation, so
    a hot key (a bulk sender) collapses per task before any shuffle.
-2. ``known_among`` semi-joins the baseline to the recent keys. Spark checks the
-   recent side's size at run time (AQE) and broadcasts it when small, so the
-   month-long baseline streams past a hash table instead of being shuffled.
+2. ``known_among`` reduces the baseline to distinct keys within each task, before
+   anything is shuffled, and semi-joins those to the recent keys.
 3. A null-safe anti join of the recent keys with the matched known keys.
 """
 
@@ -39,7 +38,7 @@ def earliest_rows(df: DataFrame, key: Sequence[str], context: Sequence[str], ts:
 
 def known_among(known: DataFrame, recent_keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct known keys that also occur among the recent keys."""
-    return semi_join_null_safe(known.select(*key), recent_keys.select(*key), key).distinct()
+    return semi_join_null_safe(known.select(*key).distinct(), recent_keys.select(*key), key)
 
 
 def novel_keys(recent: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -93,10 +92,8 @@ def detect_count(
         .agg(F.count(F.lit(1)).alias("recent_count"), F.min(ts).alias(ts))
         .where(F.col("recent_count") > F.lit(threshold))
     )
-    base = (
-        semi_join_null_safe(baseline.select(*key), counts, key)
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("baseline_count"))
-    )
+    per_key = baseline.groupBy(*key).agg(F.count(F.lit(1)).alias("baseline_count"))
+    base = semi_join_null_safe(per_key, counts, key)
     return (
         left_join_null_safe(counts, base, key)
         .withColumn("baseline_count", F.coalesce("baseline_count", F.lit(0)).cast("bigint"))

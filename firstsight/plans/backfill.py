@@ -76,11 +76,13 @@ def mail_daily_firsts(spark: SparkSession, data: str, first: str = "2026-03-01",
 def mail_daily_firsts_backfill(spark: SparkSession, data: str, first: str = "2026-03-01", last: str = "2026-03-31",
                                zone: str = RUN_ZONE, state_dir: str | None = None) -> DataFrame:
     """Backfill EM1 over a range of days, written partitioned by day; rerunning
-    a day replaces only that day's partition."""
+    a day replaces only that day's partition. Every day gets a row without an
+    anomaly, so a day that no longer has alerts is replaced as well."""
     path = f"{state_root(spark, state_dir)}/daily_firsts"
-    (mail_daily_firsts(spark, data, first, last, zone).write.mode("overwrite")
+    days = day_calendar(spark, dt.date.fromisoformat(first), dt.date.fromisoformat(last), zone).select("day")
+    (mail_daily_firsts(spark, data, first, last, zone).unionByName(days, allowMissingColumns=True).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
-    return spark.read.parquet(path).select("day", *MAIL_ALERT_COLUMNS)
+    return spark.read.parquet(path).where("anomaly is not null").select("day", *MAIL_ALERT_COLUMNS)
 
 
 def rule_alert_volume_daily(spark: SparkSession, data: str, first: str = "2026-03-01", last: str = "2026-03-31",

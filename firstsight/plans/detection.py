@@ -100,7 +100,7 @@ class Detection:
         for cs in self.classes.values():
             for tables in cs.products.values():
                 for t in tables:
-                    if self.lake.exists(t.table, t.database):
+                    if self.lake.available(t.table, t.database):
                         for f in self.lake.schema(t.table, t.database).fields:
                             types.setdefault(f.name, f.dataType)
         schema = StructType([StructField(c, types.get(c, StringType()), True) for c in columns])
@@ -141,7 +141,7 @@ class Detection:
         cs = self.classes[anomaly_class]
         tables = cs.products[product]
         use_store = baseline == "store" or (baseline == "auto" and cs.store is not None)
-        if use_store and baseline == "auto" and not self.lake.exists(cs.store.table, cs.store.database):
+        if use_store and baseline == "auto" and not self.lake.available(cs.store.table, cs.store.database):
             log.warning("baseline store %s of %s unreadable; using %s's own events",
                         cs.store.table, anomaly_class, product)
             use_store = False
@@ -149,8 +149,11 @@ class Detection:
             if cs.store is None:
                 raise ValueError(f"class {anomaly_class!r} has no stored baseline")
             store = self.lake.table(cs.store.table, cs.store.database).where(cs.store.condition())
+            # A combination is known by its last occurrence in the month, and only
+            # if it began before the poll's window.
             ts = EVENT_TIME if EVENT_TIME in store.columns else "first_occurrence"
-            rows = before(baseline_window(store, self.clock, ts), self.product_start(tables), ts)
+            last = "last_occurrence" if "last_occurrence" in store.columns else ts
+            rows = before(baseline_window(store, self.clock, last), self.product_start(tables), ts)
             return rows.select(*columns, F.col(ts).alias(EVENT_TIME))
         parts = []
         for t in tables:
@@ -159,9 +162,13 @@ class Detection:
         return reduce(DataFrame.unionByName, parts)
 
     def runnable(self, rule: Rule, product: str) -> bool:
-        """False (and a warning) when a product table lacks a column the rule needs."""
+        """False (and a warning) when a product table cannot be read or lacks a
+        column the rule needs; other rules and products go on."""
         needed = set(rule.fields) | set(rule.req_fields) | {EVENT_TIME, END_TIME}
         for t in self.classes[rule.anomaly_class].products[product]:
+            if not self.lake.available(t.table, t.database):
+                log.warning("rule %s skipped for %s: no table %s", rule.rule_code, product, t.table)
+                return False
             missing = sorted(needed - set(self.lake.schema(t.table, t.database).fieldNames()))
             if missing:
                 log.warning("rule %s skipped for %s/%s: missing %s", rule.rule_code, product, t.table, missing)
@@ -250,10 +257,11 @@ class Detection:
         return stats, known, rules, empty
 
     def class_alerts(self, anomaly_class: str, product: str) -> DataFrame:
-        """All rules of a class against one product, in the long alert format."""
-        stats, known, rules, empty_baseline = self.class_keys(anomaly_class, product)
-        if not rules:
+        """All rules of a class against one product, in the long alert format; None
+        if no rule can run on it."""
+        if not any(self.runnable(r, product) for r in self.class_rules(anomaly_class)):
             return None
+        stats, known, rules, empty_baseline = self.class_keys(anomaly_class, product)
         meta = self.lake.spark.createDataFrame(
             [(r.rule_code, r.name, r.type, r.threshold, list(r.fields)) for r in rules],
             "rule_code string, anomaly string, type string, threshold bigint, names array<string>")
@@ -278,18 +286,20 @@ class Detection:
                 out = self.class_alerts(cls, product)
                 if out is not None:
                     outs.append(out)
-        return reduce(DataFrame.unionByName, outs)
+        empty = self.lake.spark.createDataFrame(
+            [], "anomaly_class string, product string, rule_code string, anomaly string, key map<string,string>, timestamp timestamp")
+        return reduce(DataFrame.unionByName, outs) if outs else empty
 
     def new_cursors(self, old: DataFrame | None, tables: list[SourceTable] | None = None) -> DataFrame:
         """The cursor table after this poll: each polled table's newest
-        qualifying time; unchanged where nothing qualified or nothing was polled."""
+        qualifying time; unchanged where nothing qualified or nothing could be read."""
         spark = self.lake.spark
         tables = self.polled_tables() if tables is None else tables
         parts = [
             self.table_recent(t, []).agg(F.max(EVENT_TIME).alias("last_occurrence"))
             .select(F.lit(t.anomaly_class).alias("anomaly_class"), F.lit(t.product).alias("product"),
                     F.lit(t.table).alias("table_name"), "last_occurrence")
-            for t in tables
+            for t in tables if self.lake.available(t.table, t.database)
         ]
         fresh = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], CURSOR_SCHEMA)
         if old is not None:

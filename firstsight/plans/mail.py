@@ -55,9 +55,15 @@ def saved_cursor(lake: Lake, key=(MAIL_CLASS, MAIL_PRODUCT, MAIL_TABLE)) -> dt.d
     return saved_cursors(lake).get(key)
 
 
+def poll_start(lake: Lake, clock: RunClock) -> dt.datetime:
+    """Where the mail poll begins: at its saved cursor, else five minutes back."""
+    cursor = saved_cursor(lake)
+    return clock.first_run_start() if cursor is None else cursor
+
+
 def mail_recent(lake: Lake, clock: RunClock) -> DataFrame:
     """Recent mail rows of a resumed poll: conditions, [cursor, as_of], freshness."""
-    return freshness_guard(resume_window(mail_rows(lake), saved_cursor(lake), clock), clock)
+    return freshness_guard(resume_window(mail_rows(lake), poll_start(lake, clock), clock), clock)
 
 
 # --------------------------------------------------------------- windows
@@ -73,15 +79,15 @@ def recent_window_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, z
 
 def resume_window_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """Mail records of a resumed poll: from the saved cursor to as_of."""
-    lake = as_lake(spark, data)
-    return resume_window(lake.table(MAIL_TABLE), saved_cursor(lake), scheduled_clock(as_of, zone))
+    lake, clock = as_lake(spark, data), scheduled_clock(as_of, zone)
+    return resume_window(lake.table(MAIL_TABLE), poll_start(lake, clock), clock)
 
 
 def freshness_guard_mail(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """The resumed poll's records whose end time is within a day of as_of."""
     clock = scheduled_clock(as_of, zone)
     lake = as_lake(spark, data)
-    return freshness_guard(resume_window(lake.table(MAIL_TABLE), saved_cursor(lake), clock), clock)
+    return freshness_guard(resume_window(lake.table(MAIL_TABLE), poll_start(lake, clock), clock), clock)
 
 
 def filter_equals_unix(spark: SparkSession, data: str) -> DataFrame:
@@ -132,7 +138,7 @@ def mail_novel_pairs(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zon
     lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     recent = mail_recent(lake, clock).select(*PAIR).distinct()
-    known = baseline_window(mail_rows(lake), clock).where(F.col(EVENT_TIME) < ts_lit(saved_cursor(lake)))
+    known = baseline_window(mail_rows(lake), clock).where(F.col(EVENT_TIME) < ts_lit(poll_start(lake, clock)))
     return novel_keys(recent, known, PAIR)
 
 
@@ -256,11 +262,12 @@ def dormant_pair_return(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
     alerts = det.rule_alerts("EM1", baseline="raw").select(*PAIR, EVENT_TIME)
     lo, _ = clock.baseline_bounds()
     history = time_window(mail_rows(lake), None, lo - dt.timedelta(microseconds=1))
+    # One row per pair before anything is shuffled to the alerts.
+    history = history.groupBy(*PAIR).agg(F.max(EVENT_TIME).alias("last_seen_before"))
     seen = (
         history.join(alerts.select(*[F.col(c).alias("_a_" + c) for c in PAIR]),
                      F.col("sender_address").eqNullSafe(F.col("_a_sender_address"))
                      & F.col("recipient_address").eqNullSafe(F.col("_a_recipient_address")), "left_semi")
-        .groupBy(*PAIR).agg(F.max(EVENT_TIME).alias("last_seen_before"))
     )
     return left_join_null_safe(alerts, seen, PAIR).where(F.col("last_seen_before").isNotNull()).select(
         *PAIR, EVENT_TIME, "last_seen_before")
@@ -274,7 +281,7 @@ def quarantine_reasons(lake: Lake, clock: RunClock) -> DataFrame:
     """Every mail record with the first check that keeps it from EM1's resumed
     poll, or null when it is accepted."""
     st = _mail_source(lake)
-    cursor = saved_cursor(lake)
+    cursor = poll_start(lake, clock)
     ts = F.col(EVENT_TIME)
     reason = F.when(ts.isNull(), F.lit("no_timestamp"))
     ordered = [c for c in CONDITION_REASONS if c in st.conditions]

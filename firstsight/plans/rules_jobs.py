@@ -150,11 +150,12 @@ def baseline_key_count_approx(spark: SparkSession, data: str, as_of: str = RUN_A
     below 2**lg_nominal_entries keys, about 1% relative error above, and
     mergeable across partitions, so no key set is ever collected."""
     det = _detection(spark, data, as_of, zone)
-    outs = []
+    outs, grid = [], []
     for cls, product in _products(det):
         rules = [r for r in det.class_rules(cls) if r.type == "listlike" and det.runnable(r, product)]
         if not rules:
             continue
+        grid += [(r.rule_code, product) for r in rules]
         cols = sorted({f for r in rules for f in r.fields})
         rows = reduce(DataFrame.unionByName, [
             baseline_window(det.events(t), det.clock).select(*cols)
@@ -166,7 +167,24 @@ def baseline_key_count_approx(spark: SparkSession, data: str, as_of: str = RUN_A
             .groupBy("rule_code")
             .agg(F.expr(f"theta_sketch_estimate(theta_sketch_agg(k, {int(lg_nominal_entries)}))").alias("approx_keys"))
             .select("rule_code", F.lit(product).alias("product"), F.col("approx_keys").cast("bigint")))
-    return reduce(DataFrame.unionByName, outs)
+    # A product without events in the month has no keys, not no row.
+    every = spark.createDataFrame(grid, "rule_code string, product string")
+    if not outs:
+        return every.withColumn("approx_keys", F.lit(0).cast("bigint"))
+    return every.join(reduce(DataFrame.unionByName, outs), ["rule_code", "product"], "left").fillna(0, ["approx_keys"])
+
+
+def alert_subjects(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
+    """Every account or address that the poll flagged, over all sources, with the
+    rules and classes that flagged it."""
+    det = Detection.load(spark, data, scheduled_clock(as_of, zone))
+    targets = spark.createDataFrame([(r.rule_code, r.target_field) for r in det.rules], "rule_code string, target string")
+    # One row per rule: bounded by the rule sheet.
+    flagged = det.all_alerts().join(F.broadcast(targets), "rule_code").withColumn("subject", F.col("key")[F.col("target")])
+    return flagged.groupBy("subject").agg(
+        F.count(F.lit(1)).alias("alerts"), F.array_sort(F.collect_set("rule_code")).alias("rules"),
+        F.array_sort(F.collect_set("anomaly_class")).alias("classes"),
+        F.min(EVENT_TIME).alias("first_alert"), F.max(EVENT_TIME).alias("last_alert"))
 
 
 def source_high_water_marks(spark: SparkSession, data: str) -> DataFrame:

@@ -173,7 +173,7 @@ def baseline_source_failover(spark: SparkSession, data: str) -> DataFrame:
         cs = classes.get(cls)
         if cs is None:
             continue
-        up = cs.store is not None and lake.exists(cs.store.table, cs.store.database)
+        up = cs.store is not None and lake.available(cs.store.table, cs.store.database)
         for product, tables in sorted(cs.products.items()):
             if up:
                 rows.append((cls, product, cs.store.table, True, True))

@@ -109,7 +109,8 @@ def valid_rules(rule_table: DataFrame) -> list[Rule]:
 
 
 def class_columns(rules: list[Rule], anomaly_class: str) -> tuple[list[str], list[str]]:
-    """(recent columns, baseline columns) of a class, in first-seen order."""
+    """(recent columns, baseline columns) of a class, in first-seen order. A key
+    column that only an invalid rule requested is read too."""
     recent: list[str] = []
     baseline: list[str] = []
     for r in rules:
@@ -121,4 +122,5 @@ def class_columns(rules: list[Rule], anomaly_class: str) -> tuple[list[str], lis
         for f in r.fields:
             if f not in baseline:
                 baseline.append(f)
+    recent += [f for f in baseline if f not in recent]
     return recent, baseline

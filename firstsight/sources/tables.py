@@ -8,8 +8,10 @@ source (for example ``spark.read.jdbc``) plugs in as a ``reader`` function.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,11 @@ END_TIME = "end_time"
 INGEST_TIME = "ingested_at"
 RECORD_ID = "record_id"
 
+#: Error conditions of a table that does not exist.
+NOT_FOUND = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+log = logging.getLogger(__name__)
+
 
 class Lake:
     """Reads tables by name; each table is read through one DataFrame per lake."""
@@ -51,12 +58,22 @@ class Lake:
         return self.table(name, database).schema
 
     def exists(self, name: str, database: str | None = None) -> bool:
-        """Whether the table can be read now (a missing table, or a source that
-        is down, reads as absent)."""
+        """Whether there is such a table. A source that fails in another way (no
+        permission, no connection) raises, as it may well hold the table."""
         try:
             self.schema(name, database)
             return True
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() in NOT_FOUND:
+                return False
+            raise
+
+    def available(self, name: str, database: str | None = None) -> bool:
+        """Whether the table can be read now; a failing source is logged."""
+        try:
+            return self.exists(name, database)
+        except Exception as e:
+            log.warning("table %s cannot be read: %s", name, str(e).partition("\n")[0])
             return False
 
 

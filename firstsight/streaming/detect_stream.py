@@ -14,6 +14,7 @@ batches or how late they arrive.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,12 +35,24 @@ from firstsight.sources.tables import EVENT_TIME, Lake
 BATCH = "batch_id"
 
 
-def event_stream(spark: SparkSession, lake: Lake, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over one table's Parquet files, in arrival order."""
-    return (spark.readStream.schema(EVENT_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(lake.root))
+def event_stream(spark: SparkSession, lake: Lake, st: SourceTable, files_per_batch: int = 1000) -> DataFrame:
+    """A stream over one event table: a Parquet file, a folder of files that
+    grows, or a catalog table. Other readers have no stream of their own; pass
+    one to the job."""
+    if lake.reader is not None:
+        raise ValueError(f"pass a stream for {st.table}: its reader can only read it as a batch")
+    if lake.catalog:
+        return spark.readStream.table(f"{st.database}.{st.table}" if st.database else st.table)
+    # As a pattern, the path may be a single file as well as a folder.
+    path = lake.path(st.table)
+    return (spark.readStream.schema(EVENT_SCHEMAS[st.table]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
+def _checkpoint(root: str, st: SourceTable) -> str:
+    """One checkpoint per class, product and table: two products may share a table."""
+    name = "-".join((st.anomaly_class, st.product, st.table))
+    return f"{root}/checkpoint-{st.table}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
 def _qualify(det: Detection, st: SourceTable, rows: DataFrame) -> DataFrame:
@@ -88,7 +101,7 @@ def stream_rule(spark: SparkSession, det: Detection, rule_code: str, root: str,
         known = det.known(rule.anomaly_class, product, key)
         baseline_empty = known.isEmpty()
         src = (stream if stream is not None and len(sources) == 1
-               else (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table))
+               else (streams or {}).get(st.table) or event_stream(spark, det.lake, st))
         rows = _qualify(det, st, src).where(F.col(rule.target_field).isNotNull()).select(*recent_cols, EVENT_TIME)
         per_key = earliest_rows(rows, key, context)
 
@@ -99,7 +112,7 @@ def stream_rule(spark: SparkSession, det: Detection, rule_code: str, root: str,
             tagged = fresh.withColumn("product", F.lit(product)).withColumn("table_name", F.lit(st.table))
             write_changes(tagged, changes_path, epoch, ["product", "table_name"])
 
-        _run(per_key.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
+        _run(per_key.writeStream.outputMode("update").foreachBatch(merge), _checkpoint(root, st))
     changes = _read_changes(spark, changes_path)
     if changes is None:
         product, st = sources[0]
@@ -122,16 +135,17 @@ def stream_all_rules(spark: SparkSession, det: Detection, root: str,
         if not rules:
             continue
         cols, _ = class_columns(rules, st.anomaly_class)
-        src = (streams or {}).get(st.table) or event_stream(spark, det.lake, st.table)
+        src = (streams or {}).get(st.table) or event_stream(spark, det.lake, st)
         expanded = det.expand_by_rule(_qualify(det, st, src).select(*cols, EVENT_TIME), rules)
         stats = (expanded.where(F.col("target").isNotNull()).groupBy("rule_code", "key")
                  .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count")))
 
         def merge(batch: DataFrame, epoch: int, st=st) -> None:
             tagged = batch.withColumn("product", F.lit(st.product)).withColumn("table_name", F.lit(st.table))
-            write_changes(tagged, changes_path, epoch, ["table_name"])
+            write_changes(tagged.withColumn("source_class", F.lit(st.anomaly_class)), changes_path, epoch,
+                          ["source_class", "product", "table_name"])
 
-        _run(stats.writeStream.outputMode("update").foreachBatch(merge), f"{root}/checkpoint-{st.table}")
+        _run(stats.writeStream.outputMode("update").foreachBatch(merge), _checkpoint(root, st))
 
     sink = VersionedTable(spark, f"{root}/sink")
     sink.commit(alerts_from_stats(spark, det, _read_changes(spark, changes_path)))

@@ -15,6 +15,9 @@ from firstsight.streaming.detect_stream import stream_all_rules, stream_rule
 VPN_ALERT_COLUMNS = ["target_user_name", "attacker_address", "target_address", "device_host", "operation",
                      EVENT_TIME, "anomaly"]
 
+LOGON_ALERT_COLUMNS = ["product", "target_user_name", "device_host", "logon_type", "attacker_address",
+                       "event_class_id", EVENT_TIME, "anomaly"]
+
 
 def mail_detect_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE,
                        state_dir: str | None = None) -> DataFrame:
@@ -35,6 +38,16 @@ def vpn_detect_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zo
     return stream_rule(spark, det, "VP1", state_root(spark, state_dir), columns=VPN_ALERT_COLUMNS)
 
 
+def logon_detect_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE,
+                        state_dir: str | None = None) -> DataFrame:
+    """LG1 over every logon table, each its own stream; one alert per product, user
+    and new host."""
+    det = Detection.load(spark, data, scheduled_clock(as_of, zone))
+    if not det.has_rule("LG1"):
+        return det.empty_alerts(LOGON_ALERT_COLUMNS)
+    return stream_rule(spark, det, "LG1", state_root(spark, state_dir), columns=LOGON_ALERT_COLUMNS)
+
+
 def all_rules_stream(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE,
                      state_dir: str | None = None) -> DataFrame:
     """Every valid rule over every polled table, each read as a stream with its
