@@ -84,15 +84,18 @@ def _disclosing(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame
     """``(entity, word, share)`` of the words that reveal an identifier."""
     mentions = found.select("row", F.inline("around")).select("row", "entity", "place", F.explode(F.array_distinct(F.transform("words", lambda w: w["word"]))).alias("word"))
     places = mentions.select("entity", "word", "place").distinct().groupBy("entity", "word").agg(F.count("*").alias("places")).where(F.col("places") >= how.mentions)
-    met = mentions.join(places, ["entity", "word"]).select("entity", "word", "row").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
-    met = saved(met)
+    both = mentions.join(places, ["entity", "word"]).select("entity", "word", "row").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
+    with_entity = found.select("row", F.explode(F.array_distinct(F.transform("around", lambda a: a["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
+    # A word is in at least the documents where it stands beside some identifier.
+    # That bounds its share from above, and leaves few words to count everywhere.
+    beside = mentions.select("row", "word").distinct().groupBy("word").agg(F.count("*").alias("beside"))
+    total = found.count()
+    share = lambda with_word: F.log(F.col("both") * total / (F.col(with_word) * F.col("with_entity"))) / F.log(total / F.col("with_entity"))
+    met = saved(both.join(with_entity, "entity").join(beside, "word").where(share("beside") >= how.generalise))
     words = if_small(met.select("word").distinct(), how.broadcast_words)
     every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     with_word = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
-    with_entity = found.select("row", F.explode(F.array_distinct(F.transform("around", lambda a: a["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = found.agg(F.count("*").alias("total"))
-    share = F.log(F.col("both") * F.col("total") / (F.col("with_word") * F.col("with_entity"))) / F.log(F.col("total") / F.col("with_entity"))
-    return met.join(with_word, "word").join(with_entity, "entity").join(F.broadcast(total)).select("entity", "word", share.alias("share")).where(F.col("share") >= how.generalise)
+    return met.join(with_word, "word").select("entity", "word", share("with_word").alias("share")).where(F.col("share") >= how.generalise)
 
 
 def _terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame:
