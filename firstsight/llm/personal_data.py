@@ -94,7 +94,8 @@ def _disclosing(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame
     met = saved(both.join(with_entity, "entity").join(beside, "word").where(share("beside") >= how.generalise))
     words = if_small(met.select("word").distinct(), how.broadcast_words)
     every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    with_word = every.join(words, "word").groupBy("word").agg(F.count("*").alias("with_word"))
+    # Counted before the join: a frequent word is one row per task there.
+    with_word = every.groupBy("word").agg(F.count("*").alias("with_word")).join(words, "word")
     return met.join(with_word, "word").select("entity", "word", share("with_word").alias("share")).where(F.col("share") >= how.generalise)
 
 
