@@ -17,23 +17,9 @@ def key_array(cols: Sequence[str]) -> Column:
     return F.array(*[as_text(F.col(c)) for c in cols])
 
 
-def key_map(names: Sequence[str], values: Column) -> Column:
-    """Field name -> value map from a key array built in the same order."""
-    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), values)
-
-
 def stable_id(*cols: Column) -> Column:
     """Deterministic text id: SHA-256 over the values as JSON, so a null and an
     empty or quoted string never encode alike. Instants are written in UTC, whatever
     the session's time zone, so they stay distinct where clocks are set back."""
     options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     return F.sha2(F.to_json(F.struct(*[c.alias(f"v{i}") for i, c in enumerate(cols)]), options), 256)
-
-
-def null_safe_on(left, right, cols: Sequence[str]) -> Column:
-    """Join condition: equal on every column, null matching null."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

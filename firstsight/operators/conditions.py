@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.functions.text import FIELD_ALIASES
-from firstsight.sources.catalog import SourceTable
 
 
 def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
@@ -21,11 +20,6 @@ def filter_in(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     return df.where(F.col(column).isin(*values) if values else F.lit(False))
 
 
-def apply_conditions(df: DataFrame, source: SourceTable) -> DataFrame:
-    """All of a table's conditions, ANDed."""
-    return df.where(source.condition())
-
-
 def alias_fields(df: DataFrame) -> DataFrame:
     """Rename short-named event columns (``duser``, ``dhost``, ...) to the canonical
     names rules use; columns already canonical are left alone."""

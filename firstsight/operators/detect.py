@@ -14,9 +14,9 @@ recent event. It is built from three distributed steps:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstsight.operators.joins import anti_join_null_safe, left_join_null_safe, semi_join_null_safe
@@ -25,15 +25,18 @@ from firstsight.sources.tables import EVENT_TIME
 _PICK = "_pick"
 
 
-def earliest_rows(df: DataFrame, key: Sequence[str], context: Sequence[str], ts: str = EVENT_TIME) -> DataFrame:
+def earliest_rows(df: DataFrame, key: Sequence[str], context: Sequence[str], ts: str = EVENT_TIME,
+                  also: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key: the row first by ``ts``, ties going to the smallest
-    context values in column-name order, nulls last."""
+    context values in column-name order, nulls last. ``also`` names further
+    aggregates of each key's rows."""
+    also = also or {}
     order = sorted(c for c in context if c not in key)
     parts = [F.col(ts).alias(ts)]
     for c in order:
         parts += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(c)]
-    picked = df.groupBy(*key).agg(F.min(F.struct(*parts)).alias(_PICK))
-    return picked.select(*key, *[F.col(f"{_PICK}.{c}").alias(c) for c in order], F.col(f"{_PICK}.{ts}").alias(ts))
+    picked = df.groupBy(*key).agg(F.min(F.struct(*parts)).alias(_PICK), *[c.alias(name) for name, c in also.items()])
+    return picked.select(*key, *[F.col(f"{_PICK}.{c}").alias(c) for c in order], F.col(f"{_PICK}.{ts}").alias(ts), *also)
 
 
 def known_among(known: DataFrame, recent_keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -82,14 +85,16 @@ def detect_count(
     threshold: int,
     name: str,
     ts: str = EVENT_TIME,
+    events: str | None = None,
 ) -> DataFrame:
     """Keys whose recent row count is strictly above ``threshold``, with their
     earliest recent time and their baseline row count beside it (0 if none).
-    Every row counts, repeated deliveries included."""
+    Every row counts, repeated deliveries included; a recent row stands for as
+    many as its column ``events`` says, if one is named."""
     counts = (
         recent.where(F.col(target).isNotNull())
         .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("recent_count"), F.min(ts).alias(ts))
+        .agg((F.sum(events) if events else F.count(F.lit(1))).alias("recent_count"), F.min(ts).alias(ts))
         .where(F.col("recent_count") > F.lit(threshold))
     )
     per_key = baseline.groupBy(*key).agg(F.count(F.lit(1)).alias("baseline_count"))

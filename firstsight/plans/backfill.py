@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from firstsight.functions.time import RunClock, local_date
 from firstsight.operators.windows import time_window
 from firstsight.plans.detection import Detection
-from firstsight.plans.mail import MAIL_ALERT_COLUMNS, MAIL_CONTEXT, PAIR, mail_rows
+from firstsight.plans.mail import MAIL_ALERT_COLUMNS, mail_rows
 from firstsight.plans.schedule import RUN_ZONE
 from firstsight.sources.rules import class_columns
 from firstsight.sources.store import state_root
@@ -63,13 +63,19 @@ def daily_firsts(rows: DataFrame, calendar: DataFrame, first: dt.date, last: dt.
 
 def mail_daily_firsts(spark: SparkSession, data: str, first: str = "2026-03-01", last: str = "2026-03-31",
                       zone: str = RUN_ZONE) -> DataFrame:
-    """EM1's new pairs for each day of the range, as a plan."""
+    """EM1's new keys for each day of the range, as a plan; none if EM1 is not valid."""
+    lake = as_lake(spark, data)
+    det = Detection.load(spark, lake, RunClock.at(last, zone), cursors=None)
+    if not det.has_rule("EM1"):
+        return det.empty_alerts(MAIL_ALERT_COLUMNS).select(F.lit(None).cast("date").alias("day"), *MAIL_ALERT_COLUMNS)
+    rule = det.rule("EM1")
+    context = [c for c in MAIL_ALERT_COLUMNS if c not in (*rule.fields, EVENT_TIME, "anomaly")]
     d0, d1 = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     calendar = day_calendar(spark, d0, d1, zone)
     lo = RunClock.at(dt.datetime.combine(d0, dt.time()), zone).months_back(1)
     hi = RunClock.at(dt.datetime.combine(d1 + dt.timedelta(days=1), dt.time()), zone).as_of
-    rows = time_window(mail_rows(as_lake(spark, data)), lo, hi).where(F.col(EVENT_TIME) < F.lit(hi))
-    out = daily_firsts(rows, calendar, d0, d1, zone, PAIR, "sender_address", MAIL_CONTEXT, "Unusual recipient")
+    rows = time_window(mail_rows(lake), lo, hi).where(F.col(EVENT_TIME) < F.lit(hi))
+    out = daily_firsts(rows, calendar, d0, d1, zone, list(rule.fields), rule.target_field, context, rule.name)
     return out.select("day", *MAIL_ALERT_COLUMNS)
 
 

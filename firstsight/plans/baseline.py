@@ -4,12 +4,12 @@ Once a day the baseline job rolls a month of a class's events up to one row per
 distinct combination of the class's columns, with first and last occurrence,
 and writes that day's snapshot to the class's store, partitioned by class,
 product and snapshot date. Rerunning a day replaces its snapshot; retention
-keeps only the newest day. Replacements commit as new store versions.
+keeps only the newest day. Replacements commit as new store versions. Polls with
+the same state folder take what is known from the newest snapshot.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from firstsight.plans.mail import MAIL_CLASS, PAIR, mail_rows
 from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import load_plan
 from firstsight.sources.rules import class_columns
-from firstsight.sources.store import PartitionedTable, VersionedTable, state_root
+from firstsight.sources.store import BaselineStore, state_root, stores_folder
 from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 SNAPSHOT_PARTITIONS = ("anomaly_class", "product", "snapshot_date")
@@ -52,43 +52,12 @@ def class_snapshots(lake: Lake, clock: RunClock, anomaly_class: str) -> dict[str
     return out
 
 
-def class_snapshot(lake: Lake, clock: RunClock, anomaly_class: str) -> DataFrame:
-    """All products' snapshots of a class as one DataFrame."""
-    return reduce(DataFrame.unionByName, class_snapshots(lake, clock, anomaly_class).values())
-
-
-class BaselineStore:
-    """A class's stored baselines, one immutable partition per (class, product,
-    day). Rerunning a day replaces that day's partitions; retention drops old
-    days from the manifest. Neither rewrites the other days' data."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.table = PartitionedTable(spark, root)
-
-    def read(self, anomaly_class: str | None = None, day=None) -> DataFrame | None:
-        def keep(part):
-            return ((anomaly_class is None or part[0] == anomaly_class)
-                    and (day is None or part[2] == day.isoformat()))
-        return self.table.read(keep)
-
-    def write_snapshot(self, snapshots: dict[str, DataFrame], anomaly_class: str, day) -> None:
-        """Store a class's snapshot of ``day`` (one DataFrame per product),
-        replacing any earlier snapshot of that class and day."""
-        add = {(anomaly_class, product, day.isoformat()): df for product, df in snapshots.items()}
-        stale = {k for k in self.table.live() if k[0] == anomaly_class and k[2] == day.isoformat()}
-        self.table.commit(add, stale)
-
-    def expire(self, keep_days: int = 1) -> None:
-        """Keep, per class and product, only the newest ``keep_days`` days; decided
-        from the manifest alone, without reading any data."""
-        live = list(self.table.live())
-        newest: dict[tuple[str, str], dt.date] = {}
-        for cls, product, day in live:
-            d = dt.date.fromisoformat(day)
-            newest[(cls, product)] = max(newest.get((cls, product), d), d)
-        old = {k for k in live
-               if dt.date.fromisoformat(k[2]) <= newest[(k[0], k[1])] - dt.timedelta(days=keep_days)}
-        self.table.commit(remove=old)
+def class_store(spark: SparkSession, lake: Lake, anomaly_class: str, root: str) -> BaselineStore:
+    """The store that a class's polls read: named like the stored baseline of the
+    source map, or like the class where none is configured."""
+    _, classes = load_plan(lake)
+    store = classes[anomaly_class].store
+    return BaselineStore(spark, f"{stores_folder(root)}/{store.table if store else anomaly_class}")
 
 
 def _mail_snapshot_columns(df: DataFrame) -> DataFrame:
@@ -100,8 +69,9 @@ def mail_baseline_snapshot(spark: SparkSession, data: str, as_of: str = RUN_AS_O
     """The mail class's daily baseline job: the day's snapshot, written to the
     class's store (a rerun the same day replaces it)."""
     clock = scheduled_clock(as_of, zone)
-    store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
-    store.write_snapshot(class_snapshots(as_lake(spark, data), clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
+    lake = as_lake(spark, data)
+    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
+    store.write_snapshot(class_snapshots(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
     return _mail_snapshot_columns(store.read(MAIL_CLASS, clock.local_date()))
 
 
@@ -110,7 +80,7 @@ def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
                        state_dir: str | None = None) -> DataFrame:
     """Two daily snapshot runs, then one-day retention: only the newest day stays."""
     lake = as_lake(spark, data)
-    store = BaselineStore(spark, f"{state_root(spark, state_dir)}/baseline_store")
+    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
     for as_of in days:
         clock = scheduled_clock(as_of, zone)
         store.write_snapshot(class_snapshots(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
@@ -135,9 +105,10 @@ def compact_mail_baseline(stored: DataFrame) -> DataFrame:
 def baseline_store_compact(spark: SparkSession, data: str, state_dir: str | None = None) -> DataFrame:
     """Compact the append-only mail store and commit the result as the store's
     new content in one commit."""
-    compacted = VersionedTable(spark, f"{state_root(spark, state_dir)}/mail_baseline")
-    compacted.commit(compact_mail_baseline(as_lake(spark, data).table("mail_baseline")))
-    return compacted.read()
+    lake = as_lake(spark, data)
+    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
+    store.compacted.commit(compact_mail_baseline(lake.table("mail_baseline")))
+    return store.compacted.read()
 
 
 def baseline_store_drift(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
@@ -168,7 +139,7 @@ def all_classes_baseline_snapshot(spark: SparkSession, data: str, as_of: str = R
         if cs is None or cs.store is None:
             continue
         columns, _ = class_columns(rules, cls)
-        store = BaselineStore(spark, f"{root}/stores/{cs.store.table}")
+        store = class_store(spark, lake, cls, root)
         store.write_snapshot(class_snapshots(lake, clock, cls), cls, clock.local_date())
         snap = store.read(cls, clock.local_date())
         outs.append(snap.select(

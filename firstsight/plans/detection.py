@@ -13,13 +13,20 @@ Windows: recent rows of a table lie in [its cursor, as_of] (a first run, with no
 cursor, in [as_of - 5 minutes, as_of]) with ``end_time > as_of - 1 day``. Known
 keys come from the class's stored baseline when one is configured, else from
 the product's own events, both limited to the baseline month and to times
-before the recent window starts, so an event cannot hide itself.
+before the recent window starts, so an event cannot hide itself. The stored
+baseline is the newest snapshot of the daily baseline job, if ``stores`` names a
+folder that has one, else the table of the source map.
+
+A poll that moves cursors sets ``keep``: the recent rows are reduced to one row per
+table and key, written once, and both the alerts and the new cursors come from
+what was written. So a row that arrives during the poll is left for the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -28,12 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from firstsight.functions.keys import key_array
-from firstsight.functions.time import RunClock
-from firstsight.operators.detect import detect_count, detect_novel, known_among
+from firstsight.functions.time import RunClock, cursor_from_text
+from firstsight.operators.conditions import alias_fields
+from firstsight.operators.detect import detect_count, detect_novel, earliest_rows, known_among
 from firstsight.operators.joins import anti_join_null_safe
 from firstsight.operators.windows import baseline_window, before, freshness_guard, time_window
 from firstsight.sources.catalog import ClassSources, SourceTable, load_plan
 from firstsight.sources.rules import Rule, class_columns
+from firstsight.sources.store import BaselineStore
 from firstsight.sources.tables import END_TIME, EVENT_TIME, Lake
 
 log = logging.getLogger(__name__)
@@ -45,9 +54,12 @@ LONG_ALERT_COLUMNS = ("anomaly_class", "product", "rule_code", "anomaly", "key",
 
 def read_cursors(cursor_table: DataFrame | None) -> dict[tuple[str, str, str], dt.datetime]:
     """Greatest non-null saved position per (class, product, table). One row
-    per source: state of fixed size, collected for planning."""
+    per source: state of fixed size, collected for planning. Positions may be
+    instants or ISO-8601 text."""
     if cursor_table is None:
         return {}
+    if isinstance(cursor_table.schema["last_occurrence"].dataType, StringType):
+        cursor_table = cursor_table.withColumn("last_occurrence", cursor_from_text(F.col("last_occurrence")))
     rows = (
         cursor_table.coalesce(1).where(F.col("last_occurrence").isNotNull())
         .groupBy(*CURSOR_KEY).agg(F.unix_micros(F.max("last_occurrence")).alias("us")).collect()
@@ -72,6 +84,9 @@ class Detection:
     cursors: dict[tuple[str, str, str], dt.datetime] = field(default_factory=dict)
     freshness: bool = True
     ingested_by: dt.datetime | None = None
+    stores: str | None = None
+    keep: Callable[[DataFrame], DataFrame] | None = None
+    positions: list[DataFrame] = field(default_factory=list)
 
     @classmethod
     def load(cls, spark: SparkSession, data: str | Lake, clock: RunClock,
@@ -106,6 +121,12 @@ class Detection:
         schema = StructType([StructField(c, types.get(c, StringType()), True) for c in columns])
         return self.lake.spark.createDataFrame([], schema)
 
+    def alerts_of(self, rule_code: str, columns: list[str], **kw) -> DataFrame:
+        """``columns`` of a rule's alerts; none if the rule failed validation."""
+        if not self.has_rule(rule_code):
+            return self.empty_alerts(columns)
+        return self.rule_alerts(rule_code, **kw).select(*columns)
+
     def class_rules(self, anomaly_class: str) -> list[Rule]:
         return [r for r in self.rules if r.anomaly_class == anomaly_class]
 
@@ -116,10 +137,14 @@ class Detection:
     def product_start(self, tables: list[SourceTable]) -> dt.datetime:
         return min(self.window_start(t) for t in tables)
 
+    def table(self, st: SourceTable) -> DataFrame:
+        """All rows of an event table, under the column names that rules use."""
+        return alias_fields(self.lake.table(st.table, st.database))
+
     def events(self, st: SourceTable) -> DataFrame:
         """A table's rows that count for its product (its conditions), as seen by
         the poll (only rows ingested by then, when the poll replays a schedule)."""
-        df = self.lake.table(st.table, st.database).where(st.condition())
+        df = self.table(st).where(st.condition())
         if self.ingested_by is not None:
             df = time_window(df, None, self.ingested_by, "ingested_at")
         return df
@@ -135,20 +160,68 @@ class Detection:
         tables = self.classes[anomaly_class].products[product]
         return reduce(DataFrame.unionByName, [self.table_recent(t, columns) for t in tables])
 
+    def read_once(self, anomaly_class: str, product: str, reduced: list[tuple[SourceTable, DataFrame]]) -> DataFrame:
+        """The reduced recent rows of a product's tables (each with ``newest``, its newest
+        event time) in one DataFrame. With ``keep``, they are written and read back,
+        and the tables' new positions are taken from them."""
+        rows = reduce(DataFrame.unionByName, [df.withColumn("table_name", F.lit(t.table)) for t, df in reduced])
+        if self.keep is not None:
+            rows = self.keep(rows)
+            self.positions.append(rows.groupBy("table_name").agg(F.max("newest").alias("last_occurrence")).select(
+                F.lit(anomaly_class).alias("anomaly_class"), F.lit(product).alias("product"), "table_name", "last_occurrence"))
+        return rows
+
+    def recent_keys(self, rule: Rule, product: str, columns: list[str]) -> DataFrame:
+        """The recent rows for one rule: as they are, or for a poll that keeps what it
+        reads, one per table and key with the context of the earliest and ``events``,
+        their number."""
+        cls, key = rule.anomaly_class, list(rule.fields)
+        if self.keep is None:
+            return self.recent(cls, product, columns).withColumn("events", F.lit(1))
+        also = {"events": F.count(F.lit(1)), "newest": F.max(EVENT_TIME)}
+        return self.read_once(cls, product, [
+            (t, earliest_rows(self.table_recent(t, columns), key, columns, also=also)) for t in self.classes[cls].products[product]])
+
+    def snapshot(self, cs: ClassSources, columns: list[str]) -> DataFrame | None:
+        """What the baseline job knows of a class: its newest snapshot up to the run's
+        day, and the events since that snapshot's day began; without a snapshot, the
+        compacted store. None if there is neither, or it lacks one of ``columns``."""
+        if self.stores is None or cs.store is None:
+            return None
+        store = BaselineStore(self.lake.spark, f"{self.stores}/{cs.store.table}")
+        day = store.newest_day(cs.anomaly_class, self.clock.local_date())
+        rows = store.compacted.read() if day is None else store.read(cs.anomaly_class, day)
+        if rows is None:
+            return None
+        if not set(columns) <= set(rows.columns):
+            log.warning("the stored baseline of %s lacks columns of its rules", cs.anomaly_class)
+            return None
+        rows = rows.withColumnsRenamed({"last_stored": "last_occurrence"}).select(*columns, "first_occurrence", "last_occurrence")
+        if day is not None and day < self.clock.local_date():
+            since = RunClock.at(dt.datetime.combine(day, dt.time()), self.clock.zone).as_of
+            for t in [t for tables in cs.products.values() for t in tables]:
+                if self.lake.available(t.table, t.database):
+                    later = time_window(self.events(t), since, self.clock.day_start())
+                    rows = rows.unionByName(later.select(
+                        *columns, F.col(EVENT_TIME).alias("first_occurrence"), F.col(EVENT_TIME).alias("last_occurrence")))
+        return rows
+
     def known(self, anomaly_class: str, product: str, columns: list[str], baseline: str = "auto") -> DataFrame:
         """Known rows for a product: the class's store (``baseline="auto"`` when
         configured, or ``"store"``) or the product's raw events (``"raw"``)."""
         cs = self.classes[anomaly_class]
         tables = cs.products[product]
         use_store = baseline == "store" or (baseline == "auto" and cs.store is not None)
-        if use_store and baseline == "auto" and not self.lake.available(cs.store.table, cs.store.database):
+        store = self.snapshot(cs, columns) if use_store else None
+        if store is None and use_store and baseline == "auto" and not self.lake.available(cs.store.table, cs.store.database):
             log.warning("baseline store %s of %s unreadable; using %s's own events",
                         cs.store.table, anomaly_class, product)
             use_store = False
         if use_store:
             if cs.store is None:
                 raise ValueError(f"class {anomaly_class!r} has no stored baseline")
-            store = self.lake.table(cs.store.table, cs.store.database).where(cs.store.condition())
+            if store is None:
+                store = self.lake.table(cs.store.table, cs.store.database).where(cs.store.condition())
             # A combination is known by its last occurrence in the month, and only
             # if it began before the poll's window.
             ts = EVENT_TIME if EVENT_TIME in store.columns else "first_occurrence"
@@ -169,7 +242,7 @@ class Detection:
             if not self.lake.available(t.table, t.database):
                 log.warning("rule %s skipped for %s: no table %s", rule.rule_code, product, t.table)
                 return False
-            missing = sorted(needed - set(self.lake.schema(t.table, t.database).fieldNames()))
+            missing = sorted(needed - set(self.table(t).columns))
             if missing:
                 log.warning("rule %s skipped for %s/%s: missing %s", rule.rule_code, product, t.table, missing)
                 return False
@@ -204,15 +277,15 @@ class Detection:
             if rule.type == "listlike":
                 context = [c for c in recent_cols if c not in rule.fields]
                 out = detect_novel(
-                    self.recent(cls, product, recent_cols),
+                    self.recent_keys(rule, product, recent_cols),
                     self.known(cls, product, list(rule.fields), baseline),
                     list(rule.fields), rule.target_field, context, rule.name, guard_empty=guard_empty,
                 ).select(*rule.fields, *context, EVENT_TIME, "anomaly")
             else:
                 out = detect_count(
-                    self.recent(cls, product, list(rule.fields)),
+                    self.recent_keys(rule, product, list(rule.fields)),
                     self.known(cls, product, list(rule.fields), baseline),
-                    list(rule.fields), rule.target_field, rule.threshold, rule.name,
+                    list(rule.fields), rule.target_field, rule.threshold, rule.name, events="events",
                 )
             outs.append(out.select(F.lit(product).alias("product"), *out.columns))
         if not outs:
@@ -237,11 +310,17 @@ class Detection:
         all rules of the class."""
         rules = [r for r in self.class_rules(anomaly_class) if self.runnable(r, product)]
         recent_cols, _ = class_columns(rules, anomaly_class)
-        recent = self.expand_by_rule(self.recent(anomaly_class, product, recent_cols), rules)
+        # The target is part of the key, so it is one value per group.
+        per_table = [
+            (t, self.expand_by_rule(self.table_recent(t, recent_cols), rules).groupBy("rule_code", "key").agg(
+                F.min(EVENT_TIME).alias(EVENT_TIME), F.max(EVENT_TIME).alias("newest"),
+                F.count(F.lit(1)).alias("events"), F.max("target").alias("target")))
+            for t in self.classes[anomaly_class].products[product]
+        ]
         stats = (
-            recent.where(F.col("target").isNotNull())
+            self.read_once(anomaly_class, product, per_table).where(F.col("target").isNotNull())
             .groupBy("rule_code", "key")
-            .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.count(F.lit(1)).alias("recent_count"))
+            .agg(F.min(EVENT_TIME).alias(EVENT_TIME), F.sum("events").alias("recent_count"))
         )
         listlike = [r for r in rules if r.type == "listlike"]
         empty = False
@@ -291,17 +370,13 @@ class Detection:
         return reduce(DataFrame.unionByName, outs) if outs else empty
 
     def new_cursors(self, old: DataFrame | None, tables: list[SourceTable] | None = None) -> DataFrame:
-        """The cursor table after this poll: each polled table's newest
-        qualifying time; unchanged where nothing qualified or nothing could be read."""
-        spark = self.lake.spark
+        """The cursor table after this poll: the newest qualifying time among the rows
+        that were tested, for each of ``tables`` (by default all polled ones);
+        unchanged where nothing qualified or no rule could run."""
         tables = self.polled_tables() if tables is None else tables
-        parts = [
-            self.table_recent(t, []).agg(F.max(EVENT_TIME).alias("last_occurrence"))
-            .select(F.lit(t.anomaly_class).alias("anomaly_class"), F.lit(t.product).alias("product"),
-                    F.lit(t.table).alias("table_name"), "last_occurrence")
-            for t in tables if self.lake.available(t.table, t.database)
-        ]
-        fresh = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], CURSOR_SCHEMA)
+        listed = self.lake.spark.createDataFrame(
+            [(t.anomaly_class, t.product, t.table, None) for t in tables], CURSOR_SCHEMA)
+        fresh = reduce(DataFrame.unionByName, self.positions, listed)
         if old is not None:
             fresh = fresh.unionByName(old.select(*CURSOR_KEY, "last_occurrence"))
         # New positions are never older than the cursor they start from, so the

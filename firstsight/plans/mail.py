@@ -145,6 +145,8 @@ def mail_novel_pairs(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zon
 # ----------------------------------------------------------- detection polls
 def _poll(spark, data, rule_code, as_of, zone, columns, **kw) -> DataFrame:
     alerts, _ = poll_once(spark, data, rule_code, scheduled_clock(as_of, zone), **kw)
+    if alerts is None:
+        return Detection.load(spark, data, scheduled_clock(as_of, zone)).empty_alerts(columns)
     return alerts.select(*columns)
 
 
@@ -172,20 +174,20 @@ def mail_detect_raw_baseline(spark: SparkSession, data: str, as_of: str = RUN_AS
 def mail_new_server_detect(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """EM3: senders on a relay server the stored baseline has not recorded for them."""
     det = Detection.load(spark, data, scheduled_clock(as_of, zone))
-    return det.rule_alerts("EM3").select(*MAIL_ALERT_COLUMNS)
+    return det.alerts_of("EM3", MAIL_ALERT_COLUMNS)
 
 
 def mail_burst_detect(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """EM2: senders with more recent mail than the rule's threshold, beside their
     stored baseline count."""
     det = Detection.load(spark, data, scheduled_clock(as_of, zone))
-    return det.rule_alerts("EM2").select("sender_address", "recent_count", "baseline_count", EVENT_TIME, "anomaly")
+    return det.alerts_of("EM2", ["sender_address", "recent_count", "baseline_count", EVENT_TIME, "anomaly"])
 
 
 def resume_alerts(spark: SparkSession, data: str | Lake, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
     """EM1 alerts of the resumed poll as a plan (no state written)."""
     det = Detection.load(spark, as_lake(spark, data), scheduled_clock(as_of, zone))
-    return det.rule_alerts("EM1").select(*MAIL_ALERT_COLUMNS)
+    return det.alerts_of("EM1", MAIL_ALERT_COLUMNS)
 
 
 def alerts_by_target(spark: SparkSession, data: str | Lake, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE) -> DataFrame:
@@ -211,7 +213,7 @@ def empty_baseline_guard(spark: SparkSession, data: str, as_of: str = "2026-02-0
     start = dt.datetime.fromisoformat(start_utc).replace(tzinfo=dt.timezone.utc)
     det = Detection.load(spark, data, clock, cursors=None)
     det.cursors = {(MAIL_CLASS, MAIL_PRODUCT, MAIL_TABLE): start}
-    return det.rule_alerts("EM1", baseline="raw").select(*MAIL_ALERT_COLUMNS)
+    return det.alerts_of("EM1", MAIL_ALERT_COLUMNS, baseline="raw")
 
 
 # ------------------------------------------------------------- analyst views
@@ -259,7 +261,7 @@ def dormant_pair_return(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
     lake = as_lake(spark, data)
     clock = scheduled_clock(as_of, zone)
     det = Detection.load(spark, lake, clock)
-    alerts = det.rule_alerts("EM1", baseline="raw").select(*PAIR, EVENT_TIME)
+    alerts = det.alerts_of("EM1", [*PAIR, EVENT_TIME], baseline="raw")
     lo, _ = clock.baseline_bounds()
     history = time_window(mail_rows(lake), None, lo - dt.timedelta(microseconds=1))
     # One row per pair before anything is shuffled to the alerts.
@@ -344,6 +346,8 @@ def mail_novelty_approx(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
     No novel pair is ever lost, and a known pair is never flagged."""
     clock = scheduled_clock(as_of, zone)
     det = Detection.load(spark, data, clock)
+    if not det.has_rule("EM1"):
+        return det.empty_alerts(MAIL_ALERT_COLUMNS)
     recent = det.recent(MAIL_CLASS, MAIL_PRODUCT, ["sender_address", "server_hostname", "recipient_address",
                                                     "message_id", "client_hostname", "event_id", "device_product"])
     known = det.known(MAIL_CLASS, MAIL_PRODUCT, PAIR)
@@ -354,7 +358,7 @@ def mail_novelty_approx(spark: SparkSession, data: str, as_of: str = RUN_AS_OF,
 
     slots = slot(recent.where(F.col("sender_address").isNotNull()).select(*PAIR)).select("_slot").distinct()
     candidates = slot(known).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
-    out = detect_novel(recent, candidates, PAIR, "sender_address", MAIL_CONTEXT, "Unusual recipient",
+    out = detect_novel(recent, candidates, PAIR, "sender_address", MAIL_CONTEXT, det.rule("EM1").name,
                        guard_empty=False)
     if known.isEmpty():
         out = out.where(F.lit(False))

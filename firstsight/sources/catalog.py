@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstsight.functions.text import clean_cell
-from firstsight.sources.rules import Rule, class_columns, normalize_rules, valid_rules
+from firstsight.sources.rules import Rule, normalize_rules, valid_rules
 from firstsight.sources.tables import END_TIME, EVENT_TIME, Lake, as_lake
 
 STORE_PRODUCT = "Universal"
@@ -114,20 +114,12 @@ def load_plan(lake: Lake) -> tuple[list[Rule], dict[str, ClassSources]]:
 def baseline_source_select(spark: SparkSession, data: str) -> DataFrame:
     """Where each (class, product)'s detection baseline comes from: the class's
     stored baseline when one is configured, else the product's own tables."""
-    lake = as_lake(spark, data)
-    rules, classes = load_plan(lake)
-    rows = []
-    for cls in sorted({r.anomaly_class for r in rules}):
-        cs = classes.get(cls)
-        if cs is None:
-            continue
-        for product, tables in sorted(cs.products.items()):
-            if cs.store is not None:
-                rows.append((cls, product, cs.store.table, True))
-            else:
-                rows.extend((cls, product, t.table, False) for t in tables)
-    schema = "anomaly_class string, product string, baseline_table string, from_store boolean"
-    return spark.createDataFrame(rows, schema)
+    named = source_catalog(spark, data).where("has_rules").withColumn("anomaly_class", clean_cell(F.col("anomaly_class")))
+    # One row per class of the source map: configuration of fixed size.
+    stores = named.where("is_store").groupBy("anomaly_class").agg(F.min("table_name").alias("store"))
+    return named.where("not is_store").join(F.broadcast(stores), "anomaly_class", "left").select(
+        "anomaly_class", "product", F.coalesce("store", "table_name").alias("baseline_table"),
+        F.col("store").isNotNull().alias("from_store")).distinct()
 
 
 def rule_field_check(spark: SparkSession, data: str) -> DataFrame:
@@ -149,18 +141,6 @@ def rule_field_check(spark: SparkSession, data: str) -> DataFrame:
     return spark.createDataFrame(rows, "rule_code string, product string, table_name string, missing array<string>")
 
 
-def check_rule_columns(lake: Lake, rules: list[Rule], cs: ClassSources) -> None:
-    """Stop before reading rows if a table lacks a column its class's rules need."""
-    recent, _ = class_columns(rules, cs.anomaly_class)
-    needed = set(recent) | {EVENT_TIME, END_TIME}
-    for tables in cs.products.values():
-        for t in tables:
-            have = set(lake.schema(t.table, t.database).fieldNames())
-            missing = sorted(needed - have)
-            if missing:
-                raise ValueError(f"table {t.table} of class {cs.anomaly_class} lacks columns {missing}")
-
-
 def baseline_source_failover(spark: SparkSession, data: str) -> DataFrame:
     """Where each (class, product)'s baseline is read from right now: the
     class's store when it is configured and readable, else the product's own

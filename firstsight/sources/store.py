@@ -6,13 +6,14 @@ folder and then appends one row to a commit log; readers read the newest
 committed version. A crash before the log row leaves the old version current,
 so a replace is one commit. Nothing is ever deleted.
 
-State lives under the folder the cluster names in ``spark.checkpoint.dir``
-(or one given explicitly); jobs never use a machine-local temporary folder.
+State lives under the folder the cluster names in ``spark.checkpoint.dir`` (or one
+given explicitly). Only a local session without one gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,30 @@ def state_root(spark: SparkSession, state_dir: str | None = None) -> str:
     folder under the session's shared checkpoint folder."""
     if state_dir:
         return state_dir.rstrip("/")
+    return f"{_shared_folder(spark).rstrip('/')}/firstsight/run-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/firstsight/run-{uuid.uuid4().hex}"
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="firstsight-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, written once to the shared checkpoint folder and read from there."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+def stores_folder(root: str) -> str:
+    """Where the baseline job keeps its snapshots, under a job's state folder."""
+    return f"{root}/stores"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -49,21 +70,17 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
 
-    def commits(self) -> list[tuple[int, str, str | None]]:
-        """The commit log: one (version, folder, tag) row per commit, small by construction."""
-        log = _read_or_none(self.spark, self.log_path)
-        if log is None:
-            return []
-        return sorted((r.version, r.path, r.tag) for r in log.collect())
-
     def current(self) -> tuple[int, str] | None:
-        """(version, folder) of the newest commit, or None before the first."""
-        entries = self.commits()
-        return (entries[-1][0], entries[-1][1]) if entries else None
+        """(version, folder) of the newest commit, or None before the first. The log
+        has a row per commit; only the newest one comes to the Spark driver."""
+        log = _read_or_none(self.spark, self.log_path)
+        newest = None if log is None else log.agg(F.max(F.struct("version", "path"))).first()[0]
+        return None if newest is None else (newest.version, newest.path)
 
-    def committed_tags(self) -> set[str]:
-        """Tags recorded with commits (for example streaming batch ids)."""
-        return {tag for _, _, tag in self.commits() if tag is not None}
+    def has_tag(self, tag: str) -> bool:
+        """Whether a commit was recorded with ``tag`` (for example a poll's time)."""
+        log = _read_or_none(self.spark, self.log_path)
+        return log is not None and not log.where(F.col("tag") == tag).isEmpty()
 
     def read(self, schema: StructType | str | None = None) -> DataFrame | None:
         cur = self.current()
@@ -135,6 +152,47 @@ class PartitionedTable:
         return self.spark.read.parquet(*paths)
 
 
+class BaselineStore:
+    """A class's stored baselines, one immutable partition per (class, product,
+    day). Rerunning a day replaces that day's partitions; retention drops old
+    days from the manifest. Neither rewrites the other days' data."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = PartitionedTable(spark, root)
+        #: Rows appended by earlier jobs, one per combination.
+        self.compacted = VersionedTable(spark, f"{root}/compacted")
+
+    def read(self, anomaly_class: str | None = None, day=None) -> DataFrame | None:
+        def keep(part):
+            return ((anomaly_class is None or part[0] == anomaly_class)
+                    and (day is None or part[2] == day.isoformat()))
+        return self.table.read(keep)
+
+    def write_snapshot(self, snapshots: dict[str, DataFrame], anomaly_class: str, day) -> None:
+        """Store a class's snapshot of ``day`` (one DataFrame per product),
+        replacing any earlier snapshot of that class and day."""
+        add = {(anomaly_class, product, day.isoformat()): df for product, df in snapshots.items()}
+        stale = {k for k in self.table.live() if k[0] == anomaly_class and k[2] == day.isoformat()}
+        self.table.commit(add, stale)
+
+    def newest_day(self, anomaly_class: str, until: dt.date) -> dt.date | None:
+        """The day of a class's newest snapshot that is not after ``until``."""
+        days = [dt.date.fromisoformat(k[2]) for k in self.table.live() if k[0] == anomaly_class]
+        return max((d for d in days if d <= until), default=None)
+
+    def expire(self, keep_days: int = 1) -> None:
+        """Keep, per class and product, only the newest ``keep_days`` days; decided
+        from the manifest alone, without reading any data."""
+        live = list(self.table.live())
+        newest: dict[tuple[str, str], dt.date] = {}
+        for cls, product, day in live:
+            d = dt.date.fromisoformat(day)
+            newest[(cls, product)] = max(newest.get((cls, product), d), d)
+        old = {k for k in live
+               if dt.date.fromisoformat(k[2]) <= newest[(k[0], k[1])] - dt.timedelta(days=keep_days)}
+        self.table.commit(remove=old)
+
+
 class AlertTable:
     """Append-only alert table with idempotent appends: an alert whose ``uuid``
     is already stored is skipped, so replaying a poll adds nothing.

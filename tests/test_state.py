@@ -51,7 +51,7 @@ def test_snapshot_rerun_replaces_the_day_and_retention_keeps_newest(spark, state
     n = first.count()
     again = baseline.mail_baseline_snapshot(spark, data, state_dir=state_dir)
     assert again.count() == n
-    store = baseline.BaselineStore(spark, f"{state_dir}/baseline_store").read()
+    store = baseline.BaselineStore(spark, f"{state_dir}/stores/mail_baseline").read()
     assert store.count() == n
     assert again.select("uuid").distinct().count() == n
     retained = baseline.baseline_retention(spark, data, state_dir=state_dir + "-r")
