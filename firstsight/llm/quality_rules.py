@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from firstsight.llm.lineage import if_small, saved
-from firstsight.llm.words import SPACED, Texts, _bytes_in, mix, shingle_starts, shingles, slices, span_hashes
+from firstsight.llm.words import SPACED, Texts, mix, shingle_starts, shingles, slices, span_hashes
 
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
