@@ -98,8 +98,10 @@ def mixed(sized: DataFrame, how: Mix = Mix()) -> DataFrame:
     rows = sized.withColumnRenamed("source", "of").join(wanted, F.col("of").eqNullSafe(F.col("source"))).drop("of")
     need = F.col("target") - F.col("certain") * F.col("source_size")
     odd = (F.pmod(F.xxhash64("doc_id", F.lit(how.seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    chance = F.least(F.lit(0.999), F.greatest(F.lit(0.001), need / F.col("source_size")) * F.pow(F.col("size") / 500, F.lit(how.favour)))
-    quotient = (odd / (1 - odd)) / (chance / (1 - chance))
+    part = F.least(F.lit(0.999), F.greatest(F.lit(0.001), need / F.col("source_size")))
+    chance = F.least(F.lit(0.999), part * F.pow(F.col("size") / 500, F.lit(how.favour)))
+    # Times its source's odds, which keeps the order and spreads the draws evenly from 0 to 1.
+    quotient = (odd / (1 - odd)) / (chance / (1 - chance)) * (part / (1 - part))
     open_ = rows.where((F.col("certain") < how.most) & (F.col("size") > 0)).select("source", "row", "size", need.alias("need"), (quotient / (1 + quotient)).alias("draw"))
     extra = None
     for _ in range(how.fills):
