@@ -24,10 +24,12 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def if_small(rows: DataFrame, most: int) -> DataFrame:
+def if_small(rows: DataFrame, most: int, held: str | None = None) -> DataFrame:
     """``rows`` (saved or cheap to count), to be broadcast in a join if there are at
-    most ``most`` of them; beyond that Spark joins by shuffling."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+    most ``most`` of them; beyond that Spark joins by shuffling. If rows hold an array
+    of any length, ``held`` names it, and its elements count."""
+    n = rows.count() if held is None else rows.agg(F.sum(F.size(held))).first()[0] or 0
+    return F.broadcast(rows) if n <= most else rows
 
 
 def shared_folder(spark: SparkSession) -> str:

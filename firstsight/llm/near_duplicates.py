@@ -250,8 +250,9 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     ``component_id`` is the smallest ``doc_id`` reachable over links between texts
     of at least ``how.percent`` percent common shingles; ``kept`` marks it. A null
     text or one without words has no shingles and is linked with nothing. Rows that
-    repeat a ``doc_id`` count as one document and each get its component. Other
-    columns of ``docs`` are ignored. An empty table gives an empty result.
+    repeat a ``doc_id`` count as one document and each get its component; those
+    without one are linked with nothing. Other columns of ``docs`` are ignored. An
+    empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     features = saved(docs.mapInArrow(_signatures(how), "doc_id long, n_shingles long, d1 long, d2 long, keys array<long>, bitmap binary"))

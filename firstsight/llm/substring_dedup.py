@@ -38,6 +38,8 @@ _REACH = LENGTH - PIECE
 _VALUES = mix(np.arange(5000, 5256, dtype=np.uint64))
 #: Stretches sorted together; and per anchor, before their strings are counted instead.
 TOGETHER, MOST = 8_000, 20_000
+#: Up to so many stretches or ranges are broadcast to the texts; more are joined by shuffling.
+BROADCAST = 1_000_000
 _SPAN = "array<struct<start:long,end:long>>"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -207,7 +209,7 @@ def repeated_ranges(docs: DataFrame, most: int = MOST) -> DataFrame:
     ranges = again.select("doc_id", low.alias("start"), (low + F.shiftright("place", 8).bitwiseAND(F.lit(255)) + LENGTH).alias("end"))
     # One text of each different stretch is compared.
     wanted = kinds.groupBy("one.doc_id").agg(F.collect_list(F.struct("anchor", "one.place")).alias("wanted"))
-    pieces = docs.join(if_small(wanted, 100_000), "doc_id").mapInArrow(_pieces, "doc_id long, anchor long, place long, piece binary")
+    pieces = docs.join(if_small(wanted, BROADCAST, "wanted"), "doc_id").mapInArrow(_pieces, "doc_id long, anchor long, place long, piece binary")
     crowded = saved(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most).select("anchor"))
     if not crowded.isEmpty():
         strings = pieces.join(crowded, "anchor").mapInArrow(_strings, "doc_id long, start long, string long")
@@ -238,7 +240,7 @@ def deduplicated(docs: DataFrame, digest: bool = False) -> DataFrame:
                 kept.append(hashlib.sha256(rest).digest() if digest else rest)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, _SPANS), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(if_small(ranges, 100_000), "doc_id", "left").mapInArrow(run, f"doc_id long, n_bytes long, removed {_SPAN}, kept binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(if_small(ranges, BROADCAST, "removed"), "doc_id", "left").mapInArrow(run, f"doc_id long, n_bytes long, removed {_SPAN}, kept binary")
 
 
 def documents_substring_dedup(spark: SparkSession, data: str) -> DataFrame:
