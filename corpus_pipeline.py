@@ -33,9 +33,15 @@ def quality(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def deduplication(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = saved(near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    return docs.join(if_small(dropped, BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near-duplicates, and one of equal rows."""
+    each = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    found = saved(each.where("not kept or rows > 1"))
+    rest = docs.join(if_small(found.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+    repeated = found.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return rest
+    once = docs.join(if_small(repeated, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.union(once.select(*docs.columns))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
