@@ -1,10 +1,11 @@
 """Repeated passages, found by content-defined chunks.
 
 A gear hash rolls over every text: each byte shifts the hash and adds its own random
-number, so it depends on the last 32 bytes only. A chunk ends where the hash has
-its top bits clear. Equal passages thus fall into equal chunks wherever they stand,
-apart from the first and last. Chunks are compared by a 128-bit digest; the first
-document that has a chunk keeps it, all later copies go.
+number, so it depends on the last 8 bytes only. A chunk ends where the hash is the
+lowest of its neighbourhood. Equal passages thus fall into equal chunks wherever they
+stand, apart from the first and last, and long chunks are rare. Chunks are compared by
+a 128-bit digest; the first document that has a chunk keeps it, all later copies go.
+Texts too short to hold a passage are also compared as a whole.
 """
 
 from __future__ import annotations
@@ -26,28 +27,32 @@ _GEAR = mix(np.arange(1000, 1256, dtype=np.uint64)).astype(np.uint32)
 
 @dataclass(frozen=True)
 class Chunks:
-    """``bits``: a chunk ends after 2**bits bytes on average. ``shortest``: an end that
-    follows another so closely is skipped. ``passage``: repeated chunks in a row
-    count only if they have so many bytes together; shorter ones are phrases."""
+    """``reach``: a chunk ends at the lowest hash among so many bytes on each side, so
+    chunks have twice as many bytes on average. ``passage``: repeated chunks in a row
+    count only if they have so many bytes together; shorter ones are phrases, unless
+    they are a whole text that occurs again as a whole."""
 
-    bits: int = 5
-    shortest: int = 16
-    passage: int = 100
+    reach: int = 12
+    passage: int = 64
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The hash after each byte, over the 32 bytes up to it: sums over 1, 2, 4, ...
+    """The hash after each byte, over the 8 bytes up to it: sums over 1, 2 and 4
     bytes are joined to sums over twice as many."""
     out = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        out[width:] = out[width:] + (out[:-width] << np.uint32(width))
+    for width in (1, 2, 4):
+        out[width:] = out[width:] + (out[:-width] << np.uint32(4 * width))
     return out
 
 
 def chunk_ends(data: np.ndarray, how: Chunks) -> np.ndarray:
     """Ends of the chunks of one text; the last is its length."""
-    ends = np.flatnonzero(gear_hashes(data) >> np.uint32(32 - how.bits) == 0) + 1
-    ends = ends[np.diff(ends, prepend=-how.shortest) >= how.shortest]
+    hashes, n = gear_hashes(data), len(data)
+    lowest, width = np.pad(hashes, how.reach, constant_values=0xFFFFFFFF), 1
+    while width < how.reach:
+        step = min(width, how.reach - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    ends = np.flatnonzero((hashes < lowest[:n]) & (hashes <= lowest[how.reach + 1:how.reach + 1 + n])) + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
@@ -55,7 +60,7 @@ def _cut(how: Chunks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             texts = Texts(batch.column("text"))
-            data, digests, rows, starts, lengths = texts.data.tobytes(), [], [], [], []
+            data, digests, rows, places = texts.data.tobytes(), [], [], []
             for i in range(len(texts)):
                 low, high = int(texts.bounds[i]), int(texts.bounds[i + 1])
                 if low == high:
@@ -63,14 +68,18 @@ def _cut(how: Chunks):
                 ends = chunk_ends(texts.data[low:high], how)
                 begin = np.concatenate([[0], ends[:-1]])
                 digests += [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip((begin + low).tolist(), (ends + low).tolist(), strict=True)]
-                rows.append(np.full(len(ends), i))
-                starts.append(begin)
-                lengths.append(ends - begin)
+                place = begin << 32 | ends - begin
+                if high - low < how.passage:
+                    # A whole text has its own digests, and its negative length as place.
+                    digests.append(hashlib.blake2b(data[low:high], digest_size=16, person=b"whole").digest())
+                    place = np.append(place, low - high)
+                rows.append(np.full(len(place), i))
+                places.append(place)
             each = np.concatenate(rows) if rows else np.zeros(0, np.int64)
             both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(each)), pa.array(both[:, 0]), pa.array(both[:, 1]),
-                pa.array(np.concatenate(starts) << 32 | np.concatenate(lengths) if rows else [], pa.int64())], ["doc_id", "d1", "d2", "place"])
+                pa.array(np.concatenate(places) if rows else [], pa.int64())], ["doc_id", "d1", "d2", "place"])
 
     return run
 
@@ -79,7 +88,7 @@ def repeated_passages(docs: DataFrame, how: Chunks = Chunks()) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_repeated, removed``.
 
     ``n_repeated`` counts the bytes in passages whose chunks occur more than once in
-    the corpus; ``removed`` lists the byte ranges among them that are not the first
+    the corpus, and in short texts that do; ``removed`` lists the byte ranges among them that are not the first
     occurrence (by ``doc_id``, then position). Null texts are empty. Rows that repeat
     a ``doc_id`` count as one document with both texts' ranges. Other columns are
     ignored.
@@ -98,7 +107,8 @@ def repeated_passages(docs: DataFrame, how: Chunks = Chunks()) -> DataFrame:
 
 
 def _passages(least: int):
-    """Joins repeated chunks that follow each other, and drops short passages."""
+    """Joins repeated chunks that follow each other, and drops short passages that are
+    not whole texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,9 +116,11 @@ def _passages(least: int):
             for found in batch.column("found"):
                 flat = found.values
                 place, first = flat.field("place").to_numpy(), flat.field("first").to_numpy(zero_copy_only=False)
-                start, end = place >> 32, (place >> 32) + (place & 0xFFFFFFFF)
+                whole = place < 0
+                start = np.where(whole, 0, place >> 32)
+                end = start + np.where(whole, -place, place & 0xFFFFFFFF)
                 run_of = np.cumsum(np.concatenate([[True], start[1:] != end[:-1]])) - 1
-                kept = np.bincount(run_of, end - start)[run_of] >= least
+                kept = whole | (np.bincount(run_of, np.where(whole, 0, end - start))[run_of] >= least)
                 repeated.append(int((end - start)[kept].sum()))
                 start, end = start[kept & ~first], end[kept & ~first]
                 opens = np.concatenate([[True], start[1:] != end[:-1]]) if len(start) else np.zeros(0, bool)
