@@ -1,16 +1,17 @@
 """Personal data, and the words that give it away.
 
-Patterns find direct identifiers. Around each one, words may reveal it even when
-it is masked: a word that occurs almost only next to one person's address names
-that person. How much a word t reveals of an identifier e is their pointwise
+Patterns find direct identifiers. Other words of a text may reveal one even when
+it is masked: a word that occurs almost only in texts with one person's address names
+that person, be it next to the address, in a greeting or in a signature. How much a word t reveals of an identifier e is their pointwise
 mutual information over the corpus as a share of all the information in e:
 
     log(P(t, e) / (P(t) * P(e))) / -log(P(e))
 
 It is 1 if t occurs only with e, and 0 if they are independent. Words over a
-threshold are generalised to their kind, those over a higher one removed. Pairs are
-taken from the words around each mention only, so they grow with the mentions,
-not with the square of a document. Identifiers are compared by their hashes.
+threshold are generalised to their kind, those over a higher one removed, wherever
+they stand in a text that has the identifier. Only identifiers that recur are paired
+with words, and only with words rare enough to reveal them. Identifiers are compared
+by their hashes.
 """
 
 from __future__ import annotations
@@ -24,14 +25,15 @@ from firstsight.llm.lineage import if_small, saved
 from firstsight.llm.spans import count, listed, matches, replaced
 
 KINDS = ["email", "ip", "card", "phone"]
-WORD = r"\p{L}{4,}+"
+WORD = r"\p{L}++"
 
 
 @dataclass(frozen=True)
 class Disclosure:
     """``generalise`` and ``remove``: shares of an identifier's information from which
-    on a word is replaced or dropped. ``mentions``: different surroundings in which a
-    word and an identifier must meet. ``reach``: characters looked at on each side."""
+    on a word is replaced or dropped. ``mentions``: different surroundings of an
+    identifier with which a word must meet, each in a text of its own or beside the
+    word. ``reach``: characters on each side that are surroundings."""
 
     generalise: float = 0.6
     remove: float = 0.9
@@ -65,50 +67,77 @@ def identifiers(text: Column) -> Column:
     ))
 
 
+def _outside(found: Column, spans: Column) -> Column:
+    """Those of ``found`` that overlap none of ``spans``."""
+    return F.filter(found, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+
+
+def _words(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
 def _around(text: Column, spans: Column, reach: int) -> Column:
-    """For each span: the hash of its value and of its surroundings, and the whole
-    words there that are in no span."""
+    """For each span: the hash of its value and of its surroundings, and the different
+    whole words there that are in no span."""
 
     def words(span: Column) -> Column:
         low = F.greatest(span["start"] - reach, F.lit(0))
         before, after = F.substr(text, low + 1, span["start"] - low), F.substr(text, span["end"] + 1, F.lit(reach))
         left = F.transform(F.filter(matches(before, WORD, "term", 4, lambda v: F.lit(True)), lambda w: (w["start"] > 0) | (low == 0)), lambda w: F.struct((w["start"] + low).alias("start"), (w["end"] + low).alias("end"), F.lower(w["value"]).alias("word")))
         right = F.transform(F.filter(matches(after, WORD, "term", 4, lambda v: F.lit(True)), lambda w: (w["start"] > 0) & (w["end"] < reach)), lambda w: F.struct((w["start"] + span["end"]).alias("start"), (w["end"] + span["end"]).alias("end"), F.lower(w["value"]).alias("word")))
-        free = F.filter(F.concat(left, right), lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+        free = F.array_distinct(F.transform(_outside(F.concat(left, right), spans), lambda w: w["word"]))
         return F.struct(F.xxhash64(F.sha2(F.lower(span["value"]), 256)).alias("entity"), F.xxhash64(before, after).alias("place"), free.alias("words"))
 
     return F.transform(spans, words)
 
 
-def _disclosing(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame:
+def _recurring(found: DataFrame, how: Disclosure) -> DataFrame:
+    """The mentions (``entity, row, place, words``) of identifiers in enough surroundings."""
+    mentions = found.select("row", F.inline("around"))
+    often = mentions.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("places")).where(F.col("places") >= how.mentions)
+    return saved(mentions.join(often.select("entity"), "entity"))
+
+
+def _disclosing(docs: DataFrame, found: DataFrame, mentions: DataFrame, how: Disclosure) -> DataFrame:
     """``(entity, word, share)`` of the words that reveal an identifier."""
-    mentions = found.select("row", F.inline("around")).select("row", "entity", "place", F.explode(F.array_distinct(F.transform("words", lambda w: w["word"]))).alias("word"))
-    places = mentions.select("entity", "word", "place").distinct().groupBy("entity", "word").agg(F.count("*").alias("places")).where(F.col("places") >= how.mentions)
-    both = mentions.join(places, ["entity", "word"]).select("entity", "word", "row").distinct().groupBy("entity", "word").agg(F.count("*").alias("both"))
-    with_entity = found.select("row", F.explode(F.array_distinct(F.transform("around", lambda a: a["entity"]))).alias("entity")).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    # A word is in at least the documents where it stands beside some identifier.
-    # That bounds its share from above, and leaves few words to count everywhere.
-    beside = mentions.select("row", "word").distinct().groupBy("word").agg(F.count("*").alias("beside"))
     total = found.count()
-    share = lambda with_word: F.log(F.col("both") * total / (F.col(with_word) * F.col("with_entity"))) / F.log(total / F.col("with_entity"))
-    met = saved(both.join(with_entity, "entity").join(beside, "word").where(share("beside") >= how.generalise))
-    words = if_small(met.select("word").distinct(), how.broadcast_words)
-    every = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    holders = mentions.groupBy("row", "entity").agg(F.min("place").alias("place"))
+    with_entity = holders.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    blank = F.transform("base", lambda s: F.struct(s["start"], s["end"], F.lit(" ").alias("by")))
+    texts = found.join(holders.select("row").distinct(), "row", "left_semi")
+    words = saved(texts.select("row", F.explode(_words(replaced(F.col("__text"), blank))).alias("word")))
+    # A word is in at least the documents with recurring identifiers that have it. That
+    # bounds its share from above, and leaves few words to pair and to count everywhere.
+    here = words.groupBy("word").agg(F.count("*").alias("here"))
+    # Null for an identifier in every document: it carries no information.
+    share = lambda both, with_word: F.try_divide(F.log(both * total / (F.col(with_word) * F.col("with_entity"))), F.log(total / F.col("with_entity")))
+    most = with_entity.agg(F.max("with_entity")).first()[0] or 0
+    rare = here.where((F.col("here") > 1) & (F.col("here") <= total ** (1 - how.generalise) * most ** how.generalise + 1))
+    far = words.join(if_small(saved(rare), how.broadcast_words), "word").join(holders.join(with_entity, "entity"), "row").where(share(F.least("here", "with_entity"), "here") >= how.generalise)
+    near = mentions.select("row", "entity", "place", F.explode("words").alias("word"))
+    pairs = near.union(far.select("row", "entity", "place", "word"))
+    both = pairs.groupBy("entity", "word").agg(F.count_distinct("place").alias("places"), F.count_distinct("row").alias("both")).where(F.col("places") >= how.mentions)
+    met = saved(both.join(with_entity, "entity").join(here, "word").where(share(F.col("both"), "here") >= how.generalise))
+    asked = if_small(met.select("word").distinct(), how.broadcast_words)
     # Counted before the join: a frequent word is one row per task there.
-    with_word = every.groupBy("word").agg(F.count("*").alias("with_word")).join(words, "word")
-    return met.join(with_word, "word").select("entity", "word", share("with_word").alias("share")).where(F.col("share") >= how.generalise)
+    with_word = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word")).join(asked, "word")
+    return met.join(with_word, "word").select("entity", "word", share(F.col("both"), "with_word").alias("share")).where(F.col("share") >= how.generalise)
 
 
 def _terms(docs: DataFrame, found: DataFrame, how: Disclosure) -> DataFrame:
     """``row`` and its ``terms``: spans of disclosing words with their highest share."""
-    each = found.select("row", F.inline("around")).select("row", "entity", F.inline("words"))
-    shares = each.join(_disclosing(docs, found, how), ["entity", "word"]).groupBy("row", "start", "end").agg(F.max("share").alias("share"))
-    return shares.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "share"))).alias("terms"))
+    mentions = _recurring(found, how)
+    each = mentions.select("row", "entity").distinct().join(_disclosing(docs, found, mentions, how), "entity").groupBy("row", "word").agg(F.max("share").alias("share"))
+    shares = each.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "share"))).alias("shares"))
+    spans = _outside(matches(F.col("__text"), WORD, "term", 4, lambda v: F.map_contains_key("shares", F.lower(v))), F.col("base"))
+    terms = F.transform(spans, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.col("shares")[F.lower(w["value"])].alias("share")))
+    return found.join(shares, "row").select("row", terms.alias("terms"))
 
 
 def find_personal_data(docs: DataFrame, how: Disclosure = Disclosure(), keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row with ``base`` (spans of identifiers) and ``terms``
-    (spans of words near them that reveal them, with ``share``).
+    (spans of words in the same text that reveal them, with ``share``).
 
     A null text is empty. Repeated rows count as documents of their own, but words
     met in equal surroundings count once. Other columns are ignored.
@@ -116,7 +145,7 @@ def find_personal_data(docs: DataFrame, how: Disclosure = Disclosure(), keep: tu
     text = F.coalesce("text", F.lit(""))
     found = docs.select(*keep, F.monotonically_increasing_id().alias("row"), text.alias("__text"), identifiers(text).alias("base"))
     plain = F.transform("base", lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"]))
-    found = saved(found.select(*keep, "row", plain.alias("base"), F.when(F.size("base") > 0, _around(F.col("__text"), F.col("base"), how.reach)).otherwise(F.array()).alias("around")))
+    found = saved(found.select(*keep, "row", plain.alias("base"), F.when(F.size("base") > 0, F.col("__text")).alias("__text"), F.when(F.size("base") > 0, _around(F.col("__text"), F.col("base"), how.reach)).otherwise(F.array()).alias("around")))
     terms = F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,share:double>>")).alias("terms")
     return found.join(_terms(docs, found, how), "row", "left").select(*keep, "base", terms)
 
@@ -132,7 +161,7 @@ def sanitised(docs: DataFrame, how: Disclosure = Disclosure()) -> DataFrame:
 
 
 def documents_personal_data(spark: SparkSession, data: str) -> DataFrame:
-    """Identifiers in every document, and the words beside them that reveal them."""
+    """Identifiers in every document, and the words of its text that reveal them."""
     found = find_personal_data(spark.read.parquet(f"{data}/documents.parquet"))
     terms = F.transform("terms", lambda s: F.struct(s["start"], F.lit(4).alias("rank"), s["end"], F.lit("term").alias("kind")))
     return found.select(
