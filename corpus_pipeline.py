@@ -55,9 +55,13 @@ def secrets(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Take each document as often as its source's weight asks; ``copy`` numbers them."""
-    taken = saved(mixed(with_size(docs, ["doc_id", "source"])).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies")))
-    rows = docs.join(if_small(taken, BROADCAST_IDS), "doc_id")
+    """Take each document as often as its source's weight asks; ``copy`` numbers them.
+    Documents without an id are told apart by source and text."""
+    nameless = F.when(F.col("doc_id").isNull(), F.struct("source", F.sha2("text", 256).alias("text")))
+    key = F.struct("doc_id", nameless.alias("nameless"))
+    sized = with_size(docs.select(key.alias("doc_id"), "source", "text"), ["doc_id", "source"])
+    taken = saved(mixed(sized).where("copies > 0").groupBy(F.col("doc_id").alias("__key")).agg(F.max("copies").alias("__copies")))
+    rows = docs.withColumn("__key", key).join(if_small(taken, BROADCAST_IDS), "__key")
     return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))).alias("copy"))
 
 

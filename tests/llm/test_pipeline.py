@@ -38,6 +38,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert item not in dict(kept["benchmark decontamination"])[40]
     assert key not in dict(kept["secret scan"])[50] and dict(kept["secret scan"])[19] == texts[19]
     assert kept["source mix"] and {i for i, _ in kept["source mix"]} <= {-1, *clean}
+    # Their source is taken whole.
+    assert {t for _, t, *_ in nameless} <= {t for i, t in kept["source mix"] if i == -1}
 
 
 def test_empty_tables_pass_through(spark, tmp_path):
