@@ -20,7 +20,7 @@ BLOCK = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 
 
-def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+def bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, bool)
     for low, high in ranges:
         table[low:high + 1] = True
@@ -28,11 +28,11 @@ def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 #: Words between ASCII whitespace: [^\x20\x09-\x0D]+
-SPACED = ~_bytes_in((0x20, 0x20), (0x09, 0x0D))
+SPACED = ~bytes_in((0x20, 0x20), (0x09, 0x0D))
 #: Words of ASCII letters, digits and all non-ASCII characters.
-ALNUM = _bytes_in((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+ALNUM = bytes_in((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 SAME = np.arange(256, dtype=np.uint8)
-LOWER = np.where(_bytes_in((0x41, 0x5A)), SAME + 32, SAME).astype(np.uint8)
+LOWER = np.where(bytes_in((0x41, 0x5A)), SAME + 32, SAME).astype(np.uint8)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -125,6 +125,22 @@ class Texts:
         return starts, ends, np.searchsorted(starts, self.bounds)
 
 
+def within(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of all bytes of the spans, span by span."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def spelled(texts: Texts, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts in lower case (A-Z) with one space after each: their bytes,
+    their starts and ends there, and the bounds of each text's words."""
+    starts, ends, bounds = texts.words(kind)
+    lengths = ends - starts
+    new = np.cumsum(lengths + 1) - lengths - 1
+    data = np.full(int(lengths.sum()) + len(starts), 0x20, np.uint8)
+    data[within(new, lengths)] = LOWER[texts.data[within(starts, lengths)]]
+    return data, new, new + lengths, bounds
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` word hashes (also of those across texts)."""
     if len(words) < size:
