@@ -86,18 +86,20 @@ def detect_count(
     name: str,
     ts: str = EVENT_TIME,
     events: str | None = None,
+    known_events: str | None = None,
 ) -> DataFrame:
     """Keys whose recent row count is strictly above ``threshold``, with their
     earliest recent time and their baseline row count beside it (0 if none).
     Every row counts, repeated deliveries included; a recent row stands for as
-    many as its column ``events`` says, if one is named."""
+    many as its column ``events`` says, if one is named, and a baseline row for
+    ``known_events``."""
     counts = (
         recent.where(F.col(target).isNotNull())
         .groupBy(*key)
         .agg((F.sum(events) if events else F.count(F.lit(1))).alias("recent_count"), F.min(ts).alias(ts))
         .where(F.col("recent_count") > F.lit(threshold))
     )
-    per_key = baseline.groupBy(*key).agg(F.count(F.lit(1)).alias("baseline_count"))
+    per_key = baseline.groupBy(*key).agg((F.sum(known_events) if known_events else F.count(F.lit(1))).alias("baseline_count"))
     base = semi_join_null_safe(per_key, counts, key)
     return (
         left_join_null_safe(counts, base, key)

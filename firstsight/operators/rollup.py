@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from firstsight.sources.tables import EVENT_TIME
 
 
-def occurrence_rollup(df: DataFrame, fields: Sequence[str], ts: str = EVENT_TIME) -> DataFrame:
-    """Per field tuple, the least and greatest event time. Null is a group of its
+def occurrence_rollup(df: DataFrame, fields: Sequence[str], ts: str = EVENT_TIME, count: str | None = None) -> DataFrame:
+    """Per field tuple, the least and greatest event time, and the number of rows if
+    ``count`` names a column for it. Null is a group of its
     own. Partial aggregation runs before the shuffle, so a hot tuple collapses
     to one row per task."""
     return df.groupBy(*fields).agg(
-        F.min(ts).alias("first_occurrence"), F.max(ts).alias("last_occurrence"))
+        F.min(ts).alias("first_occurrence"), F.max(ts).alias("last_occurrence"),
+        *([F.count(F.lit(1)).alias(count)] if count else []))
 
 
 def union_rollups(rollups: Sequence[DataFrame]) -> DataFrame:
@@ -38,9 +40,3 @@ def high_water_mark(df: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
 def latest_occurrence(df: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     """The greatest event time, or no row when there is none."""
     return high_water_mark(df, ts).where(F.col("last_occurrence").isNotNull())
-
-
-def shape_output(rollup: DataFrame) -> DataFrame:
-    """A rollup in the stored-baseline shape: ``first_occurrence`` becomes the
-    row's ``timestamp`` and ``last_occurrence`` is dropped."""
-    return rollup.drop("last_occurrence").withColumnRenamed("first_occurrence", EVENT_TIME)

@@ -4,7 +4,7 @@ Once a day the baseline job rolls a month of a class's events up to one row per
 distinct combination of the class's columns, with first and last occurrence,
 and writes that day's snapshot to the class's store, partitioned by class,
 product and snapshot date. Rerunning a day replaces its snapshot; retention
-keeps only the newest day. Replacements commit as new store versions. Polls with
+keeps only the newest day. Polls with
 the same state folder take what is known from the newest snapshot.
 """
 
@@ -23,7 +23,7 @@ from firstsight.plans.mail import MAIL_CLASS, PAIR, mail_rows
 from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import load_plan
 from firstsight.sources.rules import class_columns
-from firstsight.sources.store import BaselineStore, state_root, stores_folder
+from firstsight.sources.store import BaselineStore, class_store, state_root, stores_folder
 from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 SNAPSHOT_PARTITIONS = ("anomaly_class", "product", "snapshot_date")
@@ -44,20 +44,18 @@ def class_snapshots(lake: Lake, clock: RunClock, anomaly_class: str) -> dict[str
         rows = reduce(DataFrame.unionByName, [
             baseline_window(lake.table(t.table, t.database).where(t.condition()), clock).select(*columns, EVENT_TIME)
             for t in tables])
-        snap = occurrence_rollup(rows, columns).select(
-            *columns, "first_occurrence", "last_occurrence",
+        snap = occurrence_rollup(rows, columns, count="events").select(
+            *columns, "first_occurrence", "last_occurrence", "events",
             F.lit(anomaly_class).alias("anomaly_class"), F.lit(product).alias("product"),
             F.lit(day).alias("snapshot_date"))
         out[product] = snap.withColumn("uuid", stable_id(*[F.col(c) for c in (*SNAPSHOT_PARTITIONS, *columns)]))
     return out
 
 
-def class_store(spark: SparkSession, lake: Lake, anomaly_class: str, root: str) -> BaselineStore:
-    """The store that a class's polls read: named like the stored baseline of the
-    source map, or like the class where none is configured."""
-    _, classes = load_plan(lake)
-    store = classes[anomaly_class].store
-    return BaselineStore(spark, f"{stores_folder(root)}/{store.table if store else anomaly_class}")
+def store_of(spark: SparkSession, lake: Lake, anomaly_class: str, root: str) -> BaselineStore:
+    """The store of a class under a job's state folder."""
+    store = load_plan(lake)[1][anomaly_class].store
+    return class_store(spark, stores_folder(root), anomaly_class, store and store.table)
 
 
 def _mail_snapshot_columns(df: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def mail_baseline_snapshot(spark: SparkSession, data: str, as_of: str = RUN_AS_O
     class's store (a rerun the same day replaces it)."""
     clock = scheduled_clock(as_of, zone)
     lake = as_lake(spark, data)
-    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
+    store = store_of(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
     store.write_snapshot(class_snapshots(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
     return _mail_snapshot_columns(store.read(MAIL_CLASS, clock.local_date()))
 
@@ -80,11 +78,11 @@ def baseline_retention(spark: SparkSession, data: str, zone: str = RUN_ZONE,
                        state_dir: str | None = None) -> DataFrame:
     """Two daily snapshot runs, then one-day retention: only the newest day stays."""
     lake = as_lake(spark, data)
-    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
+    store = store_of(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
     for as_of in days:
         clock = scheduled_clock(as_of, zone)
         store.write_snapshot(class_snapshots(lake, clock, MAIL_CLASS), MAIL_CLASS, clock.local_date())
-    store.expire(keep_days=1)
+    store.expire(MAIL_CLASS, keep_days=1)
     return _mail_snapshot_columns(store.read())
 
 
@@ -106,7 +104,7 @@ def baseline_store_compact(spark: SparkSession, data: str, state_dir: str | None
     """Compact the append-only mail store and commit the result as the store's
     new content in one commit."""
     lake = as_lake(spark, data)
-    store = class_store(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
+    store = store_of(spark, lake, MAIL_CLASS, state_root(spark, state_dir))
     store.compacted.commit(compact_mail_baseline(lake.table("mail_baseline")))
     return store.compacted.read()
 
@@ -139,7 +137,7 @@ def all_classes_baseline_snapshot(spark: SparkSession, data: str, as_of: str = R
         if cs is None or cs.store is None:
             continue
         columns, _ = class_columns(rules, cls)
-        store = class_store(spark, lake, cls, root)
+        store = store_of(spark, lake, cls, root)
         store.write_snapshot(class_snapshots(lake, clock, cls), cls, clock.local_date())
         snap = store.read(cls, clock.local_date())
         outs.append(snap.select(

@@ -42,7 +42,7 @@ from firstsight.operators.joins import anti_join_null_safe
 from firstsight.operators.windows import baseline_window, before, freshness_guard, time_window
 from firstsight.sources.catalog import ClassSources, SourceTable, load_plan
 from firstsight.sources.rules import Rule, class_columns
-from firstsight.sources.store import BaselineStore
+from firstsight.sources.store import class_store
 from firstsight.sources.tables import END_TIME, EVENT_TIME, Lake
 
 log = logging.getLogger(__name__)
@@ -186,9 +186,9 @@ class Detection:
         """What the baseline job knows of a class: its newest snapshot up to the run's
         day, and the events since that snapshot's day began; without a snapshot, the
         compacted store. None if there is neither, or it lacks one of ``columns``."""
-        if self.stores is None or cs.store is None:
+        if self.stores is None:
             return None
-        store = BaselineStore(self.lake.spark, f"{self.stores}/{cs.store.table}")
+        store = class_store(self.lake.spark, self.stores, cs.anomaly_class, cs.store and cs.store.table)
         day = store.newest_day(cs.anomaly_class, self.clock.local_date())
         rows = store.compacted.read() if day is None else store.read(cs.anomaly_class, day)
         if rows is None:
@@ -196,42 +196,46 @@ class Detection:
         if not set(columns) <= set(rows.columns):
             log.warning("the stored baseline of %s lacks columns of its rules", cs.anomaly_class)
             return None
-        rows = rows.withColumnsRenamed({"last_stored": "last_occurrence"}).select(*columns, "first_occurrence", "last_occurrence")
+        rows = rows.withColumnsRenamed({"last_stored": "last_occurrence", "copies": "events"}).select(
+            *columns, "first_occurrence", "last_occurrence", "events")
         if day is not None and day < self.clock.local_date():
             since = RunClock.at(dt.datetime.combine(day, dt.time()), self.clock.zone).as_of
             for t in [t for tables in cs.products.values() for t in tables]:
                 if self.lake.available(t.table, t.database):
                     later = time_window(self.events(t), since, self.clock.day_start())
                     rows = rows.unionByName(later.select(
-                        *columns, F.col(EVENT_TIME).alias("first_occurrence"), F.col(EVENT_TIME).alias("last_occurrence")))
+                        *columns, F.col(EVENT_TIME).alias("first_occurrence"), F.col(EVENT_TIME).alias("last_occurrence"),
+                        F.lit(1).cast("long").alias("events")))
         return rows
 
     def known(self, anomaly_class: str, product: str, columns: list[str], baseline: str = "auto") -> DataFrame:
-        """Known rows for a product: the class's store (``baseline="auto"`` when
-        configured, or ``"store"``) or the product's raw events (``"raw"``)."""
+        """Known rows for a product, each standing for ``events`` events: the class's
+        store (``baseline="auto"`` when configured or written by the baseline job, or
+        ``"store"``) or the product's raw events (``"raw"``)."""
         cs = self.classes[anomaly_class]
         tables = cs.products[product]
-        use_store = baseline == "store" or (baseline == "auto" and cs.store is not None)
-        store = self.snapshot(cs, columns) if use_store else None
+        store = None if baseline == "raw" else self.snapshot(cs, columns)
+        use_store = baseline == "store" or (baseline == "auto" and (cs.store is not None or store is not None))
         if store is None and use_store and baseline == "auto" and not self.lake.available(cs.store.table, cs.store.database):
             log.warning("baseline store %s of %s unreadable; using %s's own events",
                         cs.store.table, anomaly_class, product)
             use_store = False
         if use_store:
-            if cs.store is None:
-                raise ValueError(f"class {anomaly_class!r} has no stored baseline")
             if store is None:
+                if cs.store is None:
+                    raise ValueError(f"class {anomaly_class!r} has no stored baseline")
                 store = self.lake.table(cs.store.table, cs.store.database).where(cs.store.condition())
             # A combination is known by its last occurrence in the month, and only
             # if it began before the poll's window.
             ts = EVENT_TIME if EVENT_TIME in store.columns else "first_occurrence"
             last = "last_occurrence" if "last_occurrence" in store.columns else ts
             rows = before(baseline_window(store, self.clock, last), self.product_start(tables), ts)
-            return rows.select(*columns, F.col(ts).alias(EVENT_TIME))
+            events = F.col("events") if "events" in rows.columns else F.lit(1).cast("long")
+            return rows.select(*columns, F.col(ts).alias(EVENT_TIME), events.alias("events"))
         parts = []
         for t in tables:
             rows = before(baseline_window(self.events(t), self.clock), self.window_start(t))
-            parts.append(rows.select(*columns, EVENT_TIME))
+            parts.append(rows.select(*columns, EVENT_TIME, F.lit(1).cast("long").alias("events")))
         return reduce(DataFrame.unionByName, parts)
 
     def runnable(self, rule: Rule, product: str) -> bool:
@@ -285,7 +289,7 @@ class Detection:
                 out = detect_count(
                     self.recent_keys(rule, product, list(rule.fields)),
                     self.known(cls, product, list(rule.fields), baseline),
-                    list(rule.fields), rule.target_field, rule.threshold, rule.name, events="events",
+                    list(rule.fields), rule.target_field, rule.threshold, rule.name, events="events", known_events="events",
                 )
             outs.append(out.select(F.lit(product).alias("product"), *out.columns))
         if not outs:

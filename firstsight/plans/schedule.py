@@ -11,6 +11,8 @@ from firstsight.functions.time import RunClock
 
 RUN_ZONE = "Europe/Moscow"
 RUN_AS_OF = "2026-03-31 23:30:00"
+# When the baseline job runs in the night before.
+BASELINE_AS_OF = "2026-03-31 01:00:00"
 
 # Stages of the day's resumed polls (UTC), as the scheduler triggers them.
 POLL_TIMES_UTC = (
@@ -22,6 +24,9 @@ POLL_TIMES_UTC = (
     "2026-03-31 20:30:00",
 )
 
+# The first day that the live job raises alerts for; earlier days teach its baseline.
+LIVE_FIRST_DAY = "2026-03-01"
+
 # The shared events table has zoneless times; its run is stated as written.
 EVENTS_AS_OF = "2024-01-30 23:59:59"
 EVENTS_CURSOR = "2024-01-30 00:00:00"

@@ -30,15 +30,26 @@ RULE_TABLE_COLUMNS = (
 def read_rule_sheet(spark: SparkSession, path: str, encoding: str = "utf-8", delimiter: str = ";") -> DataFrame:
     """Read a ``;``-separated rule sheet with a header. Columns are taken by
     position, so the second column is the rule code whatever its header says;
-    a missing threshold column reads as null."""
-    raw = spark.read.csv(path, sep=delimiter, header=True, encoding=encoding, inferSchema=False)
+    a missing threshold column reads as null, and so does an empty cell.
+
+    A quoted cell may hold delimiters, line breaks and, doubled, quotes."""
+    raw = spark.read.csv(path, sep=delimiter, header=True, encoding=encoding, inferSchema=False, multiLine=True, quote='"', escape='"')
     names = list(RULE_SHEET_COLUMNS[: len(raw.columns)])
     out = raw.toDF(*names)
+    out = out.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in names])
     for c in RULE_SHEET_COLUMNS[len(names):]:
         out = out.withColumn(c, F.lit(None).cast("string"))
     return out
 
 
+def write_rule_sheet(sheet: DataFrame, path: str, delimiter: str = ";") -> None:
+    """Write rules as a sheet that ``read_rule_sheet`` reads back unchanged, apart from
+    empty cells, which read as null."""
+    sheet.select(*RULE_SHEET_COLUMNS).coalesce(1).write.csv(
+        path, sep=delimiter, header=True, quoteAll=True, quote='"', escape='"', nullValue="", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def normalize_rules(raw: DataFrame) -> DataFrame:
     """One row per sheet row, cells cleaned, lists split and aliased, detector
     names resolved, and each rule validated against its class."""

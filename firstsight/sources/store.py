@@ -4,7 +4,7 @@ Parquet has no transactional replace, and a job must not overwrite a table it
 is reading. A ``VersionedTable`` therefore writes each new content to a fresh
 folder and then appends one row to a commit log; readers read the newest
 committed version. A crash before the log row leaves the old version current,
-so a replace is one commit. Nothing is ever deleted.
+so a replace is one commit. Baselines are partitioned Parquet tables.
 
 State lives under the folder the cluster names in ``spark.checkpoint.dir`` (or one
 given explicitly). Only a local session without one gets a temporary folder.
@@ -15,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,94 +105,85 @@ class VersionedTable:
         return version
 
 
-class PartitionedTable:
-    """A table of immutable partition folders listed by a committed manifest.
-
-    Each partition (a tuple of values, for example class, product and day) is
-    written once to a folder of its own. A commit appends the full list of live
-    partitions as a new manifest version; replacing a partition writes a new
-    folder and lists it instead of the old one, and expiring partitions lists
-    fewer. Old partitions are never rewritten, so a daily write costs one day's
-    data however long the table is; readers prune partitions from the manifest
-    before touching any file.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_manifest"
-
-    def live(self) -> dict[tuple[str, ...], str]:
-        """Partition values -> folder, as of the newest manifest."""
-        log = _read_or_none(self.spark, self.log_path)
-        if log is None:
-            return {}
-        newest = log.agg({"version": "max"}).first()[0]
-        rows = log.where(log.version == newest).where("path IS NOT NULL").collect()
-        return {tuple(r.part): r.path for r in rows}
-
-    def commit(self, add: dict[tuple[str, ...], DataFrame] | None = None,
-               remove: set[tuple[str, ...]] | frozenset = frozenset()) -> None:
-        """Write the ``add`` partitions to new folders, then commit a manifest
-        without the ``remove`` partitions (and without the replaced ones)."""
-        log = _read_or_none(self.spark, self.log_path)
-        version = 1 if log is None else log.agg({"version": "max"}).first()[0] + 1
-        entries = {k: v for k, v in self.live().items() if k not in remove}
-        for part, df in (add or {}).items():
-            path = f"{self.root}/part-{version:08d}-{uuid.uuid4().hex[:12]}"
-            df.write.mode("errorifexists").parquet(path)
-            entries[part] = path
-        rows = [(version, list(k), p) for k, p in sorted(entries.items())] or [(version, [], None)]
-        manifest = self.spark.createDataFrame(rows, "version bigint, part array<string>, path string")
-        manifest.coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def read(self, keep=None, schema: StructType | str | None = None) -> DataFrame | None:
-        """The live partitions (those for which ``keep(part)`` holds), unioned."""
-        paths = [p for k, p in sorted(self.live().items()) if keep is None or keep(k)]
-        if not paths:
-            return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+class BaselineStore:
+    """A class's stored behaviour: one Parquet table partitioned by class, product and
+    day, so a read of one day's snapshot touches that day's files only.
 
+    A day written again replaces that day's partitions and no others. Days have the
+    columns that the rules of their day needed; a column that a day lacks reads as null."""
 
-class BaselineStore:
-    """A class's stored baselines, one immutable partition per (class, product,
-    day). Rerunning a day replaces that day's partitions; retention drops old
-    days from the manifest. Neither rewrites the other days' data."""
+    PARTITIONS = ("anomaly_class", "product", "snapshot_date")
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = PartitionedTable(spark, root)
+        self.spark = spark
+        self.path = f"{root.rstrip('/')}/snapshots"
         #: Rows appended by earlier jobs, one per combination.
         self.compacted = VersionedTable(spark, f"{root}/compacted")
-
-    def read(self, anomaly_class: str | None = None, day=None) -> DataFrame | None:
-        def keep(part):
-            return ((anomaly_class is None or part[0] == anomaly_class)
-                    and (day is None or part[2] == day.isoformat()))
-        return self.table.read(keep)
-
-    def write_snapshot(self, snapshots: dict[str, DataFrame], anomaly_class: str, day) -> None:
-        """Store a class's snapshot of ``day`` (one DataFrame per product),
-        replacing any earlier snapshot of that class and day."""
-        add = {(anomaly_class, product, day.isoformat()): df for product, df in snapshots.items()}
-        stale = {k for k in self.table.live() if k[0] == anomaly_class and k[2] == day.isoformat()}
-        self.table.commit(add, stale)
+        self.written: set[tuple[str, str, dt.date]] = set()
+
+    def read(self, anomaly_class: str | None = None, day: dt.date | None = None) -> DataFrame | None:
+        """The stored rows, of one class or day if given; None before the first snapshot."""
+        try:
+            rows = self.spark.read.option("mergeSchema", True).parquet(self.path)
+        except AnalysisException:
+            return None
+        rows = rows.withColumns({"anomaly_class": F.col("anomaly_class").cast("string"), "product": F.col("product").cast("string"),
+                                 "snapshot_date": F.col("snapshot_date").cast("date")})
+        if anomaly_class is not None:
+            rows = rows.where(F.col("anomaly_class") == anomaly_class)
+        if day is not None:
+            rows = rows.where(F.col("snapshot_date") == F.lit(day))
+        return rows.where("first_occurrence is not null")
+
+    def partitions(self, anomaly_class: str) -> set[tuple[str, str, dt.date]]:
+        """The stored (class, product, day) partitions of a class: one per product and day."""
+        rows = self.read(anomaly_class)
+        return set() if rows is None else {tuple(r) for r in rows.select(*self.PARTITIONS).distinct().collect()}
+
+    def write_snapshot(self, snapshots: dict[str, DataFrame], anomaly_class: str, day: dt.date) -> None:
+        """Store a class's snapshot of ``day`` (one DataFrame per product), replacing
+        any earlier snapshot of that class and day."""
+        rows = reduce(DataFrame.unionByName, snapshots.values())
+        # A product that is no longer there leaves a row without times, which no read returns.
+        stale = {p for p in self.partitions(anomaly_class) if p[2] == day and p[1] not in snapshots}
+        if stale:
+            gone = self.spark.createDataFrame(sorted(stale), "anomaly_class string, product string, snapshot_date date")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.PARTITIONS).parquet(self.path))
+        self.written |= {(anomaly_class, product, day) for product in snapshots}
 
     def newest_day(self, anomaly_class: str, until: dt.date) -> dt.date | None:
         """The day of a class's newest snapshot that is not after ``until``."""
-        days = [dt.date.fromisoformat(k[2]) for k in self.table.live() if k[0] == anomaly_class]
-        return max((d for d in days if d <= until), default=None)
-
-    def expire(self, keep_days: int = 1) -> None:
-        """Keep, per class and product, only the newest ``keep_days`` days; decided
-        from the manifest alone, without reading any data."""
-        live = list(self.table.live())
-        newest: dict[tuple[str, str], dt.date] = {}
-        for cls, product, day in live:
-            d = dt.date.fromisoformat(day)
-            newest[(cls, product)] = max(newest.get((cls, product), d), d)
-        old = {k for k in live
-               if dt.date.fromisoformat(k[2]) <= newest[(k[0], k[1])] - dt.timedelta(days=keep_days)}
-        self.table.commit(remove=old)
+        return max((day for _, _, day in self.partitions(anomaly_class) if day <= until), default=None)
+
+    def expire(self, anomaly_class: str, keep_days: int = 1) -> set[tuple[str, str, dt.date]]:
+        """Delete what is ``keep_days`` or more older than the newest day of its product.
+        Only partitions that this object wrote are deleted. Older runs' partitions are
+        returned, for the storage's own lifecycle rules; polls never read them."""
+        stored = self.partitions(anomaly_class)
+        newest = {p[1]: max(q[2] for q in stored if q[1] == p[1]) for p in stored}
+        old = {p for p in stored if p[2] <= newest[p[1]] - dt.timedelta(days=keep_days)}
+        mine = old & self.written
+        if mine:
+            files = self.read(anomaly_class).groupBy(*self.PARTITIONS).agg(F.min(F.input_file_name())).collect()
+            for *part, file in files:
+                if tuple(part) in mine:
+                    remove_folder(self.spark, unquote(file).rpartition("/")[0])
+        self.written -= mine
+        return old - mine
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job has written in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def class_store(spark: SparkSession, stores: str, anomaly_class: str, table: str | None) -> BaselineStore:
+    """The store that a class's baseline job writes and its polls read: named like the
+    stored baseline of the source map, or like the class where none is configured."""
+    return BaselineStore(spark, f"{stores}/{table or anomaly_class}")
 
 
 class AlertTable:

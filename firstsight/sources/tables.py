@@ -53,6 +53,12 @@ class Lake:
                 self._cache[key] = self.spark.read.parquet(self.path(name))
         return self._cache[key]
 
+    def use(self, name: str, rows: DataFrame) -> Lake:
+        """Take ``rows`` as the table ``name`` from now on."""
+        self._cache[name] = rows
+        self.memo.clear()
+        return self
+
     def schema(self, name: str, database: str | None = None) -> StructType:
         """The table's schema, from metadata only."""
         return self.table(name, database).schema

@@ -11,6 +11,7 @@ from firstsight.functions.time import RunClock
 from firstsight.plans import backfill, baseline, chain, mail
 from firstsight.plans.detection import Detection
 from firstsight.plans.polls import PollState, run_rule_poll
+from firstsight.sources.store import class_store
 from firstsight.streaming.detect_stream import BATCH, stream_rule, write_changes
 
 AS_OF = RunClock.at("2024-03-31 10:00:00", "UTC")
@@ -51,7 +52,7 @@ def test_snapshot_rerun_replaces_the_day_and_retention_keeps_newest(spark, state
     n = first.count()
     again = baseline.mail_baseline_snapshot(spark, data, state_dir=state_dir)
     assert again.count() == n
-    store = baseline.BaselineStore(spark, f"{state_dir}/stores/mail_baseline").read()
+    store = class_store(spark, f"{state_dir}/stores", "Email Traffic", "mail_baseline").read()
     assert store.count() == n
     assert again.select("uuid").distinct().count() == n
     retained = baseline.baseline_retention(spark, data, state_dir=state_dir + "-r")
