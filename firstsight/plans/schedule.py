@@ -24,6 +24,9 @@ POLL_TIMES_UTC = (
     "2026-03-31 20:30:00",
 )
 
+# The nights on which the month of behaviour is brought up to date.
+MERGE_NIGHTS = tuple(f"2026-03-{day}" for day in range(25, 32))
+
 # The first day that the live job raises alerts for; earlier days teach its baseline.
 LIVE_FIRST_DAY = "2026-03-01"
 

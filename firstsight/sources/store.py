@@ -166,7 +166,7 @@ class BaselineStore:
         old = {p for p in stored if p[2] <= newest[p[1]] - dt.timedelta(days=keep_days)}
         mine = old & self.written
         if mine:
-            files = self.read(anomaly_class).groupBy(*self.PARTITIONS).agg(F.min(F.input_file_name())).collect()
+            files = self.read(anomaly_class).select(*self.PARTITIONS, F.input_file_name().alias("file")).groupBy(*self.PARTITIONS).agg(F.min("file")).collect()
             for *part, file in files:
                 if tuple(part) in mine:
                     remove_folder(self.spark, unquote(file).rpartition("/")[0])
