@@ -32,6 +32,8 @@ _ENDS = bytes_in((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD = ~(_ENDS | bytes_in((0x20, 0x20), (0x09, 0x09)))
 #: Text handled at once by a task, in bytes.
 _CHUNK = 4 << 20
+#: Different runs that a task counts before it passes them on.
+_HELD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -165,6 +167,35 @@ def frequent_runs(texts: DataFrame, sizes: range, how: Phrases, pairs=None) -> n
     return out
 
 
+class Tally:
+    """Counts of runs by hash, with the language and spelling of each."""
+
+    def __init__(self) -> None:
+        self.items, self.at, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.langs, self.phrases = [pa.array([], pa.string())], [pa.array([], pa.string())]
+
+    def add(self, runs: Runs, size: int, hashes: np.ndarray, first: np.ndarray) -> None:
+        """Count the runs of ``size`` words from the words ``first`` on."""
+        items, one, n = np.unique(hashes, return_index=True, return_counts=True)
+        place = np.searchsorted(self.items, items)
+        old = np.zeros(len(items), bool)
+        inside = place < len(self.items)
+        old[inside] = self.items[place[inside]] == items[inside]
+        self.counts[self.at[place[old]]] += n[old]
+        first = first[one[~old]]
+        starts = runs.starts[first]
+        lengths = runs.ends[first + size - 1] - starts
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        self.phrases.append(pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(runs.data[within(starts, lengths)])))
+        self.langs.append(pc.take(runs.langs, pa.array(runs.text[first])))
+        self.items = np.insert(self.items, place[~old], items[~old])
+        self.at = np.insert(self.at, place[~old], len(self.counts) + np.arange(len(first)))
+        self.counts = np.concatenate([self.counts, n[~old]])
+
+    def rows(self) -> list[pa.Array]:
+        return [pa.concat_arrays(self.langs), pa.concat_arrays(self.phrases), pa.array(self.counts)]
+
+
 def counted(texts: DataFrame, how: Phrases) -> DataFrame:
     """``(lang, phrase, n)``: the exact count of every frequent run of words, and of all
     words of a language where ``phrase`` is null."""
@@ -173,19 +204,17 @@ def counted(texts: DataFrame, how: Phrases) -> DataFrame:
     long = spread(frequent_runs(texts, range(3, how.longest + 1), how, short))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Tally()
         for batch in slices(batches, "text", _CHUNK):
             runs = Runs(batch)
-            total = pa.array(np.diff(runs.bounds))
-            yield pa.RecordBatch.from_arrays([runs.langs, pa.nulls(len(batch), pa.string()), total], names)
+            yield pa.RecordBatch.from_arrays([runs.langs, pa.nulls(len(batch), pa.string()), pa.array(np.diff(runs.bounds))], names)
             for size, hashes, first in runs.within(range(1, how.longest + 1), short.value):
                 kept = marked(short.value if size < 3 else long.value, hashes)
-                _, one, n = np.unique(hashes[kept], return_index=True, return_counts=True)
-                first = first[kept][one]
-                starts = runs.starts[first]
-                lengths = runs.ends[first + size - 1] - starts
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                phrase = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(runs.data[within(starts, lengths)]))
-                yield pa.RecordBatch.from_arrays([pc.take(runs.langs, pa.array(runs.text[first])), phrase, pa.array(n)], names)
+                held.add(runs, size, hashes[kept], first[kept])
+            if len(held.items) > _HELD:
+                yield pa.RecordBatch.from_arrays(held.rows(), names)
+                held = Tally()
+        yield pa.RecordBatch.from_arrays(held.rows(), names)
 
     names = ["lang", "phrase", "n"]
     counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
