@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
+CLASHING = ["stratum", "limits", "n_words", "kept", "spans", "copy", "row", "found", "bucket", "a.b"]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, copies string"
 
 
@@ -21,7 +24,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(i, t, "en" if i % 2 else None, f"s{i % 2}" if i % 3 else None, len(t or ""), "x") for i, t in texts.items()]
     nameless = [(None, some(40), None, None, None, None), (None, some(40), None, None, None, None)]
     data = str(tmp_path)
-    spark.createDataFrame([*rows, rows[0], rows[0], *nameless], DOCS).write.parquet(f"{data}/documents.parquet")
+    table = spark.createDataFrame([*rows, rows[0], rows[0], *nameless], DOCS)
+    # Columns named like those that stages compute keep their values.
+    table.withColumns({c: F.concat(F.lit(f"{c} of "), F.coalesce("source", F.lit("none"))) for c in CLASHING}).write.parquet(f"{data}/documents.parquet")
     spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{data}/benchmark.parquet")
     spark.createDataFrame([(0, 1), (None, None)], "doc_id long, quality int").write.parquet(f"{data}/labels.parquet")
 
@@ -30,6 +35,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         stage(spark, docs, data).write.parquet(f"{data}/{number}")
         after = spark.read.parquet(f"{data}/{number}")
         assert after.columns[:len(docs.columns)] == docs.columns
+        assert after.where(" or ".join(f"`{c}` is distinct from concat('{c} of ', coalesce(source, 'none'))" for c in CLASHING)).isEmpty()
         docs, kept[name] = after, sorted((r.doc_id if r.doc_id is not None else -1, r.text) for r in after.collect())
 
     clean = [*range(20), 30, 40, 50]
