@@ -6,6 +6,9 @@ with. ``run`` applies all of them; a scheduler may run them one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,29 @@ from firstsight.llm.secrets import redacted
 
 #: Up to so many document ids are broadcast to the documents; more are shuffled.
 BROADCAST_IDS = 1_000_000
+#: The columns that stages read or change.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def others_aside(stage: Stage) -> Stage:
+    """``stage`` with all columns that no stage reads set aside while it runs, so they keep
+    their values whatever they are called. A column that the stage adds gets ``_new`` after
+    its name if the documents have one of that name."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
+        names, others = docs.columns, [c for c in docs.columns if c not in READ]
+        if not others:
+            return stage(spark, docs, data)
+        packed = docs.select(*(c for c in names if c in READ), F.struct(*(F.col(f"`{c}`") for c in others)).alias("__others"))
+        out = stage(spark, packed, data)
+        added = [c for c in out.columns if c not in packed.columns]
+        return out.select(*(F.col("__others")[c].alias(c) if c in others else c for c in names),
+                          *(F.col(c).alias(f"{c}_new" if c in names else c) for c in added))
+
+    return run
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -25,6 +51,7 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+@others_aside
 def quality(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     labels = spark.read.parquet(f"{data}/labels.parquet")
@@ -32,6 +59,7 @@ def quality(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     return judged(with_counts(docs), labels, fitted_on=counted).where("kept").select(*docs.columns)
 
 
+@others_aside
 def deduplication(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of equal rows."""
     each = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
@@ -44,16 +72,19 @@ def deduplication(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     return rest.union(once.select(*docs.columns))
 
 
+@others_aside
 def decontamination(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts."""
     return _measured(with_hits(docs, spark.read.parquet(f"{data}/benchmark.parquet"), clean=True).select(*docs.columns))
 
 
+@others_aside
 def secrets(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Mask credentials that look live."""
     return _measured(redacted(docs, F.col("source"), F.concat_ws("/", "source", "lang")))
 
 
+@others_aside
 def mixing(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
     """Take each document as often as its source's weight asks; ``copy`` numbers them.
     Documents without an id are told apart by source and text."""
