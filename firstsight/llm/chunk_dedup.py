@@ -4,7 +4,7 @@ A gear hash rolls over every text: each byte shifts the hash and adds its own ra
 number, so it depends on the last 8 bytes only. A chunk ends where the hash is the
 lowest of its neighbourhood. Equal passages thus fall into equal chunks wherever they
 stand, apart from the first and last, and long chunks are rare. Chunks are compared by
-a 128-bit digest; the first document that has a chunk keeps it, all later copies go.
+an 80-bit digest; the first document that has a chunk keeps it, all later copies go.
 Texts too short to hold a passage are also compared as a whole.
 """
 
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from firstsight.llm.lineage import saved
 from firstsight.llm.words import Texts, mix, slices
 
+# Chunks are shuffled by the billion, so digests are no wider than they need to be: among
+# 10^12 chunks, fewer than one pair of different ones is expected to share 80 bits.
 _GEAR = mix(np.arange(1000, 1256, dtype=np.uint64)).astype(np.uint32)
 
 
@@ -67,18 +69,18 @@ def _cut(how: Chunks):
                     continue
                 ends = chunk_ends(texts.data[low:high], how)
                 begin = np.concatenate([[0], ends[:-1]])
-                digests += [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip((begin + low).tolist(), (ends + low).tolist(), strict=True)]
+                digests += [hashlib.blake2b(data[a:b], digest_size=10).digest() for a, b in zip((begin + low).tolist(), (ends + low).tolist(), strict=True)]
                 place = begin << 32 | ends - begin
                 if high - low < how.passage:
                     # A whole text has its own digests, and its negative length as place.
-                    digests.append(hashlib.blake2b(data[low:high], digest_size=16, person=b"whole").digest())
+                    digests.append(hashlib.blake2b(data[low:high], digest_size=10, person=b"whole").digest())
                     place = np.append(place, low - high)
                 rows.append(np.full(len(place), i))
                 places.append(place)
             each = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-            both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+            both = np.frombuffer(b"".join(digests), [("d1", np.int64), ("d2", np.int16)])
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array(each)), pa.array(both[:, 0]), pa.array(both[:, 1]),
+                batch.column("doc_id").take(pa.array(each)), pa.array(both["d1"]), pa.array(both["d2"]),
                 pa.array(np.concatenate(places) if rows else [], pa.int64())], ["doc_id", "d1", "d2", "place"])
 
     return run
@@ -94,7 +96,7 @@ def repeated_passages(docs: DataFrame, how: Chunks = Chunks()) -> DataFrame:
     ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chunks = docs.where("text != ''").mapInArrow(_cut(how), "doc_id long, d1 long, d2 long, place long")
+    chunks = docs.where("text != ''").mapInArrow(_cut(how), "doc_id long, d1 long, d2 short, place long")
     # Minima of plain numbers aggregate by hashing before the shuffle.
     copies = chunks.groupBy("d1", "d2").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc")).where("times > 1")
     met = chunks.join(copies, ["d1", "d2"]).select("doc_id", "place", "d1", "d2", (F.col("doc_id") == F.col("first_doc")).alias("home"))
