@@ -19,7 +19,7 @@ from firstsight.plans.schedule import RUN_AS_OF, RUN_ZONE, scheduled_clock
 from firstsight.sources.catalog import resolve_sources
 from firstsight.sources.rules import normalize_rules
 from firstsight.sources.store import state_root
-from firstsight.sources.tables import EVENT_TIME, as_lake
+from firstsight.sources.tables import EVENT_TIME, Lake, as_lake
 
 _KEY = ["rule_code", "key"]
 log = logging.getLogger(__name__)
@@ -107,6 +107,31 @@ def cursor_read(spark: SparkSession, data: str, as_of: str = RUN_AS_OF, zone: st
         F.col("cursor").isNull().alias("first_run"))
 
 
+def resume_from_texts(spark: SparkSession, data: str | Lake, texts: DataFrame, as_of: str = RUN_AS_OF, zone: str = RUN_ZONE,
+                      state_dir: str | None = None) -> DataFrame:
+    """Take over the cursors that an earlier release left as ISO-8601 ``texts`` (one column
+    ``last_occurrence`` beside class, product and table): save them as instants in the
+    present cursor store, and show per polled source where it resumes and how many rows
+    wait there. Such texts end at the millisecond, so a cursor's own millisecond is read
+    again and nothing is skipped."""
+    lake, clock = as_lake(spark, data), scheduled_clock(as_of, zone)
+    state = PollState(spark, state_root(spark, state_dir))
+    det = Detection.load(spark, lake, clock, cursors=texts)
+    # One row per source: state of fixed size.
+    taken = [(*key, cursor) for key, cursor in sorted(det.cursors.items())]
+    state.cursors.commit(spark.createDataFrame(taken, CURSOR_SCHEMA).coalesce(1))
+    rows = []
+    for table in det.polled_tables():
+        source = (table.anomaly_class, table.product, table.table)
+        waiting = det.table_recent(table, []) if lake.available(table.table, table.database) else spark.createDataFrame([], "none int")
+        rows.append(waiting.agg(F.count(F.lit(1)).alias("recent_rows")).select(
+            *[F.lit(v).alias(c) for c, v in zip(CURSOR_KEY, source, strict=True)],
+            (ts_lit(det.cursors[source]) if source in det.cursors else F.lit(None).cast("timestamp")).alias("cursor"),
+            ts_lit(det.window_start(table)).alias("window_start"), "recent_rows"))
+    empty = spark.createDataFrame([], CURSOR_SCHEMA.replace("last_occurrence", "cursor") + ", window_start timestamp, recent_rows bigint")
+    return reduce(DataFrame.unionByName, rows, empty)
+
+
 # ------------------------------------------------------------ tuning and sizing
 def _products(det: Detection):
     for cls in sorted({r.anomaly_class for r in det.rules}):

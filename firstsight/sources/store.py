@@ -109,7 +109,8 @@ class BaselineStore:
     """A class's stored behaviour: one Parquet table partitioned by class, product and
     day, so a read of one day's snapshot touches that day's files only.
 
-    A day written again replaces that day's partitions and no others. Days have the
+    A day written again replaces that day's partitions and no others; a job that is reading
+    that day just then fails and has to be run again. Days have the
     columns that the rules of their day needed; a column that a day lacks reads as null."""
 
     PARTITIONS = ("anomaly_class", "product", "snapshot_date")

@@ -57,7 +57,8 @@ def test_snapshot_rerun_replaces_the_day_and_retention_keeps_newest(spark, state
     assert again.select("uuid").distinct().count() == n
     retained = baseline.baseline_retention(spark, data, state_dir=state_dir + "-r")
     assert {r.snapshot_date for r in retained.select("snapshot_date").distinct().collect()} == {dt.date(2026, 3, 31)}
-    assert retained.drop("uuid").exceptAll(first.drop("uuid")).count() == 0
+    # The rerun has replaced the files that the first result read.
+    assert retained.drop("uuid").exceptAll(again.drop("uuid")).count() == 0
     assert retained.count() == n
 
 
