@@ -193,7 +193,9 @@ class Detection:
         rows = store.compacted.read() if day is None else store.read(cs.anomaly_class, day)
         if rows is None:
             return None
-        if not set(columns) <= set(rows.columns):
+        # A column that the day lacks reads as null, which would pass for a known value.
+        stored = set(rows.columns) if day is None else store.columns(cs.anomaly_class, day) or set(rows.columns)
+        if not set(columns) <= stored:
             log.warning("the stored baseline of %s lacks columns of its rules", cs.anomaly_class)
             return None
         rows = rows.withColumnsRenamed({"last_stored": "last_occurrence", "copies": "events"}).select(

@@ -136,6 +136,13 @@ class BaselineStore:
             rows = rows.where(F.col("snapshot_date") == F.lit(day))
         return rows.where("first_occurrence is not null")
 
+    def columns(self, anomaly_class: str, day: dt.date) -> set[str]:
+        """The columns that a class's rows of ``day`` were stored with. One job writes a
+        day, so any of its files tells."""
+        rows = self.read(anomaly_class, day)
+        first = None if rows is None else rows.select(F.input_file_name()).first()
+        return set() if first is None else set(self.spark.read.parquet(unquote(first[0])).columns)
+
     def partitions(self, anomaly_class: str) -> set[tuple[str, str, dt.date]]:
         """The stored (class, product, day) partitions of a class: one per product and day."""
         rows = self.read(anomaly_class)
