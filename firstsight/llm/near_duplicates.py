@@ -11,8 +11,8 @@
    compared exactly, and the confirmed links give the components.
 
 Neither step writes out pairs: a bucket or group yields at most one link per
-member (a spanning forest). Large ones are dealt out in pairs of blocks, so
-every pair is compared, but no task holds more than two blocks.
+member (a spanning forest). Large ones are dealt out in blocks. Nodes that are joined
+already are not compared again; every other pair is.
 
 With 24 bands of 3 samples, two texts at similarity 0.8 share no band once in
 30 million times; the bitmap estimate is cut six standard deviations below the
@@ -229,21 +229,48 @@ def _by_sets(percent: int):
     return decide
 
 
-def _dealt(rows: DataFrame, block: int) -> DataFrame:
-    """Give each row of a ``bucket`` the parts it belongs to: one part for a bucket
-    of up to ``block`` nodes, else every pair of blocks that has its own."""
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    n = F.ceil(F.col("size") / block).cast("long")
-    mine = F.pmod(F.xxhash64("node"), n)
-    parts = F.transform(F.sequence(F.lit(0), n - 1), lambda other: F.least(other, mine) * n + F.greatest(other, mine))
-    return rows.join(sizes, "bucket").withColumn("part", F.explode(parts)).drop("size")
-
-
 def _links(rows: DataFrame, columns: list[str], decide) -> DataFrame:
     sorted_rows = rows.select("bucket", "part", "node", *columns).repartition("bucket", "part").sortWithinPartitions("bucket", "part")
     return sorted_rows.mapInArrow(_linked(decide), "a long, b long")
 
 
+def _all_links(rows: DataFrame, members: DataFrame, column: str, decide, block: int) -> DataFrame:
+    """Links that join the nodes of each bucket as all its pairs that ``decide`` links do.
+    ``rows`` has ``bucket, node`` and the compared ``column``; ``members`` has the former
+    two and is cheap to read.
+
+    A bucket of up to ``block`` nodes is compared at once. A larger one is cut into parts
+    that share a few representatives, so most of a group of copies is joined with each node
+    copied hardly ever. Nodes joined by then need no further comparison. Only those outside
+    the bucket's largest component are compared with all others.
+    """
+    sizes = saved(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    n = F.ceil(F.col("size") / block).cast("long")
+    shared = (n > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(32 * F.col("size") / block).cast("long")) == 0)
+    parts = F.when(shared, F.sequence(F.lit(0).cast("long"), n - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), n)))
+    links = _links(rows.join(sizes, "bucket").withColumn("part", F.explode(parts)), [column], decide)
+    large = sizes.where(F.col("size") > block)
+    if large.isEmpty():
+        return links
+    links = saved(links)
+    held = members.join(large, "bucket", "left_semi").distinct().join(components(links), "node", "left")
+    held = saved(held.select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    most = held.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("size"))
+    left = saved(most.where("size > most.n"))
+    if left.isEmpty():
+        return links
+    # Blocks of nodes outside the largest component come first, those inside it after them.
+    half = max(block // 2, 1)
+    outer, inner = (F.ceil(c / half).cast("long") for c in (F.col("size") - F.col("most.n"), F.col("most.n")))
+    inside = F.col("component") == F.col("most.component")
+    mine = F.when(inside, outer + F.pmod(F.xxhash64("node"), inner)).otherwise(F.pmod(F.xxhash64("node"), outer))
+    others = F.sequence(F.lit(0).cast("long"), F.when(inside, outer).otherwise(outer + inner) - 1)
+    pairs = F.transform(others, lambda other: F.least(other, mine) * (outer + inner) + F.greatest(other, mine))
+    dealt = held.join(left, "bucket").select("bucket", "node", F.explode(pairs).alias("part"))
+    return links.union(_links(rows.join(dealt, ["bucket", "node"]), [column], decide))
+
+
 def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -260,7 +287,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     classes = some.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("node"))
     nodes = some.join(classes, ["n_shingles", "d1", "d2"]).where("doc_id = node")
     buckets = nodes.select("node", "bitmap", F.explode("keys").alias("bucket"))
-    groups = saved(components(_links(_dealt(buckets, how.block), ["bitmap"], _by_bitmap(how.most_flips))))
+    groups = saved(components(_all_links(buckets, buckets.select("bucket", "node"), "bitmap", _by_bitmap(how.most_flips), how.block)))
     links = _confirmed(docs, groups, how)
     found = components(links.union(some.join(classes, ["n_shingles", "d1", "d2"]).where("doc_id != node").select("doc_id", "node")))
     return (
@@ -283,11 +310,7 @@ def _confirmed(docs: DataFrame, groups: DataFrame, how: NearDuplicates) -> DataF
     wanted = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("bucket"))
     texts = docs.join(if_small(wanted, how.broadcast_ids), "doc_id").select("bucket", F.col("doc_id").alias("node"), "text")
     sets = texts.mapInArrow(members, "bucket long, node long, members binary")
-    sizes = groups.groupBy(F.col("component").alias("bucket")).agg(F.count("*").alias("size"))
-    n = F.ceil(F.col("size") / how.block).cast("long")
-    mine = F.pmod(F.xxhash64("node"), n)
-    parts = F.transform(F.sequence(F.lit(0), n - 1), lambda other: F.least(other, mine) * n + F.greatest(other, mine))
-    return _links(sets.join(sizes, "bucket").withColumn("part", F.explode(parts)), ["members"], _by_sets(how.percent))
+    return _all_links(sets, wanted.select("bucket", F.col("doc_id").alias("node")), "members", _by_sets(how.percent), how.block)
 
 
 def documents_near_duplicates(spark: SparkSession, data: str) -> DataFrame:
