@@ -14,6 +14,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,39 +40,79 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _http(block: bytes) -> tuple[str, dict[str, str], bytes]:
-    """Status line, headers in lower case and body of an HTTP message."""
+def _http(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """Status line, headers in their order with names in lower case, and body of an HTTP message."""
     head, _, body = block.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
-    return status, {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, body
+    return status, [(k.strip().lower(), v.strip()) for k, _, v in (x.partition(":") for x in lines)], body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; one that isn't chunked, as some archives store it, as it is."""
+    out, rest = [], body
+    while True:
+        size, found, rest = rest.partition(b"\r\n")
+        try:
+            n = int(size.partition(b";")[0], 16)
+        except ValueError:
+            return b"".join(out) if out else body
+        if n <= 0 or not found:
+            return b"".join(out)
+        out.append(rest[:n])
+        rest = rest[n + 2:]
+
+
+def _unpacked(body: bytes, encoding: str) -> bytes | None:
+    """The body without its content encoding; what can be read of a damaged one, and None
+    if the encoding is not known."""
+    for name in reversed([x.strip() for x in encoding.lower().split(",") if x.strip()]):
+        if name in ("gzip", "x-gzip", "deflate"):
+            packed = body[:2] == b"\x1f\x8b" or name == "deflate" and body[:1] == b"\x78"
+            if not packed and name != "deflate":
+                continue  # stored unpacked, with its old header
+            reader, out = zlib.decompressobj(47 if packed else -15), []
+            try:
+                for low in range(0, len(body), 1 << 12):
+                    out.append(reader.decompress(body[low:low + (1 << 12)]))
+            except zlib.error:
+                pass
+            body = b"".join(out)
+        elif name != "identity":
+            return None
+    return body
 
 
 def _derived(source: dict[str, str], block: bytes) -> Iterator[tuple[str, str, dict[str, str], bytes]]:
-    status, http, body = _http(block)
+    status, headers, body = _http(block)
+    http = dict(headers)
     about = source.get("WARC-Record-ID", "")
     base = {k: source[k] for k in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID") if k in source}
+    whole = _joined_chunks(body) if "chunked" in http.get("transfer-encoding", "").lower() else body
+    readable = _unpacked(whole, http.get("content-encoding", ""))
     kind = http.get("content-type", "")
-    is_page = "html" in kind.lower() or not kind and body.lstrip()[:1] == b"<"
+    is_page = readable is not None and ("html" in kind.lower() or not kind and readable.lstrip()[:1] == b"<")
+    is_text = readable is not None and kind.lower().startswith("text/plain")
     charset = _CHARSET.search(kind)
     try:
-        page = body.decode(charset[1] if charset else "utf-8", "replace") if is_page else ""
+        text = readable.decode(charset[1] if charset else "utf-8", "replace") if is_page or is_text else ""
     except LookupError:
-        page = body.decode("utf-8", "replace")
+        text = readable.decode("utf-8", "replace")
+    page = text if is_page else ""
     title = _TITLE.search(page)
-    fields = {
-        "http-status": status.partition(" ")[2], **{f"http-{k}": v for k, v in sorted(http.items())},
-        "source-block-digest": source.get("WARC-Block-Digest") or digest(block),
-        "source-payload-digest": source.get("WARC-Payload-Digest") or digest(body),
-        "title": " ".join(html.unescape(title[1]).split()) if title else "",
-    }
-    parts = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v).encode())]
-    if is_page:
-        parts.append(("conversion", "text/plain; charset=utf-8", page_text(page).encode()))
+    payload = source.get("WARC-Payload-Digest") or digest(body)
+    fields = [
+        ("http-status", status.partition(" ")[2]), *((f"http-{k}", v) for k, v in sorted(headers, key=lambda h: h[0])),
+        ("source-block-digest", source.get("WARC-Block-Digest") or digest(block)), ("source-payload-digest", payload),
+        ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
+    ]
+    parts = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields if v).encode())]
+    if is_page or is_text:
+        parts.append(("conversion", "text/plain; charset=utf-8", (page_text(page) if is_page else text).encode()))
     for name, content, data in parts:
         record = uuid.uuid5(uuid.NAMESPACE_URL, f"{about}#{name}").urn
         yield name, f"<{record}>", base | {
             "WARC-Type": name, "WARC-Record-ID": f"<{record}>", "WARC-Refers-To": about, "Content-Type": content,
-            "WARC-Block-Digest": digest(data), "WARC-Source-Payload-Digest": fields["source-payload-digest"], "Content-Length": str(len(data))}, data
+            "WARC-Block-Digest": digest(data), "WARC-Source-Payload-Digest": payload, "Content-Length": str(len(data))}, data
 
 
 def derivatives(responses: DataFrame) -> DataFrame:
@@ -79,7 +120,9 @@ def derivatives(responses: DataFrame) -> DataFrame:
     binary: the HTTP message): ``response_id, type, record_id, headers, block``.
 
     Record ids follow from the response's id, so reruns agree. A response without a
-    block has an empty one; one that is no HTML page gets no conversion record.
+    block has an empty one. HTML pages and plain texts get a conversion record, read after
+    undoing chunks and gzip or deflate; other bodies, and those packed otherwise, get none.
+    Headers that occur several times are all kept. Digests are of the bytes as archived.
     Digests that the response lacks are computed. Repeated rows are converted alike.
     """
 

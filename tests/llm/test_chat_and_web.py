@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -56,3 +57,28 @@ def test_derivatives_refer_to_their_response(spark):
     written = gzip.decompress(bytes(text.member)).decode()
     assert written.startswith("WARC/1.1\r\n") and written.endswith("\r\n\r\nOne two\n3 < 4\r\n\r\n")
     assert web_archive.derivatives(out.select("headers", "block").limit(0)).isEmpty()
+
+
+def test_packed_and_chunked_bodies_are_read(spark):
+    # Made-up responses.
+    page = "<title>T</title><p>Grüße &amp; more</p>".encode()
+    raw = zlib.compressobj(wbits=-15)
+    bodies = {
+        "gzip": (gzip.compress(page), "Content-Encoding: gzip\r\nContent-Type: text/html"),
+        "chunked": (b"5;x=1\r\n" + page[:5] + b"\r\n%x\r\n" % len(page[5:]) + page[5:] + b"\r\n0\r\n\r\n", "Transfer-Encoding: chunked\r\nContent-Type: text/html"),
+        "deflate": (raw.compress(page) + raw.flush(), "Content-Encoding: deflate\r\nContent-Type: text/html"),
+        "unpacked": (page, "Content-Encoding: gzip\r\nTransfer-Encoding: chunked\r\nContent-Type: text/html"),
+        "plain": ("Grüße & more".encode("latin-1"), "Content-Type: text/plain; charset=latin-1"),
+        "unknown": (b"\x01\x02", "Content-Encoding: br\r\nContent-Type: text/html"),
+        "image": (b"\x01\x02", "Content-Type: image/png"),
+    }
+    rows = [({"WARC-Record-ID": name}, f"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\n{head}\r\n\r\n".encode() + body)
+            for name, (body, head) in bodies.items()]
+    found = web_archive.derivatives(spark.createDataFrame(rows, "headers map<string,string>, block binary")).collect()
+    texts = {r.response_id: bytes(r.block).decode() for r in found if r.type == "conversion"}
+    assert {name: text.splitlines()[-1] for name, text in texts.items()} == dict.fromkeys(["gzip", "chunked", "deflate", "unpacked", "plain"], "Grüße & more")
+    about = {r.response_id: bytes(r.block).decode() for r in found if r.type == "metadata"}
+    assert about.keys() == bodies.keys()
+    for name, text in about.items():
+        assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in text
+        assert f"source-payload-digest: {web_archive.digest(bodies[name][0])}" in text
