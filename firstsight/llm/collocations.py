@@ -1,16 +1,14 @@
 """Phrases whose words occur together more often than chance explains.
 
-Most runs of words are rare, and counting all of them exactly would shuffle more than the
-corpus holds. So Misra-Gries summaries find the frequent ones first. Runs are hashed and
-dealt into partitions; every task summarises its share of each partition, and the
-summaries of a partition are merged. A summary has more counters than the partition's
-occurrences divided by the least frequency wanted. When it is full, all counters are
-lowered alike, by less than that frequency in total, so every frequent run survives.
-Single words and pairs come first; longer runs are summarised only where all their pairs
-survived. Another pass over the texts counts the survivors exactly.
-
-Survivors travel as a bitmap of fixed size by hash. A run whose hash meets another's is
-counted for nothing, never missed.
+Most runs of words are rare, and spelling all of them out would shuffle many times what the
+corpus holds. So runs are told apart by 64-bit hashes. Every task counts the hashes of a few
+megabytes of text at a time and deals them, packed, into partitions. Misra-Gries summaries
+of a partition find what may be frequent in little memory, and those counts are then added up
+exactly. Single words and pairs come first; longer runs are counted only where all their
+pairs are frequent, which a bitmap of fixed size tells, never missing one.
+
+With each run goes the text with the lowest hash that holds it. A frequent run is in many
+texts, so few texts are the lowest of any, and only those are read again to spell the runs.
 """
 
 from __future__ import annotations
@@ -24,24 +22,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstsight.llm.lineage import saved
+from firstsight.llm.lineage import if_small, saved
 from firstsight.llm.words import Texts, bytes_in, mix, shingles, slices, span_hashes, spelled, within
 
 #: Bytes that end a piece of text: [.,;:!?\x0A-\x0D]
 _ENDS = bytes_in((0x0A, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?"))
 _WORD = ~(_ENDS | bytes_in((0x20, 0x20), (0x09, 0x09)))
+_WORDS = r"[^ \t\n-\r.,;:!?]+"
 #: Text handled at once by a task, in bytes.
 _CHUNK = 4 << 20
-#: Different runs that a task counts before it passes them on.
-_HELD = 1_000_000
+#: Words of text per partition of hashes, at most; larger corpora get more partitions.
+_PART = 8 << 20
+#: Hashes added to a summary at once, at least.
+_BLOCK = 1 << 16
+#: Texts to spell from, by hash, that every executor may hold; more are joined by shuffling.
+_HELD = 4_000_000
 
 
 @dataclass(frozen=True)
 class Phrases:
     """``least``: occurrences that a phrase needs. ``longest``: its most words. ``share``:
     a phrase inside a longer one that has this percentage of its occurrences is dropped.
-    ``best``: phrases listed per language. ``parts`` (a power of two) are the partitions
-    of the summaries, ``bits`` the logarithm of the bitmap's size."""
+    ``best``: phrases listed per language. ``parts`` (a power of two) are the fewest
+    partitions of the hashes, ``bits`` the logarithm of the bitmap's size."""
 
     least: int = 100
     longest: int = 5
@@ -117,108 +120,132 @@ def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def frequent_runs(texts: DataFrame, sizes: range, how: Phrases, pairs=None) -> np.ndarray:
-    """Bitmap of the hashes of all runs of ``sizes`` words that may be frequent; ``pairs``
-    (broadcast) limits it to runs whose pairs may be."""
-    shift, width = np.uint64(64 - how.parts.bit_length() + 1), (1 << how.bits) // how.parts
+def exact(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The items that occur ``least`` times in all ``rows`` of ``(items, counts, sources)``,
+    with their counts and lowest sources. A row has each item once."""
+    summary = Summary(sum(int(counts.sum()) for _, counts, _ in rows) // least + 1)
+    start = held = 0
+    # A summary is sorted whenever it takes items in, so it takes in at least as many as it holds.
+    for end, (items, _, _) in enumerate(rows, 1):
+        held += len(items)
+        if held >= max(_BLOCK, summary.capacity) or end == len(rows):
+            summary.merge(*(np.concatenate([row[i] for row in rows[start:end]]) for i in (0, 1)))
+            start, held = end, 0
+    found = summary.frequent(least)
+    total, lowest = np.zeros(len(found), np.int64), np.full(len(found), np.iinfo(np.int32).max, np.int32)
+    for items, counts, sources in rows:
+        at, which = places(found, items)
+        total[at] += counts[which]
+        lowest[at] = np.minimum(lowest[at], sources[which])
+    kept = total >= least
+    return found[kept], total[kept], lowest[kept]
+
+
+def places(known: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``known`` (ascending) items are found, and which items those are."""
+    at = np.searchsorted(known, items)
+    which = np.flatnonzero(at < len(known))
+    which = which[known[at[which]] == items[which]]
+    return at[which], which
+
+
+def frequent_runs(texts: DataFrame, sizes: range, how: Phrases, parts: int, pairs=None) -> DataFrame:
+    """All frequent runs of ``sizes`` words, one row per partition of their hashes: packed
+    hashes, counts and lowest sources, and the partition's stretch of the bitmap. ``pairs``
+    (broadcast) is the bitmap of frequent pairs; without one, all runs are counted."""
+    shift, width = np.uint64(64 - parts.bit_length() + 1), max(1 << how.bits, 8 * parts) // parts
+    kinds = {"items": np.uint64, "counts": np.int32, "sources": np.int32}
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _CHUNK):
-            found = [hashes for _, hashes, _ in Runs(batch).within(sizes, None if pairs is None else pairs.value)]
-            items, counts = np.unique(np.concatenate(found), return_counts=True)
-            cuts = np.searchsorted(items >> shift, np.arange(how.parts + 1))
+            runs = Runs(batch)
+            found = [(hashes, first) for _, hashes, first in runs.within(sizes, None if pairs is None else pairs.value)]
+            hashes, first = (np.concatenate(x) for x in zip(*found, strict=True))
+            if not len(hashes):
+                continue
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+            sources = batch.column("source").to_numpy()[runs.text[first[order]]]
+            columns = hashes[new], np.diff(new, append=len(hashes)).astype(np.int32), np.minimum.reduceat(sources, new)
+            cuts = np.searchsorted(columns[0] >> shift, np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            spans = [slice(cuts[p], cuts[p + 1]) for p in used]
-            mass = pa.array([int(counts[s].sum()) for s in spans], pa.int64())
-            none = pa.nulls(len(used), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(used), mass, none, none], names)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.nulls(len(used), pa.int64()), pa.array([items[s].tobytes() for s in spans], pa.binary()),
-                                              pa.array([counts[s].astype(np.int32).tobytes() for s in spans], pa.binary())], names)
-
-    def survivors(part: int, summary: Summary) -> pa.RecordBatch:
+            packed = [pa.array([c[cuts[p]:cuts[p + 1]].tobytes() for p in used], pa.binary()) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *packed], ["part", *kinds])
+
+    def frequent(part: int, rows: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        items, counts, sources = exact(rows, how.least)
         flags = np.zeros(width, bool)
-        flags[(summary.frequent(how.least) >> np.uint64(64 - how.bits)).astype(np.int64) - part * width] = True
-        return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(flags, bitorder="little").tobytes()])], ["part", "bits"])
+        flags[(items >> np.uint64(64 - (width * parts).bit_length() + 1)).astype(np.int64) - part * width] = True
+        values = np.packbits(flags, bitorder="little"), items, counts, sources
+        return pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([v.tobytes()], pa.binary()) for v in values)], ["part", "bits", *kinds])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, mass, summary = None, 0, None
+        part, rows = None, []
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in names), strict=True):
-                at, more, items, counts = (x.as_py() for x in row)
-                if at != part:
-                    if summary is not None:
-                        yield survivors(part, summary)
-                    part, mass, summary = at, 0, None
-                if items is None:
-                    mass += more
-                    continue
-                summary = summary or Summary(mass // how.least + 1)
-                summary.merge(np.frombuffer(items, np.uint64), np.frombuffer(counts, np.int32))
-        if summary is not None:
-            yield survivors(part, summary)
-
-    names = ["part", "mass", "items", "counts"]
-    parts = texts.mapInArrow(summarise, "part long, mass long, items binary, counts binary").repartition("part")
-    # Within a partition, all masses come first: they tell how many counters it needs.
-    ordered = parts.sortWithinPartitions("part", F.col("items").isNotNull())
-    out = np.zeros(how.parts * width // 8, np.uint8)
-    for row in ordered.mapInArrow(merge, "part long, bits binary").toLocalIterator():
-        out[row.part * width // 8:(row.part + 1) * width // 8] = np.frombuffer(row.bits, np.uint8)
-    return out
-
-
-class Tally:
-    """Counts of runs by hash, with the language and spelling of each."""
-
-    def __init__(self) -> None:
-        self.items, self.at, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.langs, self.phrases = [pa.array([], pa.string())], [pa.array([], pa.string())]
-
-    def add(self, runs: Runs, size: int, hashes: np.ndarray, first: np.ndarray) -> None:
-        """Count the runs of ``size`` words from the words ``first`` on."""
-        items, one, n = np.unique(hashes, return_index=True, return_counts=True)
-        place = np.searchsorted(self.items, items)
-        old = np.zeros(len(items), bool)
-        inside = place < len(self.items)
-        old[inside] = self.items[place[inside]] == items[inside]
-        self.counts[self.at[place[old]]] += n[old]
-        first = first[one[~old]]
-        starts = runs.starts[first]
-        lengths = runs.ends[first + size - 1] - starts
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        self.phrases.append(pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(runs.data[within(starts, lengths)])))
-        self.langs.append(pc.take(runs.langs, pa.array(runs.text[first])))
-        self.items = np.insert(self.items, place[~old], items[~old])
-        self.at = np.insert(self.at, place[~old], len(self.counts) + np.arange(len(first)))
-        self.counts = np.concatenate([self.counts, n[~old]])
-
-    def rows(self) -> list[pa.Array]:
-        return [pa.concat_arrays(self.langs), pa.concat_arrays(self.phrases), pa.array(self.counts)]
+            for at, *row in zip(*(batch.column(c).to_pylist() for c in ("part", *kinds)), strict=True):
+                if at != part and rows:
+                    yield frequent(part, rows)
+                    rows = []
+                part = at
+                rows.append(tuple(np.frombuffer(x, kind) for x, kind in zip(row, kinds.values(), strict=True)))
+        if rows:
+            yield frequent(part, rows)
+
+    dealt = texts.mapInArrow(count, "part long, items binary, counts binary, sources binary").repartition("part").sortWithinPartitions("part")
+    return saved(dealt.mapInArrow(merge, "part long, bits binary, items binary, counts binary, sources binary"))
+
+
+def bitmap(runs: DataFrame, how: Phrases, parts: int) -> np.ndarray:
+    """The bitmap of the hashes of ``runs``; its size is fixed."""
+    out = np.zeros((parts, max(1 << how.bits, 8 * parts) // parts // 8), np.uint8)
+    for row in runs.select("part", "bits").collect():
+        out[row.part] = np.frombuffer(row.bits, np.uint8)
+    return out.reshape(-1)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run from the packed rows of ``frequent_runs``."""
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("items", "counts", "sources")), strict=True):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, kind)) for x, kind in zip(row, (np.int64, np.int64, np.int32), strict=True)], ["item", "n", "source"])
+
+
+def spell(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """``(lang, phrase, n)`` of the ``runs`` (hashes and counts) listed beside their texts."""
+    for batch in slices(batches, "text", _CHUNK):
+        runs, listed = Runs(batch), batch.column("runs").flatten()
+        items, one = np.unique(listed.field("item").to_numpy().view(np.uint64), return_index=True)
+        counts = listed.field("n").to_numpy()[one]
+        for size in range(1, longest + 1):
+            hashes, first = runs.of(size)
+            at, which = places(items, hashes)
+            at, one = np.unique(at, return_index=True)
+            first = first[which[one]]
+            starts = runs.starts[first]
+            lengths = runs.ends[first + size - 1] - starts
+            offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(runs.data[within(starts, lengths)]))
+            yield pa.RecordBatch.from_arrays([pc.take(runs.langs, pa.array(runs.text[first])), phrases, pa.array(counts[at])], ["lang", "phrase", "n"])
 
 
 def counted(texts: DataFrame, how: Phrases) -> DataFrame:
     """``(lang, phrase, n)``: the exact count of every frequent run of words, and of all
     words of a language where ``phrase`` is null."""
-    spread = texts.sparkSession.sparkContext.broadcast
-    short = spread(frequent_runs(texts, range(1, 3), how))
-    long = spread(frequent_runs(texts, range(3, how.longest + 1), how, short))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Tally()
-        for batch in slices(batches, "text", _CHUNK):
-            runs = Runs(batch)
-            yield pa.RecordBatch.from_arrays([runs.langs, pa.nulls(len(batch), pa.string()), pa.array(np.diff(runs.bounds))], names)
-            for size, hashes, first in runs.within(range(1, how.longest + 1), short.value):
-                kept = marked(short.value if size < 3 else long.value, hashes)
-                held.add(runs, size, hashes[kept], first[kept])
-            if len(held.items) > _HELD:
-                yield pa.RecordBatch.from_arrays(held.rows(), names)
-                held = Tally()
-        yield pa.RecordBatch.from_arrays(held.rows(), names)
-
-    names = ["lang", "phrase", "n"]
-    counts = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return saved(counts.where(F.col("phrase").isNull() | (F.col("n") >= how.least)))
+    texts = texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    totals = saved(texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(_WORDS))).alias("n")))
+    parts = how.parts << ((totals.agg(F.sum("n")).first()[0] or 0) // how.parts // _PART).bit_length()
+    texts = texts.withColumn("source", F.hash("lang", "text"))
+    runs = frequent_runs(texts, range(1, 3), how, parts)
+    if how.longest > 2:
+        pairs = texts.sparkSession.sparkContext.broadcast(bitmap(runs, how, parts))
+        runs = runs.union(frequent_runs(texts, range(3, how.longest + 1), how, parts, pairs))
+    runs = runs.mapInArrow(unpacked, "item long, n long, source int")
+    runs = saved(runs.groupBy("source").agg(F.collect_list(F.struct("item", "n")).alias("runs")))
+    # Copies of a text spell the same runs, so one is enough.
+    spelling = texts.join(if_small(runs.select("source"), _HELD), "source", "left_semi").distinct().join(runs, "source")
+    phrases = spelling.mapInArrow(lambda batches: spell(batches, how.longest), "lang string, phrase string, n long").distinct()
+    return saved(phrases.union(totals.select("lang", F.lit(None).cast("string"), "n")))
 
 
 def collocations(docs: DataFrame, how: Phrases = Phrases()) -> DataFrame:

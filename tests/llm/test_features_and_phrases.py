@@ -103,6 +103,25 @@ def test_a_full_summary_keeps_every_frequent_item():
     assert 0 < summary.lost < 100 and len(summary.items) <= summary.capacity
 
 
+def test_packed_counts_add_up_exactly_with_little_sorting(monkeypatch):
+    taken = []
+    merge = collocations.Summary.merge
+    monkeypatch.setattr(collocations.Summary, "merge", lambda self, items, counts: (taken.append(len(self.items) + len(items)), merge(self, items, counts)))
+    monkeypatch.setattr(collocations, "_BLOCK", 100)
+    rows, total, lowest = [], Counter(), {}
+    for _ in range(400):
+        found = Counter([3, *(min(int(R.paretovariate(0.5)), 10**9) for _ in range(50))])
+        source = R.randrange(-1000, 1000)
+        total.update(found)
+        lowest.update({item: min(source, lowest.get(item, source)) for item in found})
+        items = np.array(sorted(found), np.uint64)
+        rows.append((items, np.array([found[int(i)] for i in items], np.int32), np.full(len(items), source, np.int32)))
+    got = list(zip(*(x.tolist() for x in collocations.exact(rows, 30)), strict=True))
+    assert got == [(item, n, lowest[item]) for item, n in sorted(total.items()) if n >= 30]
+    # Taking in one row at a time would sort the summary anew for each.
+    assert sum(taken) <= 3 * sum(len(items) for items, _, _ in rows)
+
+
 def test_fingerprints_follow_texts(spark, docs):
     bits = lexicon_fingerprints.lexicon(docs, lexicon_fingerprints.Band(common=0.5))
     changed = docs.withColumn("edited", F.concat("text", F.lit(" another end")))
