@@ -7,8 +7,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from firstsight.functions.time import RunClock
 from firstsight.operators.detect import detect_count, detect_novel, earliest_rows, novel_keys
-from firstsight.operators.joins import salted_join
+from firstsight.operators.joins import salted_join, tiled_join
+from firstsight.plans.generic import subject_activity
 
 SCHEMA = "a string, b string, c string, timestamp timestamp"
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -84,6 +86,38 @@ def test_salted_join_equals_plain_join(spark):
     assert salted == plain
 
 
+def test_tiled_join_equals_plain_join(spark):
+    # "hot" has many rows on both sides, some of them twice; null keys match nothing
+    big = spark.createDataFrame(
+        [("hot" if i % 3 else f"k{i % 7}", i // 2) for i in range(300)] + [(None, 1)], "k string, v int")
+    small = spark.createDataFrame(
+        [("hot", f"f{i // 2}") for i in range(41)] + [("k1", "g"), ("k1", None), ("none", "h"), (None, "i")],
+        "k string, f string")
+    plain = sorted(map(tuple, big.join(small, "k").select("k", "v", "f").collect()), key=repr)
+    for rows, matches in ((16, 4), (1000, 4), (16, 1000), (1000, 1000)):
+        tiled = tiled_join(big, small, ["k"], rows, matches)
+        assert sorted(map(tuple, tiled.select("k", "v", "f").collect()), key=repr) == plain
+    assert tiled_join(big, small.where("false"), ["k"]).count() == 0
+
+
+def test_activity_of_a_busy_subject_is_written_compactly(spark, tmp_path):
+    # one subject with 60 rows and 6000 long keys: 360000 rows, over 90 MB if each spelled out its key
+    user = F.when(F.col("id") >= 0, "busy").alias("user")
+    rows = spark.range(60).select(user, "id", F.lit(T0).alias("timestamp"))
+    flagged = spark.range(6000).select(
+        user, F.concat(*[F.sha2(F.concat("id", F.lit(part)), 512) for part in "ab"]).alias("key"))
+    out = tmp_path / "activity"
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as for tables too large to broadcast
+    try:
+        subject_activity(flagged, rows, RunClock(T0, "UTC"), T0, "user").write.parquet(str(out))
+    finally:
+        spark.conf.set(limit, before)
+    assert spark.read.parquet(str(out)).distinct().count() == 360000
+    assert sum(f.stat().st_size for f in out.glob("*.parquet")) < 8e6
+
+
 def test_hot_key_reduces_before_shuffle(spark):
     df = spark.range(20000).select(F.lit("hot").alias("a"), F.lit("b").alias("b"), F.lit("c").alias("c"),
                                    F.timestamp_seconds(F.col("id")).alias("timestamp"))
